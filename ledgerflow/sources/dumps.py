@@ -75,3 +75,11 @@ def distinct_records(df: DataFrame) -> DataFrame:
 def stream_scan(spark: SparkSession, base_dir: str, log: str = "bank_records") -> DataFrame:
     """A log read as keyed facts: every record once, all columns unchanged."""
     return distinct_records(read_dump(spark, base_dir, log))
+
+
+# Reference SQL (DuckDB): every bank record once, columns unchanged.
+STREAM_SCAN_SQL = """
+SELECT DISTINCT ON (log_partition, log_offset)
+       log_partition, log_offset, ts, key, value, producer_id, producer_seq
+FROM bank_records
+"""
