@@ -136,3 +136,93 @@ def extract_number(value: Column | str, field: str) -> Column:
 def encode_compact(*cols: Column) -> Column:
     """Compact JSON of the given (aliased) columns, fields in the given order."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+
+
+# ---------------------------------------------------------------- DataFrame forms
+#
+# The column functions above build one expression per payload, in which the
+# parse appears in several branches; Spark does not share work across the
+# branches of a conditional, so the text would be parsed several times.  The
+# forms below project the parse once, then each field's JSON type and value
+# once, in separate projections that the optimizer keeps apart because
+# their results are used more than once.
+
+BANK_FIELDS = [("user", "$.user", "string"), ("balance", "$.balance", "number"),
+               ("event_time", "$.timestamp", "local_date_time")]
+ORDER_FIELDS = [("order_id", "$.orderId", "string"), ("user_id", "$.userId", "string"),
+                ("products", "$.products", "string_array"), ("amount", "$.amount", "number")]
+PAYMENT_FIELDS = [("order_id", "$.orderId", "string"), ("status", "$.status", "string")]
+DISCOUNT_FIELDS = [("profile", "$.profile", "string"), ("amount", "$.amount", "number")]
+
+_KIND_TYPES = {"string": "string", "number": "double", "string_array": "array<string>",
+               "local_date_time": "string"}
+
+
+def with_json_object(df, value: str = "value", out: str = "_json"):
+    """``df`` plus ``out``: the payload as a VARIANT when its whole text is one JSON value."""
+    w = f"{out}_wrapped"
+    v = F.col(value)
+    closes = F.right(F.regexp_replace(v, r"[ \t\n\r]+$", ""), F.lit(1)) == "}"
+    df = df.withColumn(w, F.try_parse_json(F.concat(F.lit("["), v, F.lit("]"))))
+    whole = F.col(w).isNotNull() & F.variant_get(F.col(w), "$[1]", "variant").isNull() & closes
+    return df.withColumn(out, F.when(whole, F.variant_get(F.col(w), "$[0]", "variant"))).drop(w)
+
+
+def _kind_ok(kind: str, t: Column, x: Column) -> Column:
+    if kind == "string":
+        ok = t == "STRING"
+    elif kind == "number":
+        ok = t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL(")
+    elif kind == "string_array":
+        ok = (((t == "ARRAY<STRING>") & ~F.exists(x, lambda e: e.isNull()))
+              | ((t == "ARRAY<VOID>") & (F.size(x) == 0)))
+    elif kind == "local_date_time":
+        ok = (t == "STRING") & x.isNotNull()
+    else:
+        raise ValueError(kind)
+    return F.coalesce(ok, F.lit(False))
+
+
+def with_decoded(df, fields, value: str = "value", out: str = "_d", ok: str | None = None):
+    """``df`` plus a struct column ``out`` decoded from the JSON payload in ``value``.
+
+    ``fields`` lists ``(name, path, kind)`` with kind ``string``, ``number``,
+    ``string_array`` or ``local_date_time``.  ``out`` is null unless the
+    payload is one JSON object in which every field has its JSON type.
+    ``ok`` optionally names a boolean column telling whether it decoded.
+    """
+    keep = list(df.columns)
+    j = f"{out}_json"
+    df = with_json_object(df, value, j)
+    typed = []
+    for name, path, kind in fields:
+        tcol, xcol = f"{out}_t_{name}", f"{out}_x_{name}"
+        x = F.try_variant_get(F.col(j), path, _KIND_TYPES[kind])
+        if kind == "local_date_time":
+            x = local_date_time(x)
+        typed += [F.schema_of_variant(F.variant_get(F.col(j), path, "variant")).alias(tcol),
+                  x.alias(xcol)]
+    df = df.select(*keep, *typed)
+    checks = [_kind_ok(kind, F.col(f"{out}_t_{name}"), F.col(f"{out}_x_{name}"))
+              for name, _, kind in fields]
+    all_ok = checks[0]
+    for c in checks[1:]:
+        all_ok = all_ok & c
+    record = F.struct(*[F.col(f"{out}_x_{name}").cast(_KIND_TYPES[kind] if kind != "local_date_time"
+                                                       else "timestamp_ntz").alias(name)
+                        for name, _, kind in fields])
+    cols = [*keep, F.when(all_ok, record).alias(out)]
+    if ok:
+        cols.append(all_ok.alias(ok))
+    return df.select(*cols)
+
+
+def with_number(df, field: str, value: str = "value", out: str = "balance"):
+    """``df`` plus ``out``: one numeric field of a JSON object payload, or null."""
+    keep = list(df.columns)
+    j = f"{out}_json"
+    df = with_json_object(df, value, j)
+    path = f"$.{field}"
+    df = df.select(*keep, F.schema_of_variant(F.variant_get(F.col(j), path, "variant")).alias("_t"),
+                   F.try_variant_get(F.col(j), path, "double").alias("_x"))
+    return df.select(*keep, F.when(_kind_ok("number", F.col("_t"), F.col("_x")), F.col("_x")).alias(out))

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_codec import (
-    decode_bank_record,
-    extract_number,
+    BANK_FIELDS,
     is_json_number,
     is_json_string,
     json_object,
+    with_decoded,
+    with_number,
 )
 from ledgerflow.functions.money import combine, exact_part, exact_sum, spill_part
 from ledgerflow.functions.text import audit_line, double_text
@@ -42,17 +43,16 @@ def amounts(spark: SparkSession, dump_dir: str) -> DataFrame:
     Projected to ``(log_partition, log_offset, ts, key, balance)`` before the
     copies are collapsed, so the long payload text never crosses a shuffle.
     """
-    raw = _raw(spark, dump_dir)
-    rows = (raw.where(F.col("key").isNotNull())
-            .select(*RECORD_ID, "ts", "key", extract_number(F.col("value"), "balance").alias("balance"))
+    raw = _raw(spark, dump_dir).where(F.col("key").isNotNull()).select(*RECORD_ID, "ts", "key", "value")
+    rows = (with_number(raw, "balance").select(*RECORD_ID, "ts", "key", "balance")
             .where(F.col("balance").isNotNull()))
     return distinct_records(rows)
 
 
 def decoded(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Every record once, with its strict decoding (nulls when it fails) and ``ok``."""
-    raw = _raw(spark, dump_dir)
-    rows = raw.select(*RECORD_ID, "ts", "key", "value", decode_bank_record(F.col("value")).alias("_d"))
+    raw = _raw(spark, dump_dir).select(*RECORD_ID, "ts", "key", "value")
+    rows = with_decoded(raw, BANK_FIELDS)
     rows = rows.select(*RECORD_ID, "ts", "key", "value", F.col("_d.user").alias("user"),
                        F.col("_d.balance").alias("balance"), F.col("_d.event_time").alias("event_time"),
                        F.col("_d").isNotNull().alias("ok"))
@@ -90,8 +90,8 @@ def validate_bank_records_strict(spark: SparkSession, dump_dir: str) -> DataFram
 
 def extract_balance(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Only the balance of each payload, with ``ok`` telling whether it was a number."""
-    raw = _raw(spark, dump_dir)
-    rows = raw.select(*RECORD_ID, "key", extract_number(F.col("value"), "balance").alias("balance"))
+    raw = _raw(spark, dump_dir).select(*RECORD_ID, "key", "value")
+    rows = with_number(raw, "balance").select(*RECORD_ID, "key", "balance")
     return distinct_records(rows).withColumn("ok", F.col("balance").isNotNull())
 
 

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json_codec import decode_order, decode_payment, encode_compact
+from ledgerflow.functions.json_codec import (
+    ORDER_FIELDS as ORDER_PAYLOAD,
+    PAYMENT_FIELDS,
+    decode_order,
+    encode_compact,
+    with_decoded,
+)
 from ledgerflow.operators.interval import interval_join
 from ledgerflow.operators.lookup import sized_broadcast
 from ledgerflow.operators.sequence import DAY_SECONDS, asof_lookup
@@ -30,7 +36,7 @@ ORDER_FIELDS = ["order_id", "user_id", "products", "amount"]
 def decoded_orders(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Every order record once, with decoded fields (all null when it fails)."""
     raw = read_dump(spark, dump_dir, ORDERS)
-    rows = raw.select(*RECORD_ID, "ts", "key", decode_order(F.col("value")).alias("_d"))
+    rows = with_decoded(raw.select(*RECORD_ID, "ts", "key", "value"), ORDER_PAYLOAD)
     return distinct_records(rows.select(*RECORD_ID, "ts", "key",
                                         *[F.col(f"_d.{c}").alias(c) for c in ORDER_FIELDS],
                                         F.col("_d").isNotNull().alias("_ok")))
@@ -44,7 +50,7 @@ def orders(spark: SparkSession, dump_dir: str) -> DataFrame:
 def payments(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Payment records with a key that decode; every record once."""
     raw = read_dump(spark, dump_dir, PAYMENTS).where(F.col("key").isNotNull())
-    rows = raw.select(*RECORD_ID, "ts", "key", decode_payment(F.col("value")).alias("_d"))
+    rows = with_decoded(raw.select(*RECORD_ID, "ts", "key", "value"), PAYMENT_FIELDS)
     return distinct_records(rows.where(F.col("_d").isNotNull()).select(
         *RECORD_ID, "ts", "key", F.col("_d.order_id").alias("order_id"),
         F.col("_d.status").alias("status")))
@@ -81,7 +87,7 @@ FROM {duck.distinct_records(ORDERS)}
 
 def decode_payments(spark: SparkSession, dump_dir: str) -> DataFrame:
     raw = read_dump(spark, dump_dir, PAYMENTS)
-    rows = raw.select(*RECORD_ID, "ts", "key", decode_payment(F.col("value")).alias("_d"))
+    rows = with_decoded(raw.select(*RECORD_ID, "ts", "key", "value"), PAYMENT_FIELDS)
     return distinct_records(rows.select(*RECORD_ID, "ts", "key", F.col("_d.order_id").alias("order_id"),
                                         F.col("_d.status").alias("status")))
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json_codec import decode_discount
+from ledgerflow.functions.json_codec import DISCOUNT_FIELDS, with_decoded
 from ledgerflow.operators.latest import latest_per_key, table_snapshot
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
@@ -146,7 +146,7 @@ def discount_snapshot(changes: DataFrame) -> DataFrame:
     Only valid updates count: a null value (delete) or a decodable
     ``{profile, amount}``; anything else neither updates nor deletes.
     """
-    valid = (changes.withColumn("_d", decode_discount(F.col("value")))
+    valid = (with_decoded(changes, DISCOUNT_FIELDS)
              .where(F.col("value").isNull() | F.col("_d").isNotNull()))
     latest = latest_per_key(valid, "key", ["log_offset"])
     return latest.where(F.col("_d").isNotNull()).select(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from ledgerflow.functions.json_codec import decode_order, decode_payment
+from ledgerflow.functions.json_codec import ORDER_FIELDS as ORDER_PAYLOAD
+from ledgerflow.functions.json_codec import PAYMENT_FIELDS, decode_order, with_decoded
 from ledgerflow.plans.orders import ORDER_FIELDS, paid_order_records, with_discount
 from ledgerflow.plans.profiles import discount_snapshot
 from ledgerflow.sources.dumps import RECORD_ID, dump_schema, read_dump_stream
@@ -59,7 +60,7 @@ def finish_input(spark: SparkSession, folder: str, log: str, run) -> None:
 
 def _orders(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     stream = drop_replayed(read_dump_stream(spark, source, "user_orders", max_files))
-    rows = stream.select(*RECORD_ID, "ts", "key", decode_order(F.col("value")).alias("_d"))
+    rows = with_decoded(stream, ORDER_PAYLOAD)
     return rows.select(*RECORD_ID, "ts", "key", *[F.col(f"_d.{c}").alias(c) for c in ORDER_FIELDS],
                        F.col("_d").isNotNull().alias("_ok"))
 
@@ -222,8 +223,8 @@ def order_payment_matches(spark: SparkSession, orders_source: str, payments_sour
               .withWatermark("order_ts", grace))
     pay_stream = drop_replayed(read_dump_stream(spark, payments_source, "payment_log",
                                                 max_files_per_trigger))
-    pays = (pay_stream.where(F.col("key").isNotNull())
-            .withColumn("_d", decode_payment(F.col("value"))).where(F.col("_d").isNotNull())
+    pays = (with_decoded(pay_stream.where(F.col("key").isNotNull()), PAYMENT_FIELDS)
+            .where(F.col("_d").isNotNull())
             .select(F.col("log_partition").alias("payment_partition"),
                     F.col("log_offset").alias("payment_offset"), F.col("key").alias("payment_key"),
                     F.col("_d.status").alias("status"), F.col("ts").alias("payment_ts"))
@@ -293,8 +294,7 @@ def paid_orders(spark: SparkSession, discounted_source: str, payments_source: st
               .withWatermark("o_ts", grace))
     pay_stream = drop_replayed(read_dump_stream(spark, payments_source, "payment_log",
                                                 max_files_per_trigger))
-    pays = (pay_stream.where(F.col("key").isNotNull())
-            .withColumn("_d", decode_payment(F.col("value")))
+    pays = (with_decoded(pay_stream.where(F.col("key").isNotNull()), PAYMENT_FIELDS)
             .where(F.col("_d.status") == status)
             .select(F.col("key").alias("p_key"), F.col("ts").alias("p_ts"))
             .withWatermark("p_ts", grace))

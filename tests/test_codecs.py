@@ -112,3 +112,17 @@ def test_colour_fields(spark):
     assert got[6] == (" bob ", " blue ")
     assert got[7] == ("ｒｅｄ", "ｇｒｅｅｎ")
     assert got[8][1] is None and got[9][1] is None
+
+
+def test_dataframe_decoders_agree_with_column_decoders(spark):
+    from ledgerflow.functions.json_codec import BANK_FIELDS, ORDER_FIELDS, with_decoded, with_number
+    bank_df = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(BANK_CASES)], "i int, value string")
+    a = bank_df.select("i", decode_bank_record(F.col("value")).alias("d"),
+                       extract_number(F.col("value"), "balance").alias("b"))
+    b = with_number(with_decoded(bank_df, BANK_FIELDS), "balance", out="b").select(
+        "i", F.col("_d").alias("d"), "b")
+    assert sorted(a.collect()) == sorted(b.collect())
+    order_df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(ORDER_CASES)], "i int, value string")
+    a = order_df.select("i", decode_order(F.col("value")).alias("d"))
+    b = with_decoded(order_df, ORDER_FIELDS).select("i", F.col("_d").alias("d"))
+    assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr)
