@@ -44,9 +44,10 @@ def amounts(spark: SparkSession, dump_dir: str) -> DataFrame:
     copies are collapsed, so the long payload text never crosses a shuffle.
     """
     raw = _raw(spark, dump_dir).where(F.col("key").isNotNull()).select(*RECORD_ID, "ts", "key", "value")
-    rows = (with_number(raw, "balance").select(*RECORD_ID, "ts", "key", "balance")
-            .where(F.col("balance").isNotNull()))
-    return distinct_records(rows)
+    rows = with_number(raw, "balance").select(*RECORD_ID, "ts", "key", "balance")
+    # Filtered after the de-duplication: a filter on the decoded balance
+    # would otherwise be pushed below the projections and repeat the parse.
+    return distinct_records(rows, flags=["balance"]).where(F.col("balance").isNotNull())
 
 
 def decoded(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def decoded(spark: SparkSession, dump_dir: str) -> DataFrame:
     rows = rows.select(*RECORD_ID, "ts", "key", "value", F.col("_d.user").alias("user"),
                        F.col("_d.balance").alias("balance"), F.col("_d.event_time").alias("event_time"),
                        F.col("_d").isNotNull().alias("ok"))
-    return distinct_records(rows)
+    return distinct_records(rows, flags=["ok"])
 
 
 # ---------------------------------------------------------------- decoding jobs

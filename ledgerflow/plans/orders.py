@@ -39,7 +39,7 @@ def decoded_orders(spark: SparkSession, dump_dir: str) -> DataFrame:
     rows = with_decoded(raw.select(*RECORD_ID, "ts", "key", "value"), ORDER_PAYLOAD)
     return distinct_records(rows.select(*RECORD_ID, "ts", "key",
                                         *[F.col(f"_d.{c}").alias(c) for c in ORDER_FIELDS],
-                                        F.col("_d").isNotNull().alias("_ok")))
+                                        F.col("_d").isNotNull().alias("_ok")), flags=["_ok"])
 
 
 def orders(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -51,9 +51,10 @@ def payments(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Payment records with a key that decode; every record once."""
     raw = read_dump(spark, dump_dir, PAYMENTS).where(F.col("key").isNotNull())
     rows = with_decoded(raw.select(*RECORD_ID, "ts", "key", "value"), PAYMENT_FIELDS)
-    return distinct_records(rows.where(F.col("_d").isNotNull()).select(
-        *RECORD_ID, "ts", "key", F.col("_d.order_id").alias("order_id"),
-        F.col("_d.status").alias("status")))
+    decoded = distinct_records(rows.select(*RECORD_ID, "ts", "key", F.col("_d.order_id").alias("order_id"),
+                                           F.col("_d.status").alias("status"),
+                                           F.col("_d").isNotNull().alias("_ok")), flags=["_ok"])
+    return decoded.where("_ok").drop("_ok")
 
 
 # ---------------------------------------------------------------- decoding

@@ -10,6 +10,7 @@ two identical rows; :func:`distinct_records` collapses those copies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_COLUMNS = [
@@ -62,14 +63,28 @@ def read_dump_stream(spark: SparkSession, path: str, log: str,
     return reader.parquet(path)
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, flags: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """One row per log position: collapse the sink's repeated writes.
 
-    Copies are identical rows, so any one of them stands for the record.  The
-    de-duplication is a hash aggregate on the log position with a map-side
-    partial step, so copies inside one input split never reach the shuffle.
+    Copies are identical rows, and every column a job derives from a record
+    is a function of that record, so a projected copy is still identical.
+    The rows are therefore collapsed with a hash aggregate grouped by the
+    columns, with a map-side partial step (copies inside one input split
+    never reach the shuffle), instead of a sort-based ``first`` per position.
+
+    ``flags`` names fixed-width columns (booleans, numbers) that later
+    filters test.  They are carried as aggregate results rather than
+    grouping columns, so such a filter stays above the aggregate: pushed
+    below it, the optimizer would inline the decoding that produced the
+    flag into the filter and run the parse again.
     """
-    return df.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the log position columns, missing {missing}")
+    if not flags:
+        return df.distinct()
+    keys = [c for c in df.columns if c not in flags]
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in flags]).select(*df.columns)
 
 
 def stream_scan(spark: SparkSession, base_dir: str, log: str = "bank_records") -> DataFrame:
