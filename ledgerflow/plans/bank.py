@@ -50,11 +50,17 @@ def amounts(spark: SparkSession, dump_dir: str) -> DataFrame:
     return distinct_records(rows, flags=["balance"]).where(F.col("balance").isNotNull())
 
 
-def decoded(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """Every record once, with its strict decoding (nulls when it fails) and ``ok``."""
+def decoded(spark: SparkSession, dump_dir: str, with_value: bool = False) -> DataFrame:
+    """Every record once, with its strict decoding (nulls when it fails) and ``ok``.
+
+    The payload text is kept only when asked for (to quote or quarantine
+    it): the de-duplication groups by the columns, so whatever is kept is
+    shuffled.
+    """
     raw = _raw(spark, dump_dir).select(*RECORD_ID, "ts", "key", "value")
     rows = with_decoded(raw, BANK_FIELDS)
-    rows = rows.select(*RECORD_ID, "ts", "key", "value", F.col("_d.user").alias("user"),
+    kept = ["value"] if with_value else []
+    rows = rows.select(*RECORD_ID, "ts", "key", *kept, F.col("_d.user").alias("user"),
                        F.col("_d.balance").alias("balance"), F.col("_d.event_time").alias("event_time"),
                        F.col("_d").isNotNull().alias("ok"))
     return distinct_records(rows, flags=["ok"])
@@ -83,7 +89,7 @@ def validate_bank_records_strict(spark: SparkSession, dump_dir: str) -> DataFram
     its own validity, so no row escapes the check, and the first failing
     task stops the job before anything is returned.
     """
-    rows = decoded(spark, dump_dir)
+    rows = decoded(spark, dump_dir, with_value=True)
     bad = F.concat(F.lit("bank record does not decode: "), F.coalesce(F.col("value"), F.lit("null")))
     checked = rows.where(F.when(~F.col("ok"), F.raise_error(bad)).isNull())
     return checked.select(*RECORD_ID, "key", "user", "balance", "event_time")
@@ -157,7 +163,7 @@ def bank_balances(spark: SparkSession, dump_dir: str, out_dir: str | None = None
     checked are the balances and the audit lines written.
     """
     base = out_dir or fresh_dir(spark, "bank-balances")
-    rows = decoded(spark, dump_dir)
+    rows = decoded(spark, dump_dir, with_value=True)
     per_key = (rows.groupBy("key")
                .agg(exact_sum(F.col("balance")).alias("balance"),
                     F.count_if(~F.col("ok")).alias("n_bad"),
@@ -219,7 +225,7 @@ def bank_balances_validated(spark: SparkSession, dump_dir: str,
     parsed a single time.
     """
     base = out_dir or fresh_dir(spark, "bank-validated")
-    staged = write_table(decoded(spark, dump_dir), f"{base}/_decoded")
+    staged = write_table(decoded(spark, dump_dir, with_value=True), f"{base}/_decoded")
     valid, quarantined = split_valid(spark.read.parquet(staged))
     write_table(quarantined, f"{base}/quarantine")
     write_table(validated_balances(valid), f"{base}/balances")

@@ -33,18 +33,24 @@ MATCH_WINDOW_SECONDS = 300
 ORDER_FIELDS = ["order_id", "user_id", "products", "amount"]
 
 
-def decoded_orders(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """Every order record once, with decoded fields (all null when it fails)."""
+def decoded_orders(spark: SparkSession, dump_dir: str,
+                   fields: list[str] | tuple[str, ...] = tuple(ORDER_FIELDS)) -> DataFrame:
+    """Every order record once, with decoded ``fields`` (all null when it fails).
+
+    Only the requested fields are kept before the de-duplication, which
+    groups by the columns: an unneeded product list is never shuffled.
+    """
     raw = read_dump(spark, dump_dir, ORDERS)
     rows = with_decoded(raw.select(*RECORD_ID, "ts", "key", "value"), ORDER_PAYLOAD)
     return distinct_records(rows.select(*RECORD_ID, "ts", "key",
-                                        *[F.col(f"_d.{c}").alias(c) for c in ORDER_FIELDS],
+                                        *[F.col(f"_d.{c}").alias(c) for c in fields],
                                         F.col("_d").isNotNull().alias("_ok")), flags=["_ok"])
 
 
-def orders(spark: SparkSession, dump_dir: str) -> DataFrame:
+def orders(spark: SparkSession, dump_dir: str,
+           fields: list[str] | tuple[str, ...] = tuple(ORDER_FIELDS)) -> DataFrame:
     """Decodable order records; undecodable ones are dropped, null keys kept."""
-    return decoded_orders(spark, dump_dir).where("_ok").drop("_ok")
+    return decoded_orders(spark, dump_dir, fields).where("_ok").drop("_ok")
 
 
 def payments(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -115,7 +121,8 @@ def expensive_orders(spark: SparkSession, dump_dir: str,
     Spark orders NaN above every number, so NaN is excluded explicitly.
     """
     amount = F.col("amount")
-    return (orders(spark, dump_dir).where((amount > F.lit(threshold)) & ~F.isnan(amount))
+    return (orders(spark, dump_dir, ["order_id", "amount"])
+            .where((amount > F.lit(threshold)) & ~F.isnan(amount))
             .select(*RECORD_ID, "key", "order_id", "amount"))
 
 
@@ -126,7 +133,7 @@ SELECT log_partition, log_offset, key, order_id, amount FROM ({ORDERS_SQL}) WHER
 
 def order_products(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Each order replaced by its product list, keeping the record key."""
-    return orders(spark, dump_dir).select(*RECORD_ID, "key", "products")
+    return orders(spark, dump_dir, ["products"]).select(*RECORD_ID, "key", "products")
 
 
 ORDER_PRODUCTS_SQL = f"SELECT log_partition, log_offset, key, products FROM ({ORDERS_SQL})"
@@ -137,7 +144,7 @@ def order_product_lines(spark: SparkSession, dump_dir: str) -> DataFrame:
 
     An empty list gives no row; a repeated product gives one row per copy.
     """
-    return orders(spark, dump_dir).select(
+    return orders(spark, dump_dir, ["products"]).select(
         *RECORD_ID, "key", F.posexplode("products").alias("position", "product"))
 
 
@@ -190,8 +197,8 @@ def with_profile(order_rows: DataFrame, profile_changes: DataFrame,
 def orders_with_profile(spark: SparkSession, dump_dir: str,
                         bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Each keyed order with the discount profile in force at its time."""
-    enriched = with_profile(orders(spark, dump_dir), read_dump(spark, dump_dir, PROFILES),
-                            bucket_seconds)
+    enriched = with_profile(orders(spark, dump_dir, ["order_id", "amount"]),
+                            read_dump(spark, dump_dir, PROFILES), bucket_seconds)
     return enriched.select(*RECORD_ID, "key", "order_id", "amount", "profile", "profile_ts")
 
 
@@ -228,8 +235,8 @@ def with_discount(enriched: DataFrame, discounts: DataFrame) -> DataFrame:
 def discounted_orders(spark: SparkSession, dump_dir: str,
                       bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Orders with the absolute discount of their profile subtracted, keyed by user."""
-    enriched = with_profile(orders(spark, dump_dir), read_dump(spark, dump_dir, PROFILES),
-                            bucket_seconds)
+    enriched = with_profile(orders(spark, dump_dir, ["order_id", "amount"]),
+                            read_dump(spark, dump_dir, PROFILES), bucket_seconds)
     discounted = with_discount(enriched, discount_snapshot(read_dump(spark, dump_dir, DISCOUNTS)))
     return discounted.select(*RECORD_ID, "key", "order_id", "profile", "discount", "amount")
 
@@ -267,7 +274,8 @@ def match_payments(order_rows: DataFrame, payment_rows: DataFrame,
 def order_payment_matches(spark: SparkSession, dump_dir: str,
                           window_seconds: int = MATCH_WINDOW_SECONDS) -> DataFrame:
     """Every order paired with every payment event of its order id within five minutes."""
-    pairs = match_payments(orders(spark, dump_dir), payments(spark, dump_dir), window_seconds)
+    pairs = match_payments(orders(spark, dump_dir, ["order_id"]), payments(spark, dump_dir),
+                           window_seconds)
     return pairs.select(
         F.col("o_log_partition").alias("order_partition"), F.col("o_log_offset").alias("order_offset"),
         F.col("p_log_partition").alias("payment_partition"), F.col("p_log_offset").alias("payment_offset"),
