@@ -48,8 +48,19 @@ class ReplayFilter(StatefulProcessor):
         pass
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB: it spills to disk, and the per-key
+    stateful processors need its multiple column families.  The provider is
+    fixed in a query's checkpoint when the query first starts."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def drop_replayed(stream: DataFrame) -> DataFrame:
     """``stream`` without records whose log position was already delivered."""
+    use_rocksdb_state(stream.sparkSession)
     return stream.groupBy("log_partition").transformWithStateInPandas(
         statefulProcessor=ReplayFilter(), outputStructType=stream.schema,
         outputMode="Append", timeMode="None")

@@ -16,7 +16,12 @@ from ledgerflow.functions.json_codec import PAYMENT_FIELDS, decode_order, with_d
 from ledgerflow.plans.orders import ORDER_FIELDS, paid_order_records, with_discount
 from ledgerflow.plans.profiles import discount_snapshot
 from ledgerflow.sources.dumps import RECORD_ID, dump_schema, read_dump_stream
-from ledgerflow.streaming.common import drop_replayed, output_complete, run_available
+from ledgerflow.streaming.common import (
+    drop_replayed,
+    output_complete,
+    run_available,
+    use_rocksdb_state,
+)
 
 DEFAULT_LATENESS_SECONDS = 72 * 3600
 DEFAULT_GRACE_SECONDS = 24 * 3600
@@ -194,6 +199,7 @@ def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source
     # it.  The stateful step ignores the keyless group instead.
     both = (order_rows.unionByName(change_rows)
             .withWatermark("ts", f"{int(lateness_seconds)} seconds"))
+    use_rocksdb_state(spark)
     released = both.groupBy("key").transformWithStateInPandas(
         statefulProcessor=ProfileAsOf(), outputStructType=_ASOF_OUT, outputMode="Append",
         timeMode="EventTime")

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.sources.dumps import RECORD_ID, read_dump_stream
-from ledgerflow.streaming.common import batch_writer, drop_replayed, read_version, run_available
+from ledgerflow.streaming.common import (
+    batch_writer,
+    drop_replayed,
+    read_version,
+    run_available,
+    use_rocksdb_state,
+)
 
 DEFAULT_DEDUPE_DELAY_SECONDS = 600
 
@@ -21,6 +27,7 @@ def land_records(spark: SparkSession, source: str, table: str, checkpoint: str,
     and copied records are dropped before the sink by their log position.
     """
     stream = read_dump_stream(spark, source, log, max_files_per_trigger)
+    use_rocksdb_state(spark)
     writer = (drop_replayed(stream).writeStream.format("parquet")
               .option("path", table).option("checkpointLocation", checkpoint))
     return run_available(writer)
@@ -68,6 +75,7 @@ def dedupe_sends(spark: SparkSession, source: str, out: str, state: str, checkpo
         write_meta(spark.createDataFrame([(new_max,)], "max_ts timestamp"), batch_id)
         fresh.unpersist()
 
+    use_rocksdb_state(spark)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return run_available(writer)
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from ledgerflow.functions.text import colour_fields
 from ledgerflow.sources.dumps import RECORD_ID, read_dump_stream
-from ledgerflow.streaming.common import batch_writer, last_emitted, run_available
+from ledgerflow.streaming.common import batch_writer, last_emitted, run_available, use_rocksdb_state
 
 
 def current_profiles(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -28,6 +28,7 @@ def current_profiles(spark: SparkSession, source: str, out: str, checkpoint: str
               .agg(F.max_by(F.struct("value", "log_offset", "ts"), "log_offset").alias("_l")))
     emitted = latest.select("user", F.col("_l.value").alias("profile"),
                             F.col("_l.log_offset").alias("log_offset"), F.col("_l.ts").alias("ts"))
+    use_rocksdb_state(spark)
     writer = (emitted.writeStream.outputMode("update").foreachBatch(batch_writer(out))
               .option("checkpointLocation", checkpoint))
     return run_available(writer)
@@ -98,10 +99,12 @@ def colour_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
     user, colour = colour_fields(F.col("value"))
     parsed = (lines.select(*RECORD_ID, "ts", user.alias("user"), colour.alias("colour"))
               .where(F.col("colour").isNotNull()))
+    use_rocksdb_state(spark)
     moves = parsed.groupBy("user").transformWithStateInPandas(
         statefulProcessor=ColourMoves(), outputStructType=_DELTA_SCHEMA,
         outputMode="Append", timeMode="None")
     counts = moves.groupBy("colour").agg(F.sum("delta").alias("users"))
+    use_rocksdb_state(spark)
     writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(out))
               .option("checkpointLocation", checkpoint))
     return run_available(writer)
