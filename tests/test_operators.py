@@ -93,3 +93,20 @@ def test_exact_sum_does_not_depend_on_partitioning(spark):
     one = sorted(df.coalesce(1).groupBy("k").agg(exact_sum(F.col("x")).alias("s")).collect())
     many = sorted(df.repartition(13).groupBy("k").agg(exact_sum(F.col("x")).alias("s")).collect())
     assert one == many
+
+
+def test_ordered_fold_matches_brute_force(spark):
+    from ledgerflow.operators.fold import ordered_fold
+    rows = _rows(7, 600, ["hot", "m", "n"])
+    df = spark.createDataFrame(rows, "key string, ts timestamp, id long, amount double")
+    # A non-associative fold: an exponentially decayed balance.
+    got = ordered_fold(df, key="key", order=["id"], value="amount", init=0.0,
+                       step=lambda s, v: s * 0.5 + v, partitions=3)
+    result = {r["id"]: r["state"] for r in got.collect()}
+    state = {}
+    for k, _, i, a in sorted(rows, key=lambda r: r[2]):
+        if k is None:
+            assert i not in result
+            continue
+        state[k] = state.get(k, 0.0) * 0.5 + a
+        assert result[i] == state[k]
