@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 from collections.abc import Iterator
 
@@ -102,12 +103,15 @@ def _ms(ts) -> int:
 class ProfileAsOf(StatefulProcessor):
     """Per user: holds orders until no applicable profile change can still arrive.
 
-    State: the user's profile versions and the held orders.  Each held order
-    has an event-time timer at its own time; when the watermark passes it,
-    every change that could apply has arrived (or is later than the allowed
-    lateness), so the order is resolved against the latest version at or
-    before its time (greatest time, then offset; deletes included) and
-    released.  Versions no future order can use are pruned, keeping the
+    State: the user's profile versions, the held orders and one pending
+    event-time timer, set at the earliest held order's time.  When the
+    watermark passes it, every change that could apply to the orders it
+    passed has arrived (or is later than the allowed lateness), so those
+    orders are resolved against the latest version at or before their time
+    (greatest time, then offset; deletes included) and released, and the
+    timer moves to the earliest order still held.  One timer per user keeps
+    the work per batch proportional to the user's held orders, however many
+    there are.  Versions no future order can use are pruned, keeping the
     last one at or before the watermark.
     """
 
@@ -115,6 +119,19 @@ class ProfileAsOf(StatefulProcessor):
         self.handle = handle
         self.versions = handle.getListState("versions", _VERSION)
         self.held = handle.getListState("held", _HELD)
+        self.timer = handle.getValueState("timer", T.StructType([T.StructField("ms", T.LongType())]))
+
+    def _schedule(self, ms: int | None) -> None:
+        current = self.timer.get()[0] if self.timer.exists() else None
+        if current == ms:
+            return
+        if current is not None:
+            self.handle.deleteTimer(current)
+        if ms is None:
+            self.timer.clear()
+        else:
+            self.handle.registerTimer(ms)
+            self.timer.update((ms,))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         if key[0] is None:
@@ -125,8 +142,8 @@ class ProfileAsOf(StatefulProcessor):
             for r in changes.itertuples(index=False):
                 new_versions.append((r.ts.to_pydatetime(), int(r.log_offset), r.value,
                                      bool(r.is_delete)))
-            orders = chunk[chunk["kind"] == 1]
-            for r in orders.itertuples(index=False):
+            placed = chunk[chunk["kind"] == 1]
+            for r in placed.itertuples(index=False):
                 new_orders.append((int(r.log_partition), int(r.log_offset), r.key, r.order_id,
                                    r.user_id, list(r.products) if r.products is not None else None,
                                    float(r.amount), r.ts.to_pydatetime()))
@@ -134,34 +151,33 @@ class ProfileAsOf(StatefulProcessor):
             self.versions.appendList(new_versions)
         if new_orders:
             self.held.appendList(new_orders)
-            for ts in {o[7] for o in new_orders}:
-                self.handle.registerTimer(_ms(ts))
+            earliest = min(_ms(o[7]) for o in new_orders)
+            current = self.timer.get()[0] if self.timer.exists() else None
+            if current is None or earliest < current:
+                self._schedule(earliest)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.timer.clear()
         watermark = timerValues.getCurrentWatermarkInMs()
         versions = sorted(self.versions.get(), key=lambda v: (v[0], v[1])) if self.versions.exists() else []
         held = list(self.held.get()) if self.held.exists() else []
         ready = [o for o in held if _ms(o[7]) <= watermark]
         waiting = [o for o in held if _ms(o[7]) > watermark]
         out = []
+        times = [v[0] for v in versions]
         for o in ready:
-            match = None
-            for v in versions:
-                if v[0] <= o[7]:
-                    match = v
-                else:
-                    break
-            if match is not None and not match[3]:
-                out.append(o + (match[2], match[0]))
+            i = bisect.bisect_right(times, o[7]) - 1
+            while i + 1 < len(versions) and versions[i + 1][0] <= o[7]:
+                i += 1
+            if i >= 0 and not versions[i][3]:
+                out.append(o + (versions[i][2], versions[i][0]))
         if waiting:
             self.held.put(waiting)
+            self._schedule(min(_ms(o[7]) for o in waiting))
         else:
             self.held.clear()
-        keep_from = 0
-        for i, v in enumerate(versions):
-            if _ms(v[0]) <= watermark:
-                keep_from = i
+        keep_from = max(bisect.bisect_right([_ms(t) for t in times], watermark) - 1, 0)
         kept = versions[keep_from:]
         if kept:
             self.versions.put(kept)
