@@ -29,6 +29,29 @@ def double_text(x: Column) -> Column:
             .otherwise(x.cast("string")))
 
 
+def utc_instant(moment) -> Column:
+    """A zoneless Python datetime, read as UTC, as a TIMESTAMP literal.
+
+    Built from microseconds since the epoch, so it does not depend on the
+    session time zone.
+    """
+    import datetime as dt
+    micros = (moment.replace(tzinfo=None) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a TIMESTAMP, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    day = F.lit(86_400_000_000)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
+
+
+def utc_text(ts: Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") -> Column:
+    """A TIMESTAMP as zoneless text of its UTC wall-clock time."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+
+
 def audit_line(user: Column, balance: Column) -> Column:
     """The audit message written for each decoded bank record."""
     return F.concat(F.lit("Received record for user "), user,

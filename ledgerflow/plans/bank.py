@@ -19,7 +19,7 @@ from ledgerflow.functions.json_codec import (
     with_number,
 )
 from ledgerflow.functions.money import combine, exact_part, exact_sum, spill_part
-from ledgerflow.functions.text import audit_line, double_text
+from ledgerflow.functions.text import audit_line, double_text, utc_date
 from ledgerflow.operators.sequence import DEFAULT_OFFSET_BUCKET, offset_bucket, running_total
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
@@ -314,7 +314,7 @@ def daily_closing_balances(spark: SparkSession, dump_dir: str) -> DataFrame:
     Day totals are a partial aggregate per (key, day); the running sum then
     runs over days, one row per key and day, never over raw records.
     """
-    rows = amounts(spark, dump_dir).withColumn("day", F.to_date(F.col("ts")))
+    rows = amounts(spark, dump_dir).withColumn("day", utc_date(F.col("ts")))
     days = rows.groupBy("key", "day").agg(
         F.count("*").alias("n_day"),
         F.sum(exact_part(F.col("balance"))).alias("_x"),

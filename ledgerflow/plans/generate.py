@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import utc_text
 from ledgerflow.sources.dumps import RECORD_ID, read_dump
 
 # The sample producer's four account holders, chosen by (index mod 2, index mod 3):
@@ -42,7 +43,7 @@ def random_amount(i: Column) -> Column:
 
 def utc_timestamp_text(ts: Column) -> Column:
     """Zoneless ISO text of a UTC instant, to the microsecond."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return utc_text(ts)
 
 
 def transactions(ids: DataFrame, index: str, clock: str, producer: Column, seq: Column) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_codec import DISCOUNT_FIELDS, with_decoded
+from ledgerflow.functions.text import utc_instant
 from ledgerflow.operators.latest import latest_per_key, table_snapshot
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
@@ -74,7 +75,7 @@ def profiles_as_of(spark: SparkSession, dump_dir: str,
     greatest offset.
     """
     changes = read_dump(spark, dump_dir, PROFILES)
-    at = F.lit(as_of).cast("timestamp_ntz").cast("timestamp")
+    at = utc_instant(as_of)
     return (table_snapshot(changes, key="key", order=["ts", "log_offset"], value="value",
                            where=F.col("ts") <= at)
             .select(F.col("key").alias("user"), F.col("value").alias("profile"), "ts"))
@@ -119,7 +120,7 @@ def profile_snapshot_upsert(spark: SparkSession, dump_dir: str, out_dir: str | N
     """
     base = out_dir or fresh_dir(spark, "profile-snapshot")
     changes = read_dump(spark, dump_dir, PROFILES)
-    at = F.lit(split).cast("timestamp_ntz").cast("timestamp")
+    at = utc_instant(split)
     batches = [changes.where(F.col("ts") < at), changes.where(~(F.col("ts") < at)),
                changes.where(~(F.col("ts") < at))]
     stored = spark.createDataFrame([], "user string, profile string, log_offset bigint")
