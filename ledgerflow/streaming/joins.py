@@ -100,25 +100,33 @@ def _ms(ts) -> int:
     return int(pd.Timestamp(ts).value // 1_000_000)
 
 
+_HELD_KEY = T.StructType([
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("log_partition", T.IntegerType()),
+    T.StructField("log_offset", T.LongType()),
+])
+_RELEASE_CHUNK = 10_000
+
+
 class ProfileAsOf(StatefulProcessor):
     """Per user: holds orders until no applicable profile change can still arrive.
 
-    State: the user's profile versions, the held orders and one pending
-    event-time timer, set at the earliest held order's time.  When the
-    watermark passes it, every change that could apply to the orders it
-    passed has arrived (or is later than the allowed lateness), so those
-    orders are resolved against the latest version at or before their time
-    (greatest time, then offset; deletes included) and released, and the
-    timer moves to the earliest order still held.  One timer per user keeps
-    the work per batch proportional to the user's held orders, however many
-    there are.  Versions no future order can use are pruned, keeping the
-    last one at or before the watermark.
+    State: the user's profile versions, the held orders (a map keyed by the
+    order's time and log position) and one pending event-time timer, set at
+    the earliest held order's time.  When the watermark passes it, every
+    change that could apply to the orders it passed has arrived (or is later
+    than the allowed lateness), so those orders are resolved against the
+    latest version at or before their time (greatest time, then offset;
+    deletes included), released in bounded chunks and removed from the map;
+    orders still waiting are not rewritten.  The timer then moves to the
+    earliest order still held.  Versions no future order can use are pruned,
+    keeping the last one at or before the watermark.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.versions = handle.getListState("versions", _VERSION)
-        self.held = handle.getListState("held", _HELD)
+        self.held = handle.getMapState("held", _HELD_KEY, _HELD)
         self.timer = handle.getValueState("timer", T.StructType([T.StructField("ms", T.LongType())]))
 
     def _schedule(self, ms: int | None) -> None:
@@ -136,7 +144,7 @@ class ProfileAsOf(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         if key[0] is None:
             return iter([])
-        new_versions, new_orders = [], []
+        new_versions, earliest = [], None
         for chunk in rows:
             changes = chunk[chunk["kind"] == 0]
             for r in changes.itertuples(index=False):
@@ -144,14 +152,14 @@ class ProfileAsOf(StatefulProcessor):
                                      bool(r.is_delete)))
             placed = chunk[chunk["kind"] == 1]
             for r in placed.itertuples(index=False):
-                new_orders.append((int(r.log_partition), int(r.log_offset), r.key, r.order_id,
-                                   r.user_id, list(r.products) if r.products is not None else None,
-                                   float(r.amount), r.ts.to_pydatetime()))
+                ts = r.ts.to_pydatetime()
+                order = (int(r.log_partition), int(r.log_offset), r.key, r.order_id, r.user_id,
+                         list(r.products) if r.products is not None else None, float(r.amount), ts)
+                self.held.updateValue((_ms(ts), order[0], order[1]), order)
+                earliest = _ms(ts) if earliest is None else min(earliest, _ms(ts))
         if new_versions:
             self.versions.appendList(new_versions)
-        if new_orders:
-            self.held.appendList(new_orders)
-            earliest = min(_ms(o[7]) for o in new_orders)
+        if earliest is not None:
             current = self.timer.get()[0] if self.timer.exists() else None
             if current is None or earliest < current:
                 self._schedule(earliest)
@@ -161,28 +169,30 @@ class ProfileAsOf(StatefulProcessor):
         self.timer.clear()
         watermark = timerValues.getCurrentWatermarkInMs()
         versions = sorted(self.versions.get(), key=lambda v: (v[0], v[1])) if self.versions.exists() else []
-        held = list(self.held.get()) if self.held.exists() else []
-        ready = [o for o in held if _ms(o[7]) <= watermark]
-        waiting = [o for o in held if _ms(o[7]) > watermark]
-        out = []
         times = [v[0] for v in versions]
-        for o in ready:
-            i = bisect.bisect_right(times, o[7]) - 1
-            while i + 1 < len(versions) and versions[i + 1][0] <= o[7]:
-                i += 1
+        released, waiting_from, out = [], None, []
+        columns = [f.name for f in _ASOF_OUT.fields]
+        for held_key, order in self.held.iterator():
+            if held_key[0] > watermark:
+                waiting_from = held_key[0] if waiting_from is None else min(waiting_from, held_key[0])
+                continue
+            released.append(held_key)
+            i = bisect.bisect_right(times, order[7]) - 1
             if i >= 0 and not versions[i][3]:
-                out.append(o + (versions[i][2], versions[i][0]))
-        if waiting:
-            self.held.put(waiting)
-            self._schedule(min(_ms(o[7]) for o in waiting))
-        else:
-            self.held.clear()
-        keep_from = max(bisect.bisect_right([_ms(t) for t in times], watermark) - 1, 0)
+                out.append(tuple(order) + (versions[i][2], versions[i][0]))
+            if len(out) >= _RELEASE_CHUNK:
+                yield pd.DataFrame(out, columns=columns)
+                out = []
+        for held_key in released:
+            self.held.removeKey(held_key)
+        self._schedule(waiting_from)
+        millis = [_ms(t) for t in times]
+        keep_from = max(bisect.bisect_right(millis, watermark) - 1, 0)
         kept = versions[keep_from:]
         if kept:
             self.versions.put(kept)
         if out:
-            yield pd.DataFrame(out, columns=[f.name for f in _ASOF_OUT.fields])
+            yield pd.DataFrame(out, columns=columns)
 
     def close(self) -> None:
         pass
