@@ -21,7 +21,7 @@ from ledgerflow.operators.interval import interval_join
 from ledgerflow.operators.lookup import sized_broadcast
 from ledgerflow.operators.sequence import DAY_SECONDS, asof_lookup
 from ledgerflow.plans import duck
-from ledgerflow.plans.profiles import DISCOUNTS, PROFILES, discount_snapshot
+from ledgerflow.plans.profiles import CURRENT_DISCOUNTS_SQL, DISCOUNTS, PROFILES, discount_snapshot
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources.dumps import RECORD_ID, distinct_records, read_dump
 from ledgerflow.sources.sinks import write_table
@@ -241,13 +241,8 @@ def discounted_orders(spark: SparkSession, dump_dir: str,
     return discounted.select(*RECORD_ID, "key", "order_id", "profile", "discount", "amount")
 
 
-def _discounts_sql() -> str:
-    from ledgerflow.plans.profiles import CURRENT_DISCOUNTS_SQL
-    return CURRENT_DISCOUNTS_SQL
-
-
 DISCOUNTED_ORDERS_SQL = f"""
-WITH wp AS ({ORDERS_WITH_PROFILE_SQL}), d AS ({_discounts_sql()})
+WITH wp AS ({ORDERS_WITH_PROFILE_SQL}), d AS ({CURRENT_DISCOUNTS_SQL})
 SELECT wp.log_partition, wp.log_offset, wp.key, wp.order_id, wp.profile,
        d.amount AS discount, wp.amount - d.amount AS amount
 FROM wp JOIN d ON wp.profile = d.profile_key
