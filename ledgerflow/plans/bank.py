@@ -220,12 +220,15 @@ def bank_balances_validated(spark: SparkSession, dump_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Balances from valid records; invalid ones go to a quarantine table.
 
-    The decoded records are written once as a staged table, then the
-    quarantine and the balances are both derived from it, so the log is
-    parsed a single time.
+    The decoded records are written once as a staged table (payload text
+    kept only for the records to quarantine), then the quarantine and the
+    balances are both derived from it, so the log is parsed a single time.
     """
     base = out_dir or fresh_dir(spark, "bank-validated")
-    staged = write_table(decoded(spark, dump_dir, with_value=True), f"{base}/_decoded")
+    rows = decoded(spark, dump_dir, with_value=True)
+    # Only quarantined records need their payload text in the staged table.
+    rows = rows.withColumn("value", F.when(F.col("key").isNull() | ~F.col("ok"), F.col("value")))
+    staged = write_table(rows, f"{base}/_decoded")
     valid, quarantined = split_valid(spark.read.parquet(staged))
     write_table(quarantined, f"{base}/quarantine")
     write_table(validated_balances(valid), f"{base}/balances")

@@ -82,3 +82,20 @@ def test_strict_jobs_fail_quoting_a_bad_value(spark, sf_dir):
     with pytest.raises(Exception) as err2:
         bank.validate_bank_records_strict(spark, sf_dir).collect()
     assert "bank record does not decode" in str(err2.value)
+
+
+def test_quarantine_holds_every_invalid_record(spark, sf_dir):
+    import tempfile
+
+    from ledgerflow.plans import duck
+    from tests.compare import duck as duck_views
+    out = tempfile.mkdtemp(prefix="ledgerflow-validated-")
+    bank.bank_balances_validated(spark, sf_dir, out_dir=out)
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    want = duck_views(sf_dir).execute(
+        f"SELECT count(*) FROM {duck.distinct_records('bank_records')} "
+        f"WHERE key IS NULL OR NOT {duck.BANK_OK}").fetchone()[0]
+    assert quarantined.count() == want
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
+    assert quarantined.where(F.col("key").isNotNull() & F.col("value").isNull()
+                             & (F.col("reason") != "value is null")).count() == 0
