@@ -14,16 +14,21 @@ BATCH_COLUMN = "batch_id"
 
 
 class ReplayFilter(StatefulProcessor):
-    """Drops records already seen, by a per-log-partition high-water offset.
+    """Drops records already seen, by a high-water offset per log partition and offset bucket.
 
     A log partition delivers its records in offset order, so a record at or
     below the highest offset already passed on is a copy written twice by
-    the sink or a replay.  The state is one number per log partition,
-    however long the stream runs.  Within a micro-batch, offsets passed on
-    are remembered (offsets only, not rows) so copies inside a batch drop
-    too; chunks are streamed through, never gathered.
+    the sink or a replay.  The state is one number per log partition and
+    bucket of offsets (a million by default), so it stays tiny however long
+    the stream runs, and a busy partition spreads over many groups.
+    Within a micro-batch, offsets passed on are remembered (offsets only,
+    not rows) so copies inside a batch drop too; chunks are streamed
+    through, never gathered.
     """
 
+    def __init__(self, columns: list[str]) -> None:
+        self.columns = columns
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.high = handle.getValueState(
             "high_offset", T.StructType([T.StructField("offset", T.LongType())]))
@@ -40,7 +45,7 @@ class ReplayFilter(StatefulProcessor):
                 offsets = chunk["log_offset"].astype("int64")
                 seen.update(offsets.tolist())
                 top = max(top, int(offsets.max()))
-                yield chunk
+                yield chunk[self.columns]
         if top > start:
             self.high.update((top,))
 
@@ -58,11 +63,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def drop_replayed(stream: DataFrame) -> DataFrame:
+REPLAY_BUCKET = 1 << 20
+
+
+def drop_replayed(stream: DataFrame, bucket: int = REPLAY_BUCKET) -> DataFrame:
     """``stream`` without records whose log position was already delivered."""
     use_rocksdb_state(stream.sparkSession)
-    return stream.groupBy("log_partition").transformWithStateInPandas(
-        statefulProcessor=ReplayFilter(), outputStructType=stream.schema,
+    width = F.lit(int(bucket))
+    keyed = stream.withColumn(
+        "_bucket", ((F.col("log_offset") - F.pmod(F.col("log_offset"), width)) / width).cast("long"))
+    return keyed.groupBy("log_partition", "_bucket").transformWithStateInPandas(
+        statefulProcessor=ReplayFilter(list(stream.columns)), outputStructType=stream.schema,
         outputMode="Append", timeMode="None")
 
 

@@ -113,3 +113,20 @@ def test_profile_as_of_stream_releases_held_orders(spark):
                   for r in orders.orders_with_profile(spark, f"{base}/all").collect())
     assert got == want == [("o0", "gold"), ("o2", "basic"), ("o4", "silver")]
     assert spark.read.parquet(out).where(F.col("order_id") == "o0").count() == 1
+
+
+def test_replay_filter_with_small_buckets(spark):
+    from ledgerflow.streaming.common import drop_replayed, run_available
+    base = new_folder()
+    first, second = _bank_rows()
+    _append(spark, f"{base}/src", "bank_records", first, "s0")
+
+    def run():
+        stream = spark.readStream.schema(dump_schema("bank_records")).parquet(f"{base}/src/*")
+        run_available(drop_replayed(stream, bucket=2).writeStream.format("parquet")
+                      .option("path", f"{base}/out").option("checkpointLocation", f"{base}/ck"))
+    run()
+    _append(spark, f"{base}/src", "bank_records", second, "s1")
+    run()
+    stored = spark.read.parquet(f"{base}/out")
+    assert stored.count() == stored.select("log_partition", "log_offset").distinct().count() == 8
