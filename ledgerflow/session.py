@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,8 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared folder, for one run of a job."""
-    path = f"{shared_dir(spark).rstrip('/')}/ledgerflow/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unused path under the shared folder, for one run of a job.
+
+    Nothing exists there yet; the job's writes create it.
+    """
+    return f"{shared_dir(spark).rstrip('/')}/ledgerflow/{name}-{uuid.uuid4().hex[:12]}"

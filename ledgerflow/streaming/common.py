@@ -78,15 +78,28 @@ def drop_replayed(stream: DataFrame, bucket: int = REPLAY_BUCKET) -> DataFrame:
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``path/batch_id=N``.
+    """A ``foreachBatch`` function writing each batch once to ``path/batch_id=N``.
 
-    Overwriting the batch's own folder makes a replayed batch idempotent.
+    A batch replayed after a crash finds its output complete (Spark's
+    success marker) and writes nothing, so replays leave the output as it
+    was; nothing already written is ever removed.  The replayed batch is
+    still run to the end (into Spark's no-op sink), so the stateful
+    operators before it commit their state for that batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        target = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+        if output_complete(batch.sparkSession, target):
+            consume(batch)
+            return
+        batch.write.mode("append").parquet(target)
     return write
 
 
+def consume(batch: DataFrame) -> None:
+    """Run a batch to the end without storing anything."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def last_emitted(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The last emitted row per ``key`` of a per-batch output folder."""
     emitted = spark.read.parquet(path)

@@ -18,6 +18,7 @@ from ledgerflow.plans.orders import ORDER_FIELDS, paid_order_records, with_disco
 from ledgerflow.plans.profiles import discount_snapshot
 from ledgerflow.sources.dumps import RECORD_ID, dump_schema, read_dump_stream
 from ledgerflow.streaming.common import (
+    consume,
     drop_replayed,
     output_complete,
     run_available,
@@ -295,10 +296,11 @@ def discounted_orders(spark: SparkSession, enriched_source: str, discounts_sourc
     def process(batch: DataFrame, batch_id: int) -> None:
         path = f"{out.rstrip('/')}/batch_id={batch_id}"
         if output_complete(spark, path):
+            consume(batch)
             return
         discounts = discount_snapshot(
             spark.read.schema(dump_schema("discount_changes")).parquet(discounts_source))
-        with_discount(batch, discounts).write.mode("overwrite").parquet(path)
+        with_discount(batch, discounts).write.mode("append").parquet(path)
 
     writer = enriched.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return run_available(writer)

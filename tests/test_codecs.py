@@ -49,6 +49,7 @@ def test_bank_decoding(spark):
     assert first["event_time"] == dt.datetime(2025, 5, 4, 9, 58, 18, 776565)
 
 
+# Order payloads made up for the test, several deliberately broken.
 ORDER_CASES = [
     ('{"orderId":"o1","userId":"u1","products":["a","a"],"amount":1000}', True),
     ('{"orderId":"o1","userId":"u1","products":[],"amount":1000.0,"x":1}', True),
@@ -81,6 +82,7 @@ def test_order_decoding_and_round_trip(spark):
 
 
 def test_payment_status_kept_exactly(spark):
+    # Payment payloads made up for the test, some deliberately broken.
     vals = ['{"orderId":"o1","status":" PAID"}', '{"orderId":"o1","status":null}',
             '{"orderId":"o1"}', '{"orderId":"o1","status":PAID}']
     rows = spark.createDataFrame([(v,) for v in vals], "value string").select(
