@@ -110,3 +110,15 @@ def test_ordered_fold_matches_brute_force(spark):
             continue
         state[k] = state.get(k, 0.0) * 0.5 + a
         assert result[i] == state[k]
+
+
+def test_sized_broadcast_only_below_the_bound(spark):
+    from ledgerflow.operators.lookup import sized_broadcast
+    small = spark.range(5).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    facts = spark.range(1000).withColumn("k", F.col("id") % 100)
+
+    def plan(lookup):
+        return facts.join(lookup, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan(sized_broadcast(small, max_rows=10)).lower()
+    assert "broadcast" not in plan(sized_broadcast(big, max_rows=10)).lower()
