@@ -130,3 +130,17 @@ def test_replay_filter_with_small_buckets(spark):
     run()
     stored = spark.read.parquet(f"{base}/out")
     assert stored.count() == stored.select("log_partition", "log_offset").distinct().count() == 8
+
+
+def test_audit_stream_writes_each_line_once(spark):
+    base = new_folder()
+    src, table, ck = f"{base}/src", f"{base}/audit", f"{base}/ck"
+    first, second = _bank_rows()
+    _append(spark, src, "bank_records", first, "s0")
+    balances.bank_audit(spark, f"{src}/*", table, ck)
+    _forget_last_commit(ck)
+    _append(spark, src, "bank_records", second, "s1")
+    balances.bank_audit(spark, f"{src}/*", table, ck)
+    lines = spark.read.parquet(table)
+    assert lines.count() == lines.select("log_partition", "log_offset").distinct().count() == 7
+    assert lines.where(F.col("line").startswith("Received record for user ")).count() == 7
