@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import utc_text
 from ledgerflow.sources.dumps import RECORD_ID, read_dump
 
-# The sample producer's four account holders, chosen by (index mod 2, index mod 3):
+# The four account holders of generated records, chosen by (index mod 2, index mod 3):
 # (0, 0) -> Vitto, (0, other) -> Dani, (other, 0) -> Betty, anything else -> Anonymous.
 USERS = ("Vitto", "Dani", "Betty", "Anonymous")
 

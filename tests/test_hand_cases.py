@@ -61,7 +61,7 @@ def test_bank_balances_group_by_key(spark):
 
 
 def test_colour_counts_cases(spark):
-    # Made-up colour lines; the deny list of the original job never matched.
+    # Made-up colour lines; the deny list is empty by default, so mixed case never drops a line.
     folder = new_folder()
     lines = ["john,red", "Ann,GREEN,x", "JOHN,Green", "garbage", "bob,BlueG", "eve,", "ann,green"]
     rows = [(0, i, at(10, i), None, v) for i, v in enumerate(lines)]
