@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import EXACT, combine, exact_part, spill_part
 
-DAY_SECONDS = 86_400
-DEFAULT_OFFSET_BUCKET = 1 << 20
+# Default bucket widths: an hour of record time, 2^18 log offsets.
+DEFAULT_TIME_BUCKET = 3_600
+DEFAULT_OFFSET_BUCKET = 1 << 18
 
 
 def time_bucket(ts: Column, seconds: int) -> Column:
@@ -42,7 +43,7 @@ _ROWS_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
 def asof_lookup(left: DataFrame, right: DataFrame, *, left_key: str, right_key: str,
                 left_time: str, right_time: str, right_order: str,
-                payload: Sequence[str], bucket_seconds: int = DAY_SECONDS,
+                payload: Sequence[str], bucket_seconds: int = DEFAULT_TIME_BUCKET,
                 match: str = "match") -> DataFrame:
     """For each left row, the latest right row of its key at or before its time.
 

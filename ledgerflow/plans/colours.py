@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import colour_fields
 from ledgerflow.operators.latest import latest_per_key
-from ledgerflow.operators.sequence import DAY_SECONDS, previous_value, time_bucket
+from ledgerflow.operators.sequence import DEFAULT_TIME_BUCKET, previous_value, time_bucket
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources.dumps import RECORD_ID, distinct_records, read_dump
@@ -113,7 +113,7 @@ FROM (SELECT DISTINCT colour FROM p) s LEFT JOIN c USING (colour)
 """
 
 
-def change_deltas(changes: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def change_deltas(changes: DataFrame, bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
     """Signed count changes per colour as users move between colours.
 
     Each parsed line adds +1 to its colour and, when the user had an earlier
@@ -129,7 +129,7 @@ def change_deltas(changes: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Data
 
 
 def colour_change_deltas(spark: SparkSession, dump_dir: str,
-                         bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                         bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
     """The retraction stream behind the colour counts."""
     return change_deltas(parsed_changes(spark, dump_dir), bucket_seconds)
 

@@ -19,7 +19,7 @@ from ledgerflow.functions.json_codec import (
 )
 from ledgerflow.operators.interval import interval_join
 from ledgerflow.operators.lookup import sized_broadcast
-from ledgerflow.operators.sequence import DAY_SECONDS, asof_lookup
+from ledgerflow.operators.sequence import DEFAULT_TIME_BUCKET, asof_lookup
 from ledgerflow.plans import duck
 from ledgerflow.plans.profiles import CURRENT_DISCOUNTS_SQL, DISCOUNTS, PROFILES, discount_snapshot
 from ledgerflow.session import fresh_dir
@@ -174,7 +174,7 @@ def export_orders_json(spark: SparkSession, dump_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------- enrichment
 
 def with_profile(order_rows: DataFrame, profile_changes: DataFrame,
-                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                 bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
     """Orders with the user's profile in force at the order's time.
 
     The profile change with the same key, at or before the order's time,
@@ -195,7 +195,7 @@ def with_profile(order_rows: DataFrame, profile_changes: DataFrame,
 
 
 def orders_with_profile(spark: SparkSession, dump_dir: str,
-                        bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                        bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
     """Each keyed order with the discount profile in force at its time."""
     enriched = with_profile(orders(spark, dump_dir, ["order_id", "amount"]),
                             read_dump(spark, dump_dir, PROFILES), bucket_seconds)
@@ -233,7 +233,7 @@ def with_discount(enriched: DataFrame, discounts: DataFrame) -> DataFrame:
 
 
 def discounted_orders(spark: SparkSession, dump_dir: str,
-                      bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                      bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
     """Orders with the absolute discount of their profile subtracted, keyed by user."""
     enriched = with_profile(orders(spark, dump_dir, ["order_id", "amount"]),
                             read_dump(spark, dump_dir, PROFILES), bucket_seconds)
@@ -290,7 +290,7 @@ FROM o JOIN p ON p.key = o.order_id
 
 def paid_order_rows(spark: SparkSession, dump_dir: str, status: str = "PAID",
                     window_seconds: int = MATCH_WINDOW_SECONDS,
-                    bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                    bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
     """Discounted orders matched to a payment with ``status`` (exact text)."""
     enriched = with_profile(orders(spark, dump_dir), read_dump(spark, dump_dir, PROFILES),
                             bucket_seconds)
