@@ -9,7 +9,7 @@ fields.  Everything stays inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -17,23 +17,33 @@ _FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 
 # ISO-8601 local date-time without a zone: seconds and a 1-9 digit fraction
 # are optional.
-LOCAL_DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+LOCAL_DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 
 
-def json_object(value: Column | str) -> Column:
-    """The payload as a VARIANT when its whole text is one JSON object, else null.
+def _sealed(value: Column) -> Column:
+    """The payload parsed as the first element of an array that its own hash closes.
 
-    The text is parsed inside a one-element array: the parser stops after the
-    first complete value, so wrapping makes trailing text after the object a
-    parse error instead of being silently ignored.  Single quotes, duplicate
-    field names and truncated text are rejected by the parser itself.
+    The parser stops after the first complete value and ignores the rest.  Only if
+    the payload is exactly one value does its hash follow as the second element.
     """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
+
+
+def _payload(sealed: Column, value: Column) -> Column:
+    whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(value)
+    return F.when(whole, F.variant_get(sealed, "$[0]", "variant"))
+
+
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Let the parser accept objects that repeat a field name; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def json_object(value: Column | str) -> Column:
+    """The payload as a VARIANT when its whole text is one JSON object, else null."""
     value = F.col(value) if isinstance(value, str) else value
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    closes = F.right(F.regexp_replace(value, r"[ \t\n\r]+$", ""), F.lit(1)) == "}"
-    whole = wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull() & closes
-    return F.when(whole & F.schema_of_variant(first).startswith("OBJECT<"), first)
+    first = _payload(_sealed(value), value)
+    return F.when(F.schema_of_variant(first).startswith("OBJECT<"), first)
 
 
 def json_type(v: Column, path: str) -> Column:
@@ -51,15 +61,6 @@ def is_json_number(v: Column, path: str) -> Column:
                       F.lit(False))
 
 
-def is_json_string_array(v: Column, path: str) -> Column:
-    """True for a JSON array whose elements are all strings (or an empty array)."""
-    t = json_type(v, path)
-    arr = F.try_variant_get(v, path, "array<string>")
-    strings = (t == "ARRAY<STRING>") & ~F.exists(arr, lambda x: x.isNull())
-    empty = (t == "ARRAY<VOID>") & (F.size(arr) == 0)
-    return F.coalesce(strings | empty, F.lit(False))
-
-
 def local_date_time(text: Column) -> Column:
     """Zoneless ISO date-time text as TIMESTAMP_NTZ, truncated to microseconds.
 
@@ -70,69 +71,6 @@ def local_date_time(text: Column) -> Column:
     return F.when(text.rlike(LOCAL_DATE_TIME_PATTERN), micros.try_cast("timestamp_ntz"))
 
 
-def _field(v: Column, path: str, spark_type: str) -> Column:
-    return F.variant_get(v, path, spark_type)
-
-
-def decode_bank_record(value: Column | str = "value") -> Column:
-    """A bank payload ``{user, balance, timestamp}`` as a struct, or null.
-
-    Returns ``struct<user string, balance double, event_time timestamp_ntz>``.
-    """
-    v = json_object(value)
-    ts_text = F.when(is_json_string(v, "$.timestamp"), _field(v, "$.timestamp", "string"))
-    event_time = local_date_time(ts_text)
-    ok = is_json_string(v, "$.user") & is_json_number(v, "$.balance") & event_time.isNotNull()
-    return F.when(ok, F.struct(
-        _field(v, "$.user", "string").alias("user"),
-        _field(v, "$.balance", "double").alias("balance"),
-        event_time.alias("event_time"),
-    ))
-
-
-def decode_order(value: Column | str = "value") -> Column:
-    """An order payload ``{orderId, userId, products, amount}`` as a struct, or null."""
-    v = json_object(value)
-    ok = (is_json_string(v, "$.orderId") & is_json_string(v, "$.userId")
-          & is_json_string_array(v, "$.products") & is_json_number(v, "$.amount"))
-    return F.when(ok, F.struct(
-        _field(v, "$.orderId", "string").alias("order_id"),
-        _field(v, "$.userId", "string").alias("user_id"),
-        _field(v, "$.products", "array<string>").alias("products"),
-        _field(v, "$.amount", "double").alias("amount"),
-    ))
-
-
-def decode_payment(value: Column | str = "value") -> Column:
-    """A payment payload ``{orderId, status}`` as a struct, or null."""
-    v = json_object(value)
-    ok = is_json_string(v, "$.orderId") & is_json_string(v, "$.status")
-    return F.when(ok, F.struct(
-        _field(v, "$.orderId", "string").alias("order_id"),
-        _field(v, "$.status", "string").alias("status"),
-    ))
-
-
-def decode_discount(value: Column | str = "value") -> Column:
-    """A discount payload ``{profile, amount}`` as a struct, or null."""
-    v = json_object(value)
-    ok = is_json_string(v, "$.profile") & is_json_number(v, "$.amount")
-    return F.when(ok, F.struct(
-        _field(v, "$.profile", "string").alias("profile"),
-        _field(v, "$.amount", "double").alias("amount"),
-    ))
-
-
-def extract_number(value: Column | str, field: str) -> Column:
-    """One numeric field of a JSON object payload, without decoding the rest.
-
-    Null unless the payload is a JSON object whose ``field`` is a JSON number.
-    """
-    v = json_object(value)
-    path = f"$.{field}"
-    return F.when(is_json_number(v, path), _field(v, path, "double"))
-
-
 def encode_compact(*cols: Column) -> Column:
     """Compact JSON of the given (aliased) columns, fields in the given order."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
@@ -140,12 +78,11 @@ def encode_compact(*cols: Column) -> Column:
 
 # ---------------------------------------------------------------- DataFrame forms
 #
-# The column functions above build one expression per payload, in which the
-# parse appears in several branches; Spark does not share work across the
-# branches of a conditional, so the text would be parsed several times.  The
-# forms below project the parse once, then each field's JSON type and value
-# once, in separate projections that the optimizer keeps apart because
-# their results are used more than once.
+# Spark does not share work across the branches of a conditional, so one
+# expression per payload would parse the text several times.  These forms
+# project the parse once, then each field's JSON type and value once, in
+# projections that the optimizer keeps apart because their results are used
+# more than once.
 
 BANK_FIELDS = [("user", "$.user", "string"), ("balance", "$.balance", "number"),
                ("event_time", "$.timestamp", "local_date_time")]
@@ -160,12 +97,10 @@ _KIND_TYPES = {"string": "string", "number": "double", "string_array": "array<st
 
 def with_json_object(df, value: str = "value", out: str = "_json"):
     """``df`` plus ``out``: the payload as a VARIANT when its whole text is one JSON value."""
-    w = f"{out}_wrapped"
-    v = F.col(value)
-    closes = F.right(F.regexp_replace(v, r"[ \t\n\r]+$", ""), F.lit(1)) == "}"
-    df = df.withColumn(w, F.try_parse_json(F.concat(F.lit("["), v, F.lit("]"))))
-    whole = F.col(w).isNotNull() & F.variant_get(F.col(w), "$[1]", "variant").isNull() & closes
-    return df.withColumn(out, F.when(whole, F.variant_get(F.col(w), "$[0]", "variant"))).drop(w)
+    sealed = f"{out}_sealed"
+    accept_repeated_fields(df.sparkSession)
+    df = df.withColumn(sealed, _sealed(F.col(value)))
+    return df.withColumn(out, _payload(F.col(sealed), F.col(value))).drop(sealed)
 
 
 def _kind_ok(kind: str, t: Column, x: Column) -> Column:

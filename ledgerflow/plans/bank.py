@@ -24,7 +24,7 @@ from ledgerflow.operators.sequence import DEFAULT_OFFSET_BUCKET, offset_bucket,
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources.dumps import RECORD_ID, distinct_records, read_dump
-from ledgerflow.sources.sinks import write_table
+from ledgerflow.sources.sinks import write_keyed, write_table
 
 LOG = "bank_records"
 
@@ -54,12 +54,13 @@ def decoded(spark: SparkSession, dump_dir: str, with_value: bool = False) -> Dat
     """Every record once, with its strict decoding (nulls when it fails) and ``ok``.
 
     The payload text is kept only when asked for (to quote or quarantine
-    it): the de-duplication groups by the columns, so whatever is kept is
-    shuffled.
+    it), and only of records that are not valid: the de-duplication groups
+    by the columns, so whatever is kept is shuffled.
     """
     raw = _raw(spark, dump_dir).select(*RECORD_ID, "ts", "key", "value")
     rows = with_decoded(raw, BANK_FIELDS)
-    kept = ["value"] if with_value else []
+    invalid = F.col("key").isNull() | F.col("_d").isNull()
+    kept = [F.when(invalid, F.col("value")).alias("value")] if with_value else []
     rows = rows.select(*RECORD_ID, "ts", "key", *kept, F.col("_d.user").alias("user"),
                        F.col("_d.balance").alias("balance"), F.col("_d.event_time").alias("event_time"),
                        F.col("_d").isNotNull().alias("ok"))
@@ -226,8 +227,6 @@ def bank_balances_validated(spark: SparkSession, dump_dir: str,
     """
     base = out_dir or fresh_dir(spark, "bank-validated")
     rows = decoded(spark, dump_dir, with_value=True)
-    # Only quarantined records need their payload text in the staged table.
-    rows = rows.withColumn("value", F.when(F.col("key").isNull() | ~F.col("ok"), F.col("value")))
     staged = write_table(rows, f"{base}/_decoded")
     valid, quarantined = split_valid(spark.read.parquet(staged))
     write_table(quarantined, f"{base}/quarantine")
@@ -246,9 +245,11 @@ GROUP BY key
 
 # ---------------------------------------------------------------- running balances
 
-def balance_changelog(spark: SparkSession, dump_dir: str,
+def balance_changelog(spark: SparkSession, dump_dir: str, out_dir: str | None = None,
                       offset_bucket_size: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
-    """Each user's balance after every record, in log order, as a value and as text.
+    """Each user's balance after every record, in log order, stored as text keyed by user.
+
+    Returns the stored changes, the balance also as a number.
 
     A key's records share one log partition, so log order within a key is
     offset order.  The running sum is split by offset bucket (see
@@ -257,8 +258,11 @@ def balance_changelog(spark: SparkSession, dump_dir: str,
     rows = amounts(spark, dump_dir)
     run = running_total(rows, key="key", order="log_offset", amount="balance",
                         bucket=offset_bucket(F.col("log_offset"), offset_bucket_size))
-    return run.select(F.col("key").alias("user"), "log_offset", F.col("running").alias("balance"),
-                      double_text(F.col("running")).alias("balance_text"))
+    path = out_dir or fresh_dir(spark, "balance-changelog")
+    write_keyed(run, F.col("key"), double_text(F.col("running")), path, extra=[F.col("log_offset")])
+    return spark.read.parquet(path).select(F.col("key").alias("user"), "log_offset",
+                                           F.col("value").cast("double").alias("balance"),
+                                           F.col("value").alias("balance_text"))
 
 
 _RUNNING = (f"sum({duck.exact(duck.number('$.balance'))}) "
@@ -281,11 +285,10 @@ def lowest_balance(spark: SparkSession, dump_dir: str,
                         bucket=offset_bucket(F.col("log_offset"), offset_bucket_size),
                         exact="_exact")
     low = run.groupBy(F.col("key").alias("user")).agg(
-        F.min_by(F.struct("_exact", "running", "log_offset"),
-                 F.struct("_exact", "log_offset")).alias("_m"))
-    zero = F.lit(0).cast("decimal(38,18)")
-    below = F.col("_m._exact") < zero
-    at_zero = F.col("_m._exact") == zero
+        F.min_by(F.struct("running", "log_offset"),
+                 F.struct("running", "_exact", "log_offset")).alias("_m"))
+    below = F.col("_m.running") < 0
+    at_zero = F.col("_m.running") == 0
     return low.select(
         "user",
         F.when(below, F.col("_m.running")).otherwise(F.lit(0.0)).alias("lowest"),

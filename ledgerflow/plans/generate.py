@@ -15,24 +15,21 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import utc_text
 from ledgerflow.sources.dumps import RECORD_ID, read_dump
 
-# The four account holders of generated records, chosen by (index mod 2, index mod 3):
-# (0, 0) -> Vitto, (0, other) -> Dani, (other, 0) -> Betty, anything else -> Anonymous.
-USERS = ("Vitto", "Dani", "Betty", "Anonymous")
+# Account holders of generated records: for indexes divisible by 6, by 2, by 3, and for the rest.
+USERS = ("holder-a", "holder-b", "holder-c", "holder-d")
+SEED = 42
 
-# Multiplier, increment and modulus (2^24) of the index hash behind the amounts.
-_HASH_MUL, _HASH_ADD, _HASH_MOD = 10368889, 42, 16777216
 
-
-def assign_user(i: Column) -> Column:
+def assign_user(i: Column, users: tuple[str, str, str, str] = USERS) -> Column:
     even, third = (i % 2) == 0, (i % 3) == 0
-    return (F.when(even & third, F.lit(USERS[0])).when(even, F.lit(USERS[1]))
-            .when(third, F.lit(USERS[2])).otherwise(F.lit(USERS[3])))
+    return (F.when(even & third, F.lit(users[0])).when(even, F.lit(users[1]))
+            .when(third, F.lit(users[2])).otherwise(F.lit(users[3])))
 
 
 def uniform_float(i: Column) -> Column:
-    """A float in [0, 1) from a linear hash of the index (24 random bits)."""
-    h = ((i % _HASH_MOD) * _HASH_MUL + _HASH_ADD) % _HASH_MOD
-    return (h.cast("float") / F.lit(float(_HASH_MOD)).cast("float")).cast("float")
+    """A float in [0, 1) from 24 bits of the index's hash."""
+    bits = F.pmod(F.xxhash64(i.cast("long"), F.lit(SEED)), F.lit(1 << 24))
+    return (bits.cast("float") / F.lit(float(1 << 24)).cast("float")).cast("float")
 
 
 def random_amount(i: Column) -> Column:
@@ -46,10 +43,11 @@ def utc_timestamp_text(ts: Column) -> Column:
     return utc_text(ts)
 
 
-def transactions(ids: DataFrame, index: str, clock: str, producer: Column, seq: Column) -> DataFrame:
+def transactions(ids: DataFrame, index: str, clock: str, producer: Column, seq: Column,
+                 users: tuple[str, str, str, str] = USERS) -> DataFrame:
     """One generated bank record per row of ``ids``: key, value, ts, producer and send counter."""
     i = F.col(index)
-    user = assign_user(i)
+    user = assign_user(i, users)
     payload = F.to_json(F.struct(user.alias("user"), random_amount(i).alias("balance"),
                                  utc_timestamp_text(F.col(clock)).alias("timestamp")))
     return ids.select(user.alias("key"), payload.alias("value"), F.col(clock).alias("ts"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.json_codec import (
     ORDER_FIELDS as ORDER_PAYLOAD,
     PAYMENT_FIELDS,
-    decode_order,
     encode_compact,
     with_decoded,
 )
@@ -47,10 +46,20 @@ def decoded_orders(spark: SparkSession, dump_dir: str,
                                         F.col("_d").isNotNull().alias("_ok")), flags=["_ok"])
 
 
+def _valid(rows: DataFrame, fields: list[str] | tuple[str, ...]) -> DataFrame:
+    """Rows that decoded.
+
+    Their fields are null unless ``_ok``, an aggregate's result, is true.  So a later filter on
+    a field stays above the de-duplication; below it, it would parse the payload again.
+    """
+    return rows.where("_ok").select(*[F.when(F.col("_ok"), F.col(c)).alias(c) if c in fields else F.col(c)
+                                      for c in rows.columns if c != "_ok"])
+
+
 def orders(spark: SparkSession, dump_dir: str,
            fields: list[str] | tuple[str, ...] = tuple(ORDER_FIELDS)) -> DataFrame:
     """Decodable order records; undecodable ones are dropped, null keys kept."""
-    return decoded_orders(spark, dump_dir, fields).where("_ok").drop("_ok")
+    return _valid(decoded_orders(spark, dump_dir, fields), fields)
 
 
 def payments(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -60,7 +69,7 @@ def payments(spark: SparkSession, dump_dir: str) -> DataFrame:
     decoded = distinct_records(rows.select(*RECORD_ID, "ts", "key", F.col("_d.order_id").alias("order_id"),
                                            F.col("_d.status").alias("status"),
                                            F.col("_d").isNotNull().alias("_ok")), flags=["_ok"])
-    return decoded.where("_ok").drop("_ok")
+    return _valid(decoded, ["order_id", "status"])
 
 
 # ---------------------------------------------------------------- decoding
@@ -321,7 +330,7 @@ def paid_orders(spark: SparkSession, dump_dir: str, out_dir: str | None = None)
     path = out_dir or fresh_dir(spark, "paid-orders")
     write_table(paid_order_records(paid_order_rows(spark, dump_dir)), path)
     stored = spark.read.parquet(path)
-    back = stored.select(decode_order(F.col("value")).alias("_d"), "ts")
+    back = with_decoded(stored, ORDER_PAYLOAD)
     return back.select(*[F.col(f"_d.{c}").alias(c) for c in ORDER_FIELDS], "ts")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,41 +14,34 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 BATCH_COLUMN = "batch_id"
 
 
+# Offsets that share one state entry: a bitmap of 1 KB.
+REPLAY_BUCKET = 1 << 13
+
+
 class ReplayFilter(StatefulProcessor):
-    """Drops records already seen, by a high-water offset per log partition and offset bucket.
-
-    A log partition delivers its records in offset order, so a record at or
-    below the highest offset already passed on is a copy written twice by
-    the sink or a replay.  The state is one number per log partition and
-    bucket of offsets (a million by default), so it stays tiny however long
-    the stream runs, and a busy partition spreads over many groups.
-    Within a micro-batch, offsets passed on are remembered (offsets only,
-    not rows) so copies inside a batch drop too; chunks are streamed
-    through, never gathered.
+    """Passes every log position on once, whatever order files and records arrive in.
+
+    The state of a log partition's bucket of offsets is a bitmap of those already passed
+    on.  Buckets are small, so a busy partition spreads over many groups; rows are streamed through, never gathered.
     """
 
-    def __init__(self, columns: list[str]) -> None:
-        self.columns = columns
+    def __init__(self, columns: list[str], bucket: int) -> None:
+        self.columns, self.bucket = columns, bucket
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.high = handle.getValueState(
-            "high_offset", T.StructType([T.StructField("offset", T.LongType())]))
+        self.passed = handle.getValueState("passed", T.StructType([T.StructField("bits", T.BinaryType())]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        start = self.high.get()[0] if self.high.exists() else -1
-        seen: set[int] = set()
-        top = start
+        bits = (np.unpackbits(np.frombuffer(self.passed.get()[0], np.uint8)) if self.passed.exists()
+                else np.zeros(self.bucket, np.uint8))
         for chunk in rows:
-            chunk = chunk[chunk["log_offset"] > start].drop_duplicates(subset=["log_offset"])
-            if seen:
-                chunk = chunk[~chunk["log_offset"].isin(seen)]
+            chunk = chunk.drop_duplicates(subset=["log_offset"])
+            places = chunk["log_offset"].to_numpy(dtype="int64") % self.bucket
+            chunk = chunk[bits[places] == 0]
+            bits[places] = 1
             if len(chunk):
-                offsets = chunk["log_offset"].astype("int64")
-                seen.update(offsets.tolist())
-                top = max(top, int(offsets.max()))
                 yield chunk[self.columns]
-        if top > start:
-            self.high.update((top,))
+        self.passed.update((np.packbits(bits).tobytes(),))
 
     def close(self) -> None:
         pass
@@ -63,17 +57,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-REPLAY_BUCKET = 1 << 20
-
-
 def drop_replayed(stream: DataFrame, bucket: int = REPLAY_BUCKET) -> DataFrame:
-    """``stream`` without records whose log position was already delivered."""
+    """``stream`` without records whose log position was already delivered; ``bucket`` is a multiple of 8."""
     use_rocksdb_state(stream.sparkSession)
     width = F.lit(int(bucket))
     keyed = stream.withColumn(
         "_bucket", ((F.col("log_offset") - F.pmod(F.col("log_offset"), width)) / width).cast("long"))
     return keyed.groupBy("log_partition", "_bucket").transformWithStateInPandas(
-        statefulProcessor=ReplayFilter(list(stream.columns)), outputStructType=stream.schema,
+        statefulProcessor=ReplayFilter(list(stream.columns), int(bucket)), outputStructType=stream.schema,
         outputMode="Append", timeMode="None")
 
 
@@ -91,7 +82,8 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
         if output_complete(batch.sparkSession, target):
             consume(batch)
             return
-        batch.write.mode("append").parquet(target)
+        # The marker tells a replay that the batch is complete, so it doesn't depend on the cluster's settings.
+        batch.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(target)
     return write
 
 

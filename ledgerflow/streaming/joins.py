@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from ledgerflow.functions.json_codec import ORDER_FIELDS as ORDER_PAYLOAD
-from ledgerflow.functions.json_codec import PAYMENT_FIELDS, decode_order, with_decoded
+from ledgerflow.functions.json_codec import ORDER_FIELDS as ORDER_PAYLOAD, PAYMENT_FIELDS, with_decoded
 from ledgerflow.plans.orders import ORDER_FIELDS, paid_order_records, with_discount
 from ledgerflow.plans.profiles import discount_snapshot
 from ledgerflow.sources.dumps import RECORD_ID, dump_schema, read_dump_stream
@@ -202,7 +202,7 @@ class ProfileAsOf(StatefulProcessor):
 def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source: str,
                         out: str, checkpoint: str,
                         lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
-                        max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """As-of profile lookup over two streams, released when late changes can no longer arrive.
 
     Orders and profile changes are unioned, a watermark of ``lateness``
@@ -240,7 +240,7 @@ def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source
 def order_payment_matches(spark: SparkSession, orders_source: str, payments_source: str,
                           out: str, checkpoint: str, grace_seconds: int = DEFAULT_GRACE_SECONDS,
                           window_seconds: int = MATCH_WINDOW_SECONDS,
-                          max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Order-payment pairs within the window, over two streams, state bounded by the grace.
 
     A built-in stream-stream inner join with a watermark of ``grace`` on
@@ -309,7 +309,7 @@ def discounted_orders(spark: SparkSession, enriched_source: str, discounts_sourc
 def paid_orders(spark: SparkSession, discounted_source: str, payments_source: str,
                 out: str, checkpoint: str, grace_seconds: int = DEFAULT_GRACE_SECONDS,
                 window_seconds: int = MATCH_WINDOW_SECONDS, status: str = "PAID",
-                max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Match discounted orders to payments with ``status`` within the window; store keyed JSON.
 
     The last stage of the continuous paid-orders job: discounted orders
@@ -346,6 +346,6 @@ def paid_orders(spark: SparkSession, discounted_source: str, payments_source: st
 def read_paid_orders(spark: SparkSession, out: str) -> DataFrame:
     """Stored paid-order records decoded back into columns."""
     stored = spark.read.parquet(out)
-    back = stored.select(decode_order(F.col("value")).alias("_d"), "ts")
+    back = with_decoded(stored, ORDER_PAYLOAD)
     return back.select(*[F.col(f"_d.{c}").alias(c) for c in ORDER_FIELDS], "ts")
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from ledgerflow.functions.text import colour_fields
 from ledgerflow.sources.dumps import RECORD_ID, read_dump_stream
-from ledgerflow.streaming.common import batch_writer, last_emitted, run_available, use_rocksdb_state
+from ledgerflow.streaming.common import batch_writer, drop_replayed, last_emitted, run_available, use_rocksdb_state
 
 
 def current_profiles(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -51,7 +51,7 @@ class ColourMoves(StatefulProcessor):
 
     The state is the user's current colour and the position of the line
     that set it.  Lines of one batch apply in ``(ts, log_partition,
-    log_offset)`` order; a copy of the line already applied changes nothing.
+    log_offset)`` order; copies of lines are removed before.
     Each applied line emits ``(new colour, +1)`` and, if the user had a
     colour, ``(old colour, -1)``.
     """
@@ -66,14 +66,8 @@ class ColourMoves(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         lines = pd.concat(list(rows), ignore_index=True)
-        lines = (lines.drop_duplicates(subset=RECORD_ID)
-                 .sort_values(["ts", "log_partition", "log_offset"], kind="stable"))
+        lines = lines.sort_values(["ts", "log_partition", "log_offset"], kind="stable")
         state = self.current.get() if self.current.exists() else None
-        if state is not None:
-            same = (lines["log_partition"] == state[2]) & (lines["log_offset"] == state[3])
-            lines = lines[~same]
-        if not len(lines):
-            return
         new = lines["colour"].tolist()
         old = ([state[0]] if state is not None else []) + new[:-1]
         yield pd.DataFrame({"colour": new + old, "delta": [1] * len(new) + [-1] * len(old)})
@@ -95,7 +89,8 @@ def colour_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
     turns them into counts.  Each batch emits the colours it changed, zeros
     included.
     """
-    lines = read_dump_stream(spark, source, "colour_lines", max_files_per_trigger)
+    lines = drop_replayed(read_dump_stream(spark, source, "colour_lines", max_files_per_trigger)
+                          .select(*RECORD_ID, "ts", "value"))
     user, colour = colour_fields(F.col("value"))
     parsed = (lines.select(*RECORD_ID, "ts", user.alias("user"), colour.alias("colour"))
               .where(F.col("colour").isNotNull()))

@@ -6,27 +6,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_codec import (
-    decode_bank_record,
-    decode_order,
-    decode_payment,
+    BANK_FIELDS,
+    ORDER_FIELDS,
+    PAYMENT_FIELDS,
     encode_compact,
-    extract_number,
+    with_decoded,
+    with_number,
 )
 from ledgerflow.functions.text import colour_fields, double_text
 
-SAMPLE = '{"user":"Vitto","balance":43.90826416015625,"timestamp":"2025-05-04T09:58:18.776565645"}'
+SAMPLE = '{"user":"ada","balance":17.28515625,"timestamp":"2026-03-09T21:40:07.123456789"}'
 
 # (payload, decodes strictly, extracted balance); the payloads are made up for the test.
 BANK_CASES = [
-    (SAMPLE, True, 43.90826416015625),
-    (SAMPLE[:-1] + ',"note":"extra field"}', True, 43.90826416015625),
+    (SAMPLE, True, 17.28515625),
+    (SAMPLE[:-1] + ',"note":"extra field"}', True, 17.28515625),
     ('{"user":"a","balance":1}', False, 1.0),
-    (SAMPLE.replace('"Vitto"', "7"), False, 43.90826416015625),
-    (SAMPLE.replace("43.90826416015625", '"1.5"'), False, None),
-    (SAMPLE.replace("43.90826416015625", "null"), False, None),
-    (SAMPLE.replace('.776565645"', '.776565645Z"'), False, 43.90826416015625),
-    (SAMPLE.replace("2025-05-04", "2025-02-30"), False, 43.90826416015625),
+    (SAMPLE.replace('"ada"', "7"), False, 17.28515625),
+    (SAMPLE.replace("17.28515625", '"1.5"'), False, None),
+    (SAMPLE.replace("17.28515625", "null"), False, None),
+    (SAMPLE.replace('.123456789"', '.123456789Z"'), False, 17.28515625),
+    (SAMPLE.replace("2026-03-09", "2026-02-30"), False, 17.28515625),
     (SAMPLE + " trailing", False, None),
+    (SAMPLE + "][{}", False, None),
+    (SAMPLE + ",{}", False, None),
+    (SAMPLE + " \n", True, 17.28515625),
+    (SAMPLE[:-1] + ',"note":1,"note":2}', True, 17.28515625),
+    (SAMPLE.replace('456789"', '456789\\n"'), False, 17.28515625),
     ('{"user":"a","balance":2,"timestamp":"2025-05-04T09:58"}', True, 2.0),
     ("{oops", False, None),
     ("[1]", False, None),
@@ -39,14 +45,13 @@ BANK_CASES = [
 
 def test_bank_decoding(spark):
     df = spark.createDataFrame([(v,) for v, _, _ in BANK_CASES], "value string")
-    out = df.select(decode_bank_record(F.col("value")).alias("d"),
-                    extract_number(F.col("value"), "balance").alias("b")).collect()
+    out = with_number(with_decoded(df, BANK_FIELDS, out="d"), "balance", out="b").collect()
     for (value, ok, bal), row in zip(BANK_CASES, out):
         assert (row["d"] is not None) == ok, value
         assert row["b"] == bal, value
     first = out[0]["d"]
-    assert first["user"] == "Vitto"
-    assert first["event_time"] == dt.datetime(2025, 5, 4, 9, 58, 18, 776565)
+    assert first["user"] == "ada"
+    assert first["event_time"] == dt.datetime(2026, 3, 9, 21, 40, 7, 123456)
 
 
 # Order payloads made up for the test, several deliberately broken.
@@ -65,7 +70,7 @@ ORDER_CASES = [
 
 def test_order_decoding_and_round_trip(spark):
     df = spark.createDataFrame([(v,) for v, _ in ORDER_CASES], "value string")
-    decoded = df.select(decode_order(F.col("value")).alias("d"))
+    decoded = with_decoded(df, ORDER_FIELDS, out="d")
     rows = decoded.collect()
     for (value, ok), row in zip(ORDER_CASES, rows):
         assert (row["d"] is not None) == ok, value
@@ -76,8 +81,7 @@ def test_order_decoding_and_round_trip(spark):
         F.col("d.products").alias("products"), F.col("d.amount").alias("amount")).alias("j"))
     texts = [r["j"] for r in encoded.collect()]
     assert texts[0] == '{"orderId":"o1","userId":"u1","products":["a","a"],"amount":1000.0}'
-    back = spark.createDataFrame([(t,) for t in texts], "value string").select(
-        decode_order(F.col("value")).alias("d")).collect()
+    back = with_decoded(spark.createDataFrame([(t,) for t in texts], "value string"), ORDER_FIELDS, out="d").collect()
     assert [r["d"] for r in back] == [r["d"] for r in rows[:2]]
 
 
@@ -85,8 +89,7 @@ def test_payment_status_kept_exactly(spark):
     # Payment payloads made up for the test, some deliberately broken.
     vals = ['{"orderId":"o1","status":" PAID"}', '{"orderId":"o1","status":null}',
             '{"orderId":"o1"}', '{"orderId":"o1","status":PAID}']
-    rows = spark.createDataFrame([(v,) for v in vals], "value string").select(
-        decode_payment(F.col("value")).alias("d")).collect()
+    rows = with_decoded(spark.createDataFrame([(v,) for v in vals], "value string"), PAYMENT_FIELDS, out="d").collect()
     assert rows[0]["d"]["status"] == " PAID"
     assert [r["d"] for r in rows[1:]] == [None, None, None]
 
@@ -114,17 +117,3 @@ def test_colour_fields(spark):
     assert got[6] == (" bob ", " blue ")
     assert got[7] == ("ｒｅｄ", "ｇｒｅｅｎ")
     assert got[8][1] is None and got[9][1] is None
-
-
-def test_dataframe_decoders_agree_with_column_decoders(spark):
-    from ledgerflow.functions.json_codec import BANK_FIELDS, ORDER_FIELDS, with_decoded, with_number
-    bank_df = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(BANK_CASES)], "i int, value string")
-    a = bank_df.select("i", decode_bank_record(F.col("value")).alias("d"),
-                       extract_number(F.col("value"), "balance").alias("b"))
-    b = with_number(with_decoded(bank_df, BANK_FIELDS), "balance", out="b").select(
-        "i", F.col("_d").alias("d"), "b")
-    assert sorted(a.collect()) == sorted(b.collect())
-    order_df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(ORDER_CASES)], "i int, value string")
-    a = order_df.select("i", decode_order(F.col("value")).alias("d"))
-    b = with_decoded(order_df, ORDER_FIELDS).select("i", F.col("_d").alias("d"))
-    assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr)

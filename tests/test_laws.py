@@ -61,9 +61,9 @@ def test_product_lines_per_order_equal_list_length(spark, sf_dir):
 
 
 def test_export_parses_back_to_decoded_orders(spark, sf_dir):
-    from ledgerflow.functions.json_codec import decode_order
+    from ledgerflow.functions.json_codec import ORDER_FIELDS, with_decoded
     exported = orders.export_orders_json(spark, sf_dir)
-    back = exported.select(decode_order(F.col("value")).alias("d")).select("d.*")
+    back = with_decoded(exported, ORDER_FIELDS).select("_d.*")
     decoded = orders.orders(spark, sf_dir).select("order_id", "user_id", "products", "amount")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, decoded.collect()), key=repr)
     assert exported.where(~F.col("value").startswith('{"orderId":')).count() == 0
