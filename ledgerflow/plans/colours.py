@@ -144,3 +144,34 @@ SELECT log_partition, log_offset, 1 AS delta, user, colour FROM p
 UNION ALL
 SELECT log_partition, log_offset, -1 AS delta, user, prev AS colour FROM p WHERE rn > 1
 """
+
+
+def colour_counts_by_key(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """For each colour, the record keys and the users whose current colour it is.
+
+    Only lines with a record key count.  Keys are exact text, users are the lines' own, so the two
+    counts show how far keys and users agree.
+    """
+    user, colour = colour_fields(F.col("value"))
+    lines = distinct_records(read_dump(spark, dump_dir, LINES).where(F.col("key").isNotNull())
+                             .select(*RECORD_ID, "ts", "key", user.alias("user"), colour.alias("colour"))
+                             .where(F.col("colour").isNotNull()))
+
+    def marked(rows: DataFrame, keys: int, users: int) -> DataFrame:
+        return rows.select("colour", F.lit(keys).alias("keys"), F.lit(users).alias("users"))
+
+    return (marked(lines, 0, 0).union(marked(latest_per_key(lines, "key", APPLY_ORDER), 1, 0))
+            .union(marked(latest_per_key(lines, "user", APPLY_ORDER), 0, 1))
+            .groupBy("colour").agg(F.sum("keys").alias("keys"), F.sum("users").alias("users")))
+
+
+COLOUR_COUNTS_BY_KEY_SQL = f"""
+WITH p AS (SELECT key, ts, log_partition, log_offset, lower({_PARTS}[1]) AS user, lower({_PARTS}[2]) AS colour
+           FROM {duck.distinct_records(LINES)}
+           WHERE key IS NOT NULL AND len({_PARTS}) >= 2 AND {_PARTS}[2] <> ''),
+k AS (SELECT arg_max(colour, (ts, log_partition, log_offset)) AS colour FROM p GROUP BY key),
+u AS (SELECT arg_max(colour, (ts, log_partition, log_offset)) AS colour FROM p GROUP BY user)
+SELECT colour, (SELECT count(*) FROM k WHERE k.colour = s.colour) AS keys,
+       (SELECT count(*) FROM u WHERE u.colour = s.colour) AS users
+FROM (SELECT DISTINCT colour FROM p) s
+"""

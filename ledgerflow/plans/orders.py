@@ -341,3 +341,30 @@ FROM dc JOIN o USING (log_partition, log_offset)
 JOIN p ON p.key = o.order_id AND p.status = 'PAID'
  AND p.ts BETWEEN o.ts - INTERVAL 5 MINUTE AND o.ts + INTERVAL 5 MINUTE
 """
+
+
+def order_reconciliation(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Orders and payments side by side: never paid, paid repeatedly, or paid but never placed.
+
+    Both logs shrink to one row per order id before they meet.
+    """
+    placed = (orders(spark, dump_dir, ["order_id", "amount"]).groupBy("order_id")
+              .agg(F.count("*").alias("order_records"), F.max_by("amount", F.struct("ts", *RECORD_ID)).alias("amount")))
+    settled = (payments(spark, dump_dir).groupBy(F.col("key").alias("order_id"))
+               .agg(F.count("*").alias("payment_records"), F.count_if(F.col("status") == "PAID").alias("paid")))
+    both = placed.join(settled, "order_id", "full").na.fill(0, ["order_records", "payment_records", "paid"])
+    finding = (F.when(F.col("order_records") == 0, "unknown_order").when(F.col("paid") == 0, "unpaid")
+               .when(F.col("paid") > 1, "paid_repeatedly").otherwise("ok"))
+    return both.select("order_id", "order_records", "payment_records", "amount", "paid", finding.alias("finding"))
+
+
+ORDER_RECONCILIATION_SQL = f"""
+WITH o AS (SELECT order_id, count(*) AS n, arg_max(amount, (ts, log_partition, log_offset)) AS amount
+           FROM ({ORDERS_SQL}) GROUP BY order_id),
+p AS (SELECT key, count(*) AS n, count(*) FILTER (status = 'PAID') AS paid FROM ({PAYMENTS_SQL}) GROUP BY key)
+SELECT coalesce(order_id, key) AS order_id, coalesce(o.n, 0) AS order_records, coalesce(p.n, 0) AS payment_records, amount,
+       coalesce(paid, 0) AS paid,
+       CASE WHEN o.n IS NULL THEN 'unknown_order' WHEN coalesce(paid, 0) = 0 THEN 'unpaid'
+            WHEN paid > 1 THEN 'paid_repeatedly' ELSE 'ok' END AS finding
+FROM o FULL JOIN p ON order_id = key
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.json_codec import DISCOUNT_FIELDS, with_decoded
 from ledgerflow.functions.text import utc_instant
 from ledgerflow.operators.latest import latest_per_key, table_snapshot
+from ledgerflow.operators.sequence import DEFAULT_TIME_BUCKET, previous_value, time_bucket
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources.dumps import read_dump
@@ -169,3 +170,32 @@ FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY log_offset DESC) AS
       WHERE key IS NOT NULL AND (value IS NULL OR {_DISCOUNT_OK}))
 WHERE rn = 1 AND value IS NOT NULL
 """
+
+
+def profile_history(spark: SparkSession, dump_dir: str, bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
+    """Every period during which a user had a profile: from when, and until when it was replaced or deleted.
+
+    A late record takes effect at its own time; of several at one time the last appended counts.
+    Both neighbour lookups are split by time bucket, so a user with very many changes spreads out.
+    """
+    changes = (read_dump(spark, dump_dir, PROFILES).where(F.col("key").isNotNull()).groupBy("key", "ts")
+               .agg(F.max_by(F.struct("value"), "log_offset").alias("_last")).select("key", "ts", "_last.value"))
+    before = previous_value(changes, key="key", order=["ts"], value="value", bucket=time_bucket(F.col("ts"), bucket_seconds))
+    turns = (before.where(F.col("prev").isNull() | ~F.col("value").eqNullSafe(F.col("prev.value")))
+             .select("key", "ts", "value", (-F.unix_micros("ts")).alias("_back")))
+    # Backwards in time, the preceding row is the next change.
+    after = previous_value(turns, key="key", order=["_back"], value="ts", prev="next",
+                           bucket=F.floor(F.col("_back") / (bucket_seconds * 1_000_000)))
+    return after.where(F.col("value").isNotNull()).select(
+        F.col("key").alias("user"), F.col("value").alias("profile"), F.col("ts").alias("valid_from"), F.col("next.value").alias("valid_to"))
+
+
+PROFILE_HISTORY_SQL = """
+WITH c AS (SELECT key, ts, value FROM profile_changes WHERE key IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY key, ts ORDER BY log_offset DESC) = 1),
+t AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY key ORDER BY ts) = 1
+                           OR value IS DISTINCT FROM lag(value) OVER (PARTITION BY key ORDER BY ts))
+SELECT key AS user, value AS profile, ts AS valid_from, next AS valid_to
+FROM (SELECT *, lead(ts) OVER (PARTITION BY key ORDER BY ts) AS next FROM t)
+WHERE value IS NOT NULL
+"""

@@ -37,6 +37,9 @@ JOBS = [
     (colours.current_colour_per_user, colours.CURRENT_COLOUR_PER_USER_SQL),
     (colours.colour_counts, colours.COLOUR_COUNTS_SQL),
     (colours.colour_change_deltas, colours.COLOUR_CHANGE_DELTAS_SQL),
+    (colours.colour_counts_by_key, colours.COLOUR_COUNTS_BY_KEY_SQL),
+    (profiles.profile_history, profiles.PROFILE_HISTORY_SQL),
+    (orders.order_reconciliation, orders.ORDER_RECONCILIATION_SQL),
 ]
 
 
