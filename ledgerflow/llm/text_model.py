@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import tables
 
-#: Words counted in a broadcast table; the rest are counted by a join.
+#: At most so many words are counted in a broadcast table; the rest are counted by a join.
 FREQUENT = 200_000
 #: Classes: the most frequent words, then word endings, then the end of a text.
 OWN_CLASS, CLASSES = 150, 256
@@ -56,7 +56,14 @@ class Words:
     """Counts of the frequent words, and totals by class."""
 
     def __init__(self, counts: DataFrame, texts: int):
-        top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+        # Bands of similar counts, so that no task sends more words than are kept in all.
+        band, taken, least = F.floor(F.log("n") * 20), 0, None
+        for r in counts.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
+            taken += r["count"]
+            if taken > FREQUENT:
+                break
+            least = r["band"]
+        top = [] if least is None else sorted(counts.where(band >= least).collect(), key=lambda r: (-r["n"], r["word"]))
         self.rows = {r["word"].encode(): i for i, r in enumerate(top)}
         own = list(self.rows)[:OWN_CLASS]
         self.classes = np.array([i if i < OWN_CLASS else _ending(w) for w, i in self.rows.items()], np.uint8)
