@@ -22,7 +22,10 @@ from pyspark.sql import types as T
 def ordered_fold(df: DataFrame, *, key: str, order: list[str], value: str, init: Any,
                  step: Callable[[Any, Any], Any], out: str = "state",
                  out_type: T.DataType = T.DoubleType(), partitions: int | None = None) -> DataFrame:
-    """``df`` (rows with a key) plus ``out``: the fold's state after each row, in ``order``."""
+    """``df`` (rows with a key) plus ``out``: the fold's state after each row, in ``order``.
+
+    The state may be a tuple if ``out_type`` is a struct.
+    """
     rows = df.where(F.col(key).isNotNull())
     rows = rows.repartition(partitions, key) if partitions else rows.repartition(key)
     rows = rows.sortWithinPartitions(key, *order)

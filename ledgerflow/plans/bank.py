@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions.json_codec import (
     BANK_FIELDS,
@@ -20,6 +21,7 @@ from ledgerflow.functions.json_codec import (
 )
 from ledgerflow.functions.money import combine, exact_part, exact_sum, spill_part
 from ledgerflow.functions.text import audit_line, double_text, utc_date
+from ledgerflow.operators.fold import ordered_fold
 from ledgerflow.operators.sequence import DEFAULT_OFFSET_BUCKET, offset_bucket, running_total
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
@@ -367,3 +369,47 @@ FROM (SELECT *, row_number() OVER (PARTITION BY producer_id, producer_seq
       FROM bank_records)
 WHERE rn = 1
 """
+
+
+# ---------------------------------------------------------------- booking
+
+def _book(account: tuple[float, bool], amount: float) -> tuple[float, bool]:
+    """The balance after one transaction, and whether it was booked."""
+    balance = account[0] + amount
+    return (balance, True) if balance >= 0 else (account[0], False)
+
+
+def book_transactions(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Each user's valid sends booked in log order; withdrawals beyond the balance are refused.
+
+    A refusal changes what can be booked later, so a user's amounts can't be summed in parts: they
+    pass one after another through a fold that remembers only the balance.  Payloads are decoded
+    before retried sends collapse, so no payload text is shuffled.
+    """
+    raw = _raw(spark, dump_dir).select(*RECORD_ID, "producer_id", "producer_seq", "key", "value")
+    rows = with_decoded(raw, BANK_FIELDS).select(
+        *RECORD_ID, "producer_id", "producer_seq", F.col("key").alias("user"), F.col("_d.balance").alias("amount"),
+        F.col("_d").isNotNull().alias("ok"))
+    sends = (rows.groupBy("producer_id", "producer_seq")
+             .agg(F.min_by(F.struct(*RECORD_ID, "user", "amount", "ok"), F.struct(*RECORD_ID)).alias("_r"))
+             .select("_r.*").where("ok").drop("ok"))
+    booked = ordered_fold(sends, key="user", order=RECORD_ID, value="amount", init=(0.0, True), step=_book,
+                          out="account", out_type=T.DataType.fromDDL("balance double, booked boolean"))
+    return booked.select(*RECORD_ID, "user", "amount", "account.booked", "account.balance")
+
+
+BOOK_TRANSACTIONS_SQL = f"""
+WITH RECURSIVE t AS MATERIALIZED (
+  SELECT log_partition, log_offset, key AS user, {duck.number('$.balance')} AS amount,
+         row_number() OVER (PARTITION BY key ORDER BY log_partition, log_offset) AS i
+  FROM ({DEDUPE_RETRIES_SQL}) WHERE key IS NOT NULL AND {duck.BANK_OK}
+), b AS (
+  SELECT log_partition, log_offset, user, amount, i, amount >= 0 AS booked, greatest(amount, 0.0) AS balance
+  FROM t WHERE i = 1
+  UNION ALL
+  SELECT t.log_partition, t.log_offset, t.user, t.amount, t.i, b.balance + t.amount >= 0,
+         CASE WHEN b.balance + t.amount >= 0 THEN b.balance + t.amount ELSE b.balance END
+  FROM b JOIN t ON t.user = b.user AND t.i = b.i + 1
+)
+SELECT log_partition, log_offset, user, amount, booked, balance FROM b
+"""

@@ -7,7 +7,7 @@ record keys, never the payload ids, except where an order is re-keyed by its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_codec import (
@@ -16,6 +16,8 @@ from ledgerflow.functions.json_codec import (
     encode_compact,
     with_decoded,
 )
+from ledgerflow.functions.money import exact_sum
+from ledgerflow.functions.text import utc_date
 from ledgerflow.operators.interval import interval_join
 from ledgerflow.operators.lookup import sized_broadcast
 from ledgerflow.operators.sequence import DEFAULT_TIME_BUCKET, asof_lookup
@@ -299,17 +301,18 @@ FROM o JOIN p ON p.key = o.order_id
 
 def paid_order_rows(spark: SparkSession, dump_dir: str, status: str = "PAID",
                     window_seconds: int = MATCH_WINDOW_SECONDS,
-                    bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
-    """Discounted orders matched to a payment with ``status`` (exact text)."""
-    enriched = with_profile(orders(spark, dump_dir), read_dump(spark, dump_dir, PROFILES),
-                            bucket_seconds)
+                    bucket_seconds: int = DEFAULT_TIME_BUCKET,
+                    fields: list[str] | tuple[str, ...] = tuple(ORDER_FIELDS)) -> DataFrame:
+    """Discounted orders matched to a payment with ``status`` (exact text).
+
+    ``fields`` are fields of the order, or the ``profile`` and ``discount`` that it got.
+    """
+    enriched = with_profile(orders(spark, dump_dir, [f for f in ORDER_FIELDS if f in fields]),
+                            read_dump(spark, dump_dir, PROFILES), bucket_seconds)
     discounted = with_discount(enriched, discount_snapshot(read_dump(spark, dump_dir, DISCOUNTS)))
     paid = payments(spark, dump_dir).where(F.col("status") == status)
-    pairs = match_payments(discounted.select(*RECORD_ID, "ts", "key", *ORDER_FIELDS), paid,
-                           window_seconds)
-    return pairs.select(F.col("o_order_id").alias("order_id"), F.col("o_user_id").alias("user_id"),
-                        F.col("o_products").alias("products"), F.col("o_amount").alias("amount"),
-                        F.col("pair_ts").alias("ts"))
+    pairs = match_payments(discounted.select(*RECORD_ID, "ts", "key", *fields), paid, window_seconds)
+    return pairs.select(*[F.col(f"o_{f}").alias(f) for f in fields], F.col("pair_ts").alias("ts"))
 
 
 def paid_order_records(paid: DataFrame) -> DataFrame:
@@ -368,3 +371,67 @@ SELECT coalesce(order_id, key) AS order_id, coalesce(o.n, 0) AS order_records, c
             WHEN paid > 1 THEN 'paid_repeatedly' ELSE 'ok' END AS finding
 FROM o FULL JOIN p ON order_id = key
 """
+
+
+# ---------------------------------------------------------------- reports
+
+def daily_sales_by_profile(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Paid orders, net revenue and discounts granted per UTC day and discount profile.
+
+    An order id counts once, however often it was sent, amended or paid: its earliest payment match
+    stands, of equally early ones that with the smallest amount, then the smallest profile name.
+    """
+    paid = paid_order_rows(spark, dump_dir, fields=["order_id", "amount", "profile", "discount"])
+    once = (paid.groupBy("order_id").agg(F.min(F.struct("ts", "amount", "profile", "discount")).alias("sale"))
+            .select("sale.*"))
+    return (once.groupBy(utc_date(F.col("ts")).alias("day"), "profile")
+            .agg(F.count("*").alias("orders"), exact_sum(F.col("amount")).alias("net"),
+                 exact_sum(F.col("discount")).alias("discounts")))
+
+
+DAILY_SALES_BY_PROFILE_SQL = f"""
+WITH dc AS ({DISCOUNTED_ORDERS_SQL}), o AS ({ORDERS_SQL}), p AS ({PAYMENTS_SQL}),
+s AS (
+  SELECT dc.order_id, dc.profile, dc.amount, dc.discount, greatest(o.ts, p.ts) AS ts
+  FROM dc JOIN o USING (log_partition, log_offset)
+  JOIN p ON p.key = dc.order_id AND p.status = 'PAID'
+   AND p.ts BETWEEN o.ts - INTERVAL 5 MINUTE AND o.ts + INTERVAL 5 MINUTE
+), once AS (
+  SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts, amount, profile) = 1
+)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, profile, count(*) AS orders,
+       {duck.exact_sum('amount')} AS net, {duck.exact_sum('discount')} AS discounts
+FROM once GROUP BY ALL
+"""
+
+
+def products_bought_together(spark: SparkSession, dump_dir: str, k: int = 10) -> DataFrame:
+    """For every product, the ``k`` products that most orders hold together with it.
+
+    All records of an order id are one order.  Pairs are counted once, in text order, with partial
+    counts in every task, and turned round only afterwards; ties go to the smaller product text.
+    """
+    lines = (orders(spark, dump_dir, ["order_id", "products"])
+             .select("order_id", F.explode("products").alias("product")).distinct())
+    pairs = (lines.join(lines.withColumnRenamed("product", "companion"), "order_id")
+             .where(F.col("product") < F.col("companion"))
+             .groupBy("product", "companion").agg(F.count("*").alias("orders")))
+    both = pairs.select("orders", F.explode(F.array(F.struct("product", "companion"),
+                                                    F.struct(F.col("companion").alias("product"),
+                                                             F.col("product").alias("companion")))).alias("pair"))
+    best = Window.partitionBy("product").orderBy(F.desc("orders"), "companion")
+    return (both.select("pair.*", "orders").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("product", "rank", "companion", "orders"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH l AS (SELECT DISTINCT order_id, unnest(products) AS product FROM ({ORDERS_SQL})),
+c AS (
+  SELECT a.product, b.product AS companion, count(*) AS orders
+  FROM l a JOIN l b ON a.order_id = b.order_id AND a.product <> b.product
+  GROUP BY ALL
+)
+SELECT product, CAST(row_number() OVER (PARTITION BY product ORDER BY orders DESC, companion) AS INTEGER) AS rank,
+       companion, orders
+FROM c QUALIFY rank <= 10
+"""

@@ -40,6 +40,8 @@ JOBS = [
     (colours.colour_counts_by_key, colours.COLOUR_COUNTS_BY_KEY_SQL),
     (profiles.profile_history, profiles.PROFILE_HISTORY_SQL),
     (orders.order_reconciliation, orders.ORDER_RECONCILIATION_SQL),
+    (orders.daily_sales_by_profile, orders.DAILY_SALES_BY_PROFILE_SQL),
+    (orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
@@ -50,6 +52,13 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, sf_dir), sf_dir, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_booking_matches_reference_sql(spark, data_root, folder):
+    """The one batch job with Python code: an order-dependent fold has no built-in function."""
+    sf_dir = os.path.join(data_root, folder)
+    assert_same(bank.book_transactions(spark, sf_dir), sf_dir, bank.BOOK_TRANSACTIONS_SQL)
+
+
 def test_split_buckets_do_not_change_results(spark, sf_dir):
     """Tiny buckets force every key across many buckets; results must not move."""
     assert_same(bank.balance_changelog(spark, sf_dir, offset_bucket_size=7), sf_dir,
