@@ -12,22 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from ledgerflow.functions.json_codec import ORDER_FIELDS as ORDER_PAYLOAD
 from ledgerflow.functions.json_codec import ORDER_FIELDS as ORDER_PAYLOAD, PAYMENT_FIELDS, with_decoded
 from ledgerflow.plans.orders import ORDER_FIELDS, paid_order_records, with_discount
 from ledgerflow.plans.profiles import discount_snapshot
 from ledgerflow.sources.dumps import RECORD_ID, dump_schema, read_dump_stream
-from ledgerflow.streaming.common import (
-    consume,
-    drop_replayed,
-    output_complete,
-    run_available,
-    use_rocksdb_state,
-)
+from ledgerflow.streaming.common import batch_writer, drop_replayed, run_available, use_rocksdb_state
 
 DEFAULT_LATENESS_SECONDS = 72 * 3600
 DEFAULT_GRACE_SECONDS = 24 * 3600
 MATCH_WINDOW_SECONDS = 300
+KEYLESS_GROUPS = 1024
 
 # Record time of the end-of-input marker: far enough ahead that the
 # watermark passes every real record, releasing all held state, and still
@@ -223,11 +217,12 @@ def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source
         none.cast("double").alias("amount"), "value", F.col("value").isNull().alias("is_delete"))
     # Keyless rows are not filtered out here: the optimizer would push such a
     # filter below the watermark, and keyless end-of-input markers must move
-    # it.  The stateful step ignores the keyless group instead.
+    # it.  The stateful step ignores them instead, spread over many groups.
     both = (order_rows.unionByName(change_rows)
             .withWatermark("ts", f"{int(lateness_seconds)} seconds"))
     use_rocksdb_state(spark)
-    released = both.groupBy("key").transformWithStateInPandas(
+    spread = F.when(F.col("key").isNull(), F.pmod("log_offset", F.lit(KEYLESS_GROUPS))).otherwise(0)
+    released = both.withColumn("_spread", spread).groupBy("key", "_spread").transformWithStateInPandas(
         statefulProcessor=ProfileAsOf(), outputStructType=_ASOF_OUT, outputMode="Append",
         timeMode="EventTime")
     writer = (released.writeStream.format("parquet").option("path", out)
@@ -293,14 +288,12 @@ def discounted_orders(spark: SparkSession, enriched_source: str, discounts_sourc
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     enriched = reader.parquet(enriched_source)
 
+    write = batch_writer(out)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out.rstrip('/')}/batch_id={batch_id}"
-        if output_complete(spark, path):
-            consume(batch)
-            return
         discounts = discount_snapshot(
             spark.read.schema(dump_schema("discount_changes")).parquet(discounts_source))
-        with_discount(batch, discounts).write.mode("append").parquet(path)
+        write(with_discount(batch, discounts), batch_id)
 
     writer = enriched.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return run_available(writer)

@@ -46,34 +46,32 @@ _DELTA_SCHEMA = T.StructType([
 ])
 
 
+_PLACE = ["ts", "log_partition", "log_offset"]
+
+
 class ColourMoves(StatefulProcessor):
     """Per user: turns colour lines into signed count changes.
 
-    The state is the user's current colour and the position of the line
-    that set it.  Lines of one batch apply in ``(ts, log_partition,
-    log_offset)`` order; copies of lines are removed before.
-    Each applied line emits ``(new colour, +1)`` and, if the user had a
-    colour, ``(old colour, -1)``.
+    The state is the user's current colour.  Of one batch's lines the last in ``(ts, log_partition,
+    log_offset)`` order decides; copies of lines are removed before.  The user leaves the
+    old colour (-1) and joins the new one (+1); colours held only in between are
+    emitted with 0, as they are counted too.  Lines are read chunk by chunk, so a busy user's are never gathered.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState("current", T.StructType([
-            T.StructField("colour", T.StringType()),
-            T.StructField("ts", T.TimestampType()),
-            T.StructField("log_partition", T.IntegerType()),
-            T.StructField("log_offset", T.LongType()),
-        ]))
+        self.current = handle.getValueState("current", T.StructType([T.StructField("colour", T.StringType())]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        lines = pd.concat(list(rows), ignore_index=True)
-        lines = lines.sort_values(["ts", "log_partition", "log_offset"], kind="stable")
-        state = self.current.get() if self.current.exists() else None
-        new = lines["colour"].tolist()
-        old = ([state[0]] if state is not None else []) + new[:-1]
-        yield pd.DataFrame({"colour": new + old, "delta": [1] * len(new) + [-1] * len(old)})
-        last = lines.iloc[-1]
-        self.current.update((last["colour"], last["ts"].to_pydatetime(), int(last["log_partition"]),
-                             int(last["log_offset"])))
+        place, colour = None, None
+        for lines in rows:
+            last = lines.sort_values(_PLACE).iloc[-1]
+            if place is None or tuple(last[_PLACE]) > place:
+                place, colour = tuple(last[_PLACE]), last["colour"]
+            yield pd.DataFrame({"colour": lines["colour"].unique(), "delta": 0})
+        if self.current.exists():
+            yield pd.DataFrame({"colour": [self.current.get()[0]], "delta": [-1]})
+        yield pd.DataFrame({"colour": [colour], "delta": [1]})
+        self.current.update((colour,))
 
     def close(self) -> None:
         pass

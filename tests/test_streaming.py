@@ -144,3 +144,53 @@ def test_audit_stream_writes_each_line_once(spark):
     lines = spark.read.parquet(table)
     assert lines.count() == lines.select("log_partition", "log_offset").distinct().count() == 7
     assert lines.where(F.col("line").startswith("Received record for user ")).count() == 7
+
+
+def test_jobs_on_a_landed_table_need_no_replay_filter(spark):
+    base = new_folder()
+    for i, rows in enumerate(_bank_rows()):
+        _append(spark, f"{base}/src", "bank_records", rows, f"s{i}")
+        landing.land_records(spark, f"{base}/src/*", f"{base}/landed", f"{base}/ck")
+        balances.bank_balances(spark, f"{base}/landed", f"{base}/out", f"{base}/ck-b", None, landed=True)
+        balances.bank_audit(spark, f"{base}/landed", f"{base}/audit", f"{base}/ck-a", None, landed=True)
+    got = {r["user"]: r["balance"] for r in balances.final_balances(spark, f"{base}/out").collect()}
+    assert got == {"a": 8.25, "b": 2.0, "c": 0.2}
+    assert spark.read.parquet(f"{base}/audit").count() == 7
+
+
+def test_late_copy_of_a_colour_line_changes_nothing(spark):
+    base = new_folder()
+    # Made-up colour lines; the second batch repeats the first line.
+    first = [(0, 0, at(10), None, "ann,red"), (0, 1, at(11), None, "ann,green")]
+    for i, rows in enumerate((first, first[:1])):
+        _append(spark, f"{base}/src", "colour_lines", rows, f"s{i}")
+        tables.colour_counts(spark, f"{base}/src/*", f"{base}/out", f"{base}/ck")
+    assert {r["colour"]: r["users"] for r in tables.final_counts(spark, f"{base}/out").collect()} == {"red": 0, "green": 1}
+
+
+def test_current_profiles_stream_follows_changes_and_deletes(spark):
+    base = new_folder()
+    # Made-up profile changes: a late lower offset, a delete and a keyless row.
+    slices = [[(0, 1, at(9), "u1", "gold"), (0, 2, at(9), "u2", "basic"), (0, 3, at(9), None, "x")],
+              [(0, 0, at(8), "u1", "silver"), (0, 4, at(10), "u2", None), (0, 5, at(10), "u3", "gold")]]
+    for i, rows in enumerate(slices):
+        _append(spark, f"{base}/src", "profile_changes", rows, f"s{i}")
+        tables.current_profiles(spark, f"{base}/src/*", f"{base}/out", f"{base}/ck")
+    assert {r["user"]: r["profile"] for r in tables.final_profiles(spark, f"{base}/out").collect()} == {"u1": "gold", "u3": "gold"}
+
+
+def test_discounts_apply_once_without_success_markers(spark):
+    base = new_folder()
+    # Made-up orders with their profile, and one discount.
+    order = (0, 0, "u1", "o1", "u1", ["p"], 100.0, at(10), "gold", at(9))
+    spark.createDataFrame([order, (0, 1, *order[2:8], "bronze", at(9))], joins._ASOF_OUT).write.parquet(f"{base}/src")
+    _append(spark, f"{base}/discounts", "discount_changes", [(0, 0, at(8), "gold", '{"profile":"gold","amount":10}')], "s0")
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        for _ in range(2):
+            joins.discounted_orders(spark, f"{base}/src", f"{base}/discounts/*", f"{base}/out", f"{base}/ck")
+            _forget_last_commit(f"{base}/ck")
+    finally:
+        settings.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert [(r["order_id"], r["amount"]) for r in spark.read.parquet(f"{base}/out").collect()] == [("o1", 90.0)]
