@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import tables
 
+GPL = "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"
 #: Normalised sentences (lower case, single blanks, no marks) and their identifiers.
 SENTENCES = {
     "licensed under the apache license version 2 0": "apache-2",
@@ -23,11 +24,22 @@ SENTENCES = {
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
     "this work is licensed under the gnu general public license version 3": "gpl-3",
     "this work is licensed under the gnu general public license version 2": "gpl-2",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-later",
+    f"{GPL} either version 3 of the license or at your option any later version": "gpl-3-later",
+    f"{GPL} either version 2 of the license or at your option any later version": "gpl-2-later",
+    f"{GPL} version 3": "gpl-3",
+    f"{GPL} version 3 of the license": "gpl-3",
+    f"{GPL} version 2": "gpl-2",
+    f"{GPL} version 2 of the license": "gpl-2",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation": "gpl-2",
     "licensed under cc by nc 4 0": "cc-by-nc-4",
+    "this work is licensed under cc by nc 4 0": "cc-by-nc-4",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc-4",
     "licensed under cc by 4 0": "cc-by-4",
+    "this work is licensed under cc by 4 0": "cc-by-4",
+    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4",
     "licensed under cc by sa 4 0": "cc-by-sa-4",
+    "this work is licensed under cc by sa 4 0": "cc-by-sa-4",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa-4",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
@@ -54,18 +66,20 @@ RULES = [
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    Sentences end at stops, colons and semicolons before white space, at line breaks that an empty line follows,
-    and at the end; a line that is a known sentence by itself counts too.
+    A known sentence begins and ends at a stop, colon or semicolon before white space, at a line break that no
+    small letter follows, or at an end of the text.  Within it, marks and line breaks don't matter, so it may be
+    wrapped in a comment block.
     """
-    def normal(part: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(part), "[^a-z0-9]+", " "))
-
-    known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    # Texts without any of these words hold no known sentence, so most need no splitting.
+    # Texts without any of these words hold no known sentence, so most need no search.
     worth = text.rlike("(?i)licen[cs]e|redistribut|permission")
     joined = F.regexp_replace(text, r"(?<![.:;!?\s])[ \t]*\n[ \t]*(?=[a-z(])", " ")
-    ids = F.transform(F.split(joined, r"(?<=[.:;!?])\s+|\n+"), lambda s: known[normal(s)])
-    return F.when(worth, F.filter(ids, lambda i: i.isNotNull())).otherwise(F.array().cast("array<string>"))
+    # Words are parted by a blank, or by a line break where a sentence can begin or end.
+    cut = F.concat(F.lit("\n"), F.regexp_replace(joined, r"(?<=[.:;!?])\s+", "\n"), F.lit("\n"))
+    line = F.regexp_replace(F.regexp_replace(F.lower(cut), r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
+    longest_first = "|".join(s.replace(" ", r"[ \n]") for s in sorted(SENTENCES, key=len, reverse=True))
+    found = F.regexp_extract_all(line, F.lit(rf"(?<=\n)(?:{longest_first})(?=\n)"), F.lit(0))
+    known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
+    return F.when(worth, F.transform(found, lambda s: known[F.translate(s, "\n", " ")])).otherwise(F.array().cast("array<string>"))
 
 
 def licences(ids: Column) -> Column:

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import os
+import textwrap
 import zlib
 
 import numpy as np
@@ -171,3 +172,60 @@ def test_licences_need_their_sentences_in_order(spark, odd):
     got = licences.scan(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")).orderBy("doc_id").collect()
     assert [r["licences"] for r in got] == [["MIT"], ["BSD-2-Clause"], [], ["Apache-2.0"], []]
     assert licences.scan(odd).where(F.size("licences") == 0).count() == len(ODD)
+
+
+GPL = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} """
+OR_LATER = """either version {} of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+#: The standard notice of every licence.
+NOTICES = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.""",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    "GPL-3.0-or-later": GPL.format(":", ",") + OR_LATER.format(3),
+    "GPL-2.0-or-later": GPL.format(";", ";") + OR_LATER.format(2),
+    "GPL-3.0-only": GPL.format(":", ",") + "version 3.",
+    "GPL-2.0-only": GPL.format(";", ";") + "version 2.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+}
+
+
+def test_standard_notices_are_recognised_however_wrapped(spark):
+    assert NOTICES.keys() == {name for name, _ in licences.RULES}
+    texts = []
+    for name, notice in NOTICES.items():
+        narrow = "\n\n".join(textwrap.fill(p, 40) for p in notice.split("\n\n"))
+        texts += [(name, "Copyright 2020 A. Author\n\n" + t + "\n\nMore text.") for t in (
+            notice, narrow, " ".join(notice.split()), "/*\n" + textwrap.indent(narrow, " * ", lambda _: True) + "\n */",
+            textwrap.indent(notice, "# ", lambda _: True), notice.replace("\n", "\r\n"))]
+    got = licences.scan(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id int, text string"))
+    assert {r["doc_id"]: r["licences"] for r in got.collect()} == {i: [name] for i, (name, _) in enumerate(texts)}
+    other = ["This is not licensed under the MIT License.", "This is not\nlicensed under the MIT License."]
+    assert licences.scan(spark.createDataFrame(enumerate(other), "doc_id int, text string")).where("size(licences) > 0").count() == 0
