@@ -14,8 +14,14 @@ from ledgerflow.llm import byte_pairs, fingerprints, language, packing, tables,
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are null or have no letter; the network learns from the documents' own labels."""
-    model = spark.sparkContext.broadcast(language.train(docs))
+    """Drop documents that are null or have no letter; the network learns from the documents' own labels.
+
+    Where no label teaches a language, all others stay.
+    """
+    learned = language.train(docs)
+    if learned is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    model = spark.sparkContext.broadcast(learned)
     known = docs.columns
     return (docs.withColumn("_language", language.languages(F.col("text"), model))
             .where((F.col("_language.lang") != language.UNDETERMINED)).select(*known))
