@@ -173,7 +173,7 @@ def _classified(docs: DataFrame, held_out: Column, words) -> DataFrame:
 
 
 def _train(texts: DataFrame) -> LatentStates:
-    """Baum-Welch; each round sees another quarter of the training texts."""
+    """Baum-Welch; each round sees another quarter of the training texts, and the last one sees them all."""
     states = LatentStates()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,7 +191,9 @@ def _train(texts: DataFrame) -> LatentStates:
             yield pd.DataFrame({"slot": np.arange(len(total)), "value": total})
 
     for turn in range(ROUNDS):
-        own = texts.where(~F.col("held_out") & (F.pmod(F.xxhash64("row"), F.lit(SHARES)) == turn % SHARES))
+        own = texts.where(~F.col("held_out"))
+        if turn < ROUNDS - 1:
+            own = own.where(F.pmod(F.xxhash64("row"), F.lit(SHARES)) == turn % SHARES)
         sums = own.select("classes").mapInPandas(count, "slot int, value double").groupBy("slot").agg(F.sum("value").alias("value")).collect()
         if sums:
             totals = np.zeros(STATES + STATES ** 2 + STATES * CLASSES)

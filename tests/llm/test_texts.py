@@ -154,6 +154,13 @@ def test_text_scores_match_counting(spark, odd, empty):
     assert len(rows) == len(ODD) and text_model.score(empty, F.lit(False)).count() == 0
 
 
+def test_chances_count_every_training_text(spark):
+    # Each text repeats one class of its own.
+    texts = spark.createDataFrame([(i, i >= 12, bytearray([i] * 50)) for i in range(14)], "row long, held_out boolean, classes binary")
+    likeliest = text_model._train(texts).emit.max(0)
+    assert (likeliest[:12] > 0.01).all() and (likeliest[12:] < 0.01).all()
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     from itertools import product
     states = text_model.LatentStates()
