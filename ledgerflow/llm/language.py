@@ -19,6 +19,8 @@ from ledgerflow.llm import tables
 
 #: Labelled documents sampled per language for training, and words drawn from each.
 SAMPLED_DOCS, SAMPLED_WORDS = 600, 150
+#: With more languages than this, fewer documents of each are sampled, and training takes more steps.
+MANY_LANGUAGES = 100
 UNDETERMINED = "und"
 #: A long word is read in windows of this many bytes.
 WINDOW = 48
@@ -98,8 +100,9 @@ class ByteTagger:
         """For each word (1 to ``WINDOW`` bytes) its positions' distributions, summed."""
         out = np.zeros((len(words), len(self.labels)), np.float32)
         order = sorted(range(len(words)), key=lambda i: -len(words[i]))
-        for i in range(0, len(order), 4096):
-            part = order[i:i + 4096]
+        size = max(1, 4096 * MANY_LANGUAGES // max(MANY_LANGUAGES, len(self.labels)))
+        for i in range(0, len(order), size):
+            part = order[i:i + size]
             *_, inside, _, _, _, _, odds = self._tag([words[j] for j in part])
             out[part] = (odds * inside[:, :, None]).sum(0)
         return out
@@ -133,13 +136,16 @@ def _windows(word: str) -> list[bytes]:
 def train(docs: DataFrame, sampled_docs: int = SAMPLED_DOCS, sampled_words: int = SAMPLED_WORDS, steps: int = 400) -> ByteTagger | None:
     """Learn the languages in ``docs.lang`` from a bounded sample; None if no text has a language.
 
-    At most the 100 most frequent languages are learned, from about ``sampled_docs`` documents of each
+    Every language is learned, from about ``sampled_docs`` documents of each (fewer if there are many languages)
     and ``sampled_words`` words drawn at random from anywhere in each document.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(100).collect()
+    counts = known.groupBy("lang").count().collect()
     if not counts:
         return None
+    crowd = max(1.0, len(counts) / MANY_LANGUAGES)
+    # At least so many that chance leaves no language out.
+    wanted = max(min(sampled_docs, 20), sampled_docs / crowd)
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -150,17 +156,18 @@ def train(docs: DataFrame, sampled_docs: int = SAMPLED_DOCS, sampled_words: int
                 rows.append((lang, [words[i] for i in picked]))
             yield pd.DataFrame(rows, columns=["lang", "words"])
 
-    shares = {r["lang"]: min(1.0, sampled_docs / r["count"]) for r in counts}
+    shares = {r["lang"]: min(1.0, wanted / r["count"]) for r in counts}
     sample = known.sampleBy("lang", shares, seed=3).mapInPandas(draw, "lang string, words array<string>").collect()
     labels = sorted(shares)
-    pairs = [(w, labels.index(r["lang"])) for r in sample for word in r["words"] for w in _windows(word)]
+    place = {lang: i for i, lang in enumerate(labels)}
+    pairs = [(w, place[r["lang"]]) for r in sample for word in r["words"] for w in _windows(word)]
     if not pairs:
         return None
     by_label = np.bincount([t for _, t in pairs], minlength=len(labels))
     rng, model = np.random.default_rng(5), ByteTagger(labels)
     targets = np.array([t for _, t in pairs])
-    even = rng.choice(len(pairs), 200_000, p=1 / by_label[targets] / (by_label > 0).sum())
-    model.train([pairs[i][0] for i in even], targets[even], steps)
+    even = rng.choice(len(pairs), int(200_000 * crowd), p=1 / by_label[targets] / (by_label > 0).sum())
+    model.train([pairs[i][0] for i in even], targets[even], int(steps * crowd))
     return model
 
 
@@ -174,7 +181,9 @@ def languages(text: Column, model) -> Column:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tagger = model.value
         size = len(tagger.labels) if tagger else 1
-        rows, sums = {}, np.zeros((CACHE_SIZE, size + 1), np.float32)
+        crowd = max(1.0, size / MANY_LANGUAGES)
+        rows, sums = {}, np.zeros((int(CACHE_SIZE / crowd), size + 1), np.float32)
+        together = max(1, int(400 / crowd))
 
         def learn(words: list[str]) -> None:
             nonlocal sums
@@ -192,8 +201,8 @@ def languages(text: Column, model) -> Column:
 
         for texts in batches:
             out = []
-            for i in range(0, len(texts), 400):
-                docs = [words_of(t) for t in texts.iloc[i:i + 400]]
+            for i in range(0, len(texts), together):
+                docs = [words_of(t) for t in texts.iloc[i:i + together]]
                 new = set().union(*docs)
                 silent = {w for w in new if not w.isalpha() and not any(map(str.isalpha, w))}
                 new -= silent

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import textwrap
@@ -107,6 +108,17 @@ def test_languages_are_told_apart(spark, odd, empty):
     assert language.identify(empty, F.lit(False)).count() == 0
 
 
+def test_rare_languages_among_many_are_learned(spark):
+    # Made-up languages, each written with two letters of its own; the last ones have the fewest documents.
+    rng = np.random.default_rng(6)
+    pairs = [a + b for a, b in itertools.combinations("abcdefghijklmnopq", 2)][:120]
+    rows = [(p, " ".join("".join(rng.choice(list(p), 6)) for _ in range(30))) for i, p in enumerate(pairs) for _ in range(9 if i < 100 else 6)]
+    docs = spark.createDataFrame([(i, t, p, "", 0) for i, (p, t) in enumerate(rows)], SCHEMA)
+    got = language.identify(docs, F.col("doc_id") % 3 == 0).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
+    rare = [r["lang"] == r["lang_pred"] for r in got if r["lang"] in pairs[100:]]
+    assert len(rare) == 40 and sum(rare) >= 36
+
+
 def test_training_lowers_the_loss():
     words, targets = [b"stone", b"at", b"lamp"], np.array([0, 1, 1])
     model = language.ByteTagger(["x", "y"], hidden=3)
