@@ -193,8 +193,8 @@ def test_licences_need_their_sentences_in_order(spark, odd):
     assert licences.scan(odd).where(F.size("licences") == 0).count() == len(ODD)
 
 
-GPL = """This program is free software{} you can redistribute it and/or modify
-it under the terms of the GNU General Public License as published by
+GPL = """This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {} Public License as published by
 the Free Software Foundation{} """
 OR_LATER = """either version {} of the License, or
 (at your option) any later version."""
@@ -226,13 +226,41 @@ you may not use this file except in compliance with the License.""",
 3. Neither the name of the copyright holder nor the names of its
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission.""",
-    "GPL-3.0-or-later": GPL.format(":", ",") + OR_LATER.format(3),
-    "GPL-2.0-or-later": GPL.format(";", ";") + OR_LATER.format(2),
-    "GPL-3.0-only": GPL.format(":", ",") + "version 3.",
-    "GPL-2.0-only": GPL.format(";", ";") + "version 2.",
+    **{f"{name}-{version if '.' in version else version + '.0'}-{kind}": GPL.format(thing, mark, title, "," if mark == ":" else ";") + end.format(version)
+       for name, version, thing, mark, title in [
+           ("GPL", "3", "program", ":", "General"), ("GPL", "2", "program", ";", "General"), ("LGPL", "3", "program", ":", "Lesser General"),
+           ("LGPL", "2.1", "library", ";", "Lesser General"), ("LGPL", "2", "library", ";", "Library General"), ("AGPL", "3", "program", ":", "Affero General")]
+       for kind, end in [("or-later", OR_LATER), ("only", "version {}.")]},
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-ND-4.0": "This work is licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-4.0": "This work is licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0": "This work is licensed under CC BY-NC-ND 4.0.",
+    "CC0-1.0": """To the extent possible under law, the person who associated CC0 with this work has waived
+all copyright and related or neighboring rights to this work.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "EPL-2.0": """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License 2.0 which is available at
+https://www.eclipse.org/legal/epl-2.0/""",
+    "EPL-1.0": """All rights reserved. This program and the accompanying materials
+are made available under the terms of the Eclipse Public License v1.0
+which accompanies this distribution, and is available at
+http://www.eclipse.org/legal/epl-v10.html""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "0BSD": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted.""",
+    "BSL-1.0": """Distributed under the Boost Software License, Version 1.0.
+(See accompanying file LICENSE_1_0.txt or copy at
+https://www.boost.org/LICENSE_1_0.txt)""",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
 
@@ -240,7 +268,7 @@ def test_standard_notices_are_recognised_however_wrapped(spark):
     assert NOTICES.keys() == {name for name, _ in licences.RULES}
     texts = []
     for name, notice in NOTICES.items():
-        narrow = "\n\n".join(textwrap.fill(p, 40) for p in notice.split("\n\n"))
+        narrow = "\n\n".join(textwrap.fill(p, 40, break_long_words=False) for p in notice.split("\n\n"))
         texts += [(name, "Copyright 2020 A. Author\n\n" + t + "\n\nMore text.") for t in (
             notice, narrow, " ".join(notice.split()), "/*\n" + textwrap.indent(narrow, " * ", lambda _: True) + "\n */",
             textwrap.indent(notice, "# ", lambda _: True), notice.replace("\n", "\r\n"))]
@@ -248,3 +276,11 @@ def test_standard_notices_are_recognised_however_wrapped(spark):
     assert {r["doc_id"]: r["licences"] for r in got.collect()} == {i: [name] for i, (name, _) in enumerate(texts)}
     other = ["This is not licensed under the MIT License.", "This is not\nlicensed under the MIT License."]
     assert licences.scan(spark.createDataFrame(enumerate(other), "doc_id int, text string")).where("size(licences) > 0").count() == 0
+
+
+def test_callers_can_name_their_own_licences(spark):
+    docs = spark.createDataFrame([(0, "Intro. Use it as\nyou like, Ann!"), (1, "Licensed under the MIT License.")], "doc_id int, text string")
+    own = {"Use it as you like, Ann": "ann+1"}
+    for sentences, rules, expected in [(own, [("Ann", ["ann+1"])], [["Ann"], []]),
+                                       (licences.SENTENCES | own, [*licences.RULES, ("Ann", ["ann+1"])], [["Ann"], ["MIT"]])]:
+        assert [r["licences"] for r in licences.scan(docs, sentences, rules).orderBy("doc_id").collect()] == expected
