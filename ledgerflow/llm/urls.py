@@ -19,8 +19,8 @@ from ledgerflow.llm import tables
 
 #: Host and path beginnings with their verdicts; the longest that fits wins.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Labelled URLs that the trees learn from, at most; host endings and path beginnings with statistics of their own.
-LEARNED_FROM, STATISTICS = 20_000, 1000
+#: Labelled URLs that the trees learn from, at most.
+LEARNED_FROM = 20_000
 TREES, DEPTH = 12, 4
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "host_parts", "host_length", "path_length", "suffix_blocked", "folder_blocked"]
 
@@ -64,12 +64,11 @@ def _spelling(urls: DataFrame) -> DataFrame:
 def _with_statistics(urls: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add how often labelled URLs with the same host ending or first folder are blocked.
 
-    Only the most frequent ``STATISTICS`` values of each are broadcast; all others have the middle value.
+    Endings and folders that no labelled URL has get the middle value.
     """
     for name in ("suffix", "folder"):
-        blocked = (labelled.groupBy(name).agg(F.count("*").alias("_n"), ((F.sum("label") + 1) / (F.count("*") + 2)).alias(f"{name}_blocked"))
-                   .orderBy(F.desc("_n"), name).limit(STATISTICS).drop("_n"))
-        urls = urls.join(F.broadcast(blocked), name, "left").na.fill(0.5, [f"{name}_blocked"])
+        blocked = labelled.groupBy(name).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias(f"{name}_blocked"))
+        urls = urls.join(blocked, name, "left").na.fill(0.5, [f"{name}_blocked"])
     return urls
 
 
@@ -89,8 +88,11 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
         scored = urls.withColumn("score", other)
     else:
         share = min(1.0, LEARNED_FROM / sum(counts.values()))
-        described = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_with_statistics(urls, labelled))
-        sample = tables.keep(described.where("label is not null").sample(share, seed=5).select("features", "label"))
+        features = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        described = features.transform(_with_statistics(urls, labelled))
+        # Drawn before the joins and sorted after them, so that the same table gives the same trees.
+        sample = features.transform(_with_statistics(labelled.sample(share, seed=5), labelled))
+        sample = tables.keep(sample.orderBy("url", "page_id").select("features", "label"))
         model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=5).fit(sample)
         scored = model.transform(described).withColumn("score", vector_to_array("probability")[1])
     by_rule = F.when(F.col("label") == 1, "block").when(F.col("label") == 0, "allow")

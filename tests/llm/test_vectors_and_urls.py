@@ -35,6 +35,13 @@ def test_search_matches_all_products(spark, data):
     assert vectors.search(whole.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_counts_repeated_rows_once(spark):
+    rows = [(i, [i, 1]) for i in range(20)]
+    df = spark.createDataFrame(rows + rows[:3], "vec_id long, vector array<long>")
+    got = vectors.search(df, F.col("vec_id") == 2, k=18).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [i for i in range(19, 0, -1) if i != 2]
+
+
 def test_groups_match_all_cosines(spark, data, monkeypatch):
     monkeypatch.setattr(vectors, "TILE", 16)
     monkeypatch.setattr(vectors, "FIRST_DIMENSIONS", 2)
@@ -59,6 +66,11 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert got == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 160)}
 
 
+def test_rare_folders_have_statistics_too(spark):
+    labelled = spark.range(1200).selectExpr("'org' as suffix", "concat('/', id) as folder", "1.0D as label")
+    assert urls._with_statistics(labelled, labelled).where("folder_blocked > 0.6 and suffix_blocked > 0.6").count() == 1200
+
+
 def test_urls_follow_rules_or_learned_verdicts(spark):
     made = [f"https://site{i}.example.{s}/{l}/{i}" for i in range(30) for s in ("org", "com", "net") for l in ("de", "fr", "es")]
     odd = [None, "", "no address", "http://", "HTTP://WWW.Example.ORG/es/1?x=/fr/", "http://org", "http://notorg/de/", "a://b.com/de/x#y"]
