@@ -34,10 +34,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group; rows without an id go, repeated rows stay once."""
-    groups = fingerprints.near_duplicates(docs, words=3, max_bits=2)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of every group: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by numbers of their own, as ids may be missing or repeated.
+    """
+    rows = tables.store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = (fingerprints.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words=3, max_bits=2)
+              .select(F.col("doc_id").alias("_row"), "component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

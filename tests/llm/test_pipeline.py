@@ -16,3 +16,9 @@ def test_documents_without_language_labels_stay(spark, tmp_path):
     docs = [(i, t, None) for i, t in enumerate([*TEXTS, None, "", "12,5 ½ ²"])]
     packed = corpus_pipeline.run(spark, stored(spark, tmp_path, docs))
     assert {r["doc_id"] for r in packed.collect()} == {0, 1, 2}
+
+
+def test_different_texts_stay_whatever_their_ids(spark, tmp_path):
+    docs = [(None, TEXTS[0], None), (5, TEXTS[1], None), (5, TEXTS[2], None), (None, TEXTS[0], None), (7, TEXTS[1], None)]
+    packed = corpus_pipeline.run(spark, stored(spark, tmp_path, docs))
+    assert sorted(str(r["doc_id"]) for r in packed.where("start = 0").collect()) == ["5", "5", "None"]
