@@ -76,15 +76,15 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` vectors with the largest integer inner product for every query, its own row excepted.
 
     ``vectors`` has ``vec_id`` and ``vector`` (whole numbers; sums must fit 64 bits).  Equal scores rank by smaller id;
-    missing components of shorter vectors count as zero.  Vectors and queries are dealt into blocks by
+    missing components of shorter vectors count as zero.  Repeated rows count once, and so does a query's id.  Vectors and queries are dealt into blocks by
     hash, so no length or value gathers in one task.
     """
-    vectors = tables.keep(vectors.where("vec_id is not null").select("vec_id", "vector", is_query.alias("is_query")))
+    vectors = tables.keep(vectors.where("vec_id is not null").select("vec_id", "vector", is_query.alias("is_query")).distinct())
     total, asked = vectors.agg(F.count("*"), F.count_if("is_query")).first()
     blocks, chunks = -(-total // BLOCK) or 1, -(-asked // QUERIES) or 1
     place = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
     chunk = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(chunks)).alias("chunk")
-    queries = (vectors.where("is_query").select(F.col("vec_id").alias("query_id"), "vector", chunk,
+    queries = (vectors.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector")).select(F.col("vec_id").alias("query_id"), "vector", chunk,
                                                 F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")))
     rows = vectors.select("vec_id", "vector", place, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("chunk"))
 
