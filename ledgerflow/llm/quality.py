@@ -15,6 +15,10 @@ BUCKETS, LEAST = 1 << 14, -0.1
 WORD, BLANKS, SYMBOLS = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]+", "[#*$%&|<>]"
 
 
+def _both(a: Column, b: Column) -> Column:
+    return F.xxhash64(a, b)
+
+
 def with_rules(documents: DataFrame) -> DataFrame:
     """Adds what the counting rules measure in ``text`` (null: no word), and ``base_failed``.
 
@@ -26,13 +30,16 @@ def with_rules(documents: DataFrame) -> DataFrame:
     rows = documents.withColumn("_words", F.array_remove(F.split(text, BLANKS), ""))
     rows = rows.withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
     rows = rows.withColumn("_h", F.transform("_words", lambda word: F.xxhash64(word)))
-    rows = rows.withColumn("_w", F.transform(F.slice("_h", 1, F.greatest(F.size("_h") - 2, none)),
-                                             lambda h, i: F.xxhash64(h, F.get("_h", i + 1), F.get("_h", i + 2))))
+    # Neighbours meet by zipping shifted arrays, never by looking into an array from a lambda: if the optimizer
+    # inlined that array, it would be built anew for every element.
+    pairs = F.zip_with(F.slice("_h", 1, F.greatest(F.size("_h") - 2, none)), F.slice("_h", 2, F.greatest(F.size("_h") - 2, none)), _both)
+    rows = rows.withColumn("_w", F.zip_with(pairs, F.slice("_h", 3, F.size("_h")), _both))
     # Only where a window repeats at all are they sorted, so that equal ones become neighbours.
     repeats = F.size(F.array_distinct("_w")) < F.size("_w")
     rows = rows.withColumn("_s", F.when(repeats, F.sort_array(F.transform("_w", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    again = F.filter("_s", lambda w, i: (w["h"] == F.get("_s", i + 1)["h"]) | (w["h"] == F.get("_s", i - 1)["h"]))
-    covered = F.array_distinct(F.flatten(F.transform(again, lambda w: F.array(w["i"], w["i"] + 1, w["i"] + 2))))
+    again = F.flatten(F.array_compact(F.zip_with(F.slice("_s", 1, F.size("_s") - 1), F.slice("_s", 2, F.size("_s")),
+                                                 lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))))
+    covered = F.array_distinct(F.flatten(F.transform(again, lambda i: F.array(i, i + 1, i + 2))))
     measures = {
         "n_words": F.size("_h"), "word_chars": F.length(F.array_join("_words", "")),
         "n_symbols": F.when(text.rlike(SYMBOLS), F.length(F.regexp_replace(text, "[^#*$%&|<>]+", ""))).otherwise(none),
@@ -53,18 +60,20 @@ def with_grams(documents: DataFrame) -> DataFrame:
         return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("short")
 
     rows = documents.withColumn("_t", F.transform(tokens, lambda t: F.xxhash64(t)))
-    pairs = F.transform(F.slice("_t", 2, F.size("_t")), lambda t, i: bucket(F.get("_t", i), t))
+    pairs = F.zip_with(F.slice("_t", 1, F.greatest(F.size("_t") - 1, F.lit(0))), F.slice("_t", 2, F.size("_t")), lambda a, b: bucket(a, b))
     return rows.withColumn("grams", F.concat(F.transform("_t", lambda t: bucket(t)), pairs)).drop("_t")
 
 
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, how much likelier it is in trusted texts than in all: the difference of log chances.
 
-    ``documents`` has ``doc_id`` and ``grams``; ``trusted`` has the ids of trusted texts.  Both multinomials count every text and are
+    ``documents`` has ``doc_id`` and ``text``; ``trusted`` has the ids of trusted texts.  Both multinomials count every text and are
     smoothed by one.  Without trusted texts all ratios are zero.
     """
     def counts(rows: DataFrame) -> dict[int, int]:
-        return dict(map(tuple, rows.select(F.explode("grams").alias("gram")).groupBy("gram").count().collect()))
+        # The outer form keeps the optimizer from cutting n-grams a second time to skip empty texts.
+        found = with_grams(rows).select(F.explode_outer("grams").alias("gram")).groupBy("gram").count().collect()
+        return {r["gram"]: r["count"] for r in found if r["gram"] is not None}
 
     target, raw = counts(documents.join(trusted, "doc_id", "left_semi")), counts(documents)
     if not target:
@@ -81,14 +90,15 @@ def judge(documents: DataFrame, trusted: DataFrame, least: float = LEAST) -> Dat
     ``documents`` has ``doc_id`` and ``text``; other columns stay.  Null texts are empty.  Repeated rows are
     judged alike, and an empty table gives no rows.
 
-    Texts are read once; their n-grams are stored as bucket numbers for counting and scoring.
+    N-grams are cut anew for counting and for scoring: stored, they would take more room than the texts.
     """
-    rows = tables.store(with_grams(with_rules(documents)).drop("text"), "n-grams")
-    ratios = log_ratios(rows, trusted)
+    ratios = log_ratios(documents.select("doc_id", "text"), trusted)
+    rows = with_grams(with_rules(documents)).drop("text")
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
     total = F.aggregate("grams", F.lit(0.0), lambda s, gram: s + F.get(table, gram.cast("int")))
     score = F.when(F.size("grams") > 0, total / F.size("grams")).otherwise(F.lit(0.0))
-    return rows.withColumn("score", score).drop("grams").withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
+    judged = rows.withColumn("score", score).drop("grams").withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
+    return tables.store(judged, "quality")
 
 
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
