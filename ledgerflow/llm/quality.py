@@ -11,6 +11,8 @@ from ledgerflow.llm import tables
 
 #: Buckets that n-grams are hashed into, and the mean log-ratio of its n-grams that a text must reach.
 BUCKETS, LEAST = 1 << 14, -0.1
+#: Most trusted texts that the target's n-grams are counted in.
+TRUSTED = 200_000
 
 WORD, BLANKS, SYMBOLS = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]+", "[#*$%&|<>]"
 
@@ -67,15 +69,17 @@ def with_grams(documents: DataFrame) -> DataFrame:
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, how much likelier it is in trusted texts than in all: the difference of log chances.
 
-    ``documents`` has ``doc_id`` and ``text``; ``trusted`` has the ids of trusted texts.  Both multinomials count every text and are
-    smoothed by one.  Without trusted texts all ratios are zero.
+    ``documents`` has ``doc_id`` and ``text``; ``trusted`` has the ids of trusted texts.  The corpus multinomial counts every text, the
+    target's a random ``TRUSTED`` of the trusted ones, or all if fewer; their ids are few enough to be broadcast, so no text is shuffled.
+    Both are smoothed by one.  Without trusted texts all ratios are zero.
     """
     def counts(rows: DataFrame) -> dict[int, int]:
         # The outer form keeps the optimizer from cutting n-grams a second time to skip empty texts.
         found = with_grams(rows).select(F.explode_outer("grams").alias("gram")).groupBy("gram").count().collect()
         return {r["gram"]: r["count"] for r in found if r["gram"] is not None}
 
-    target, raw = counts(documents.join(trusted, "doc_id", "left_semi")), counts(documents)
+    drawn = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED)
+    target, raw = counts(documents.join(F.broadcast(drawn), "doc_id", "left_semi")), counts(documents)
     if not target:
         return [0.0] * BUCKETS
     sums = [sum(c.values()) + BUCKETS for c in (target, raw)]
