@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import permutations
 from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import tables
 
 #: Bytes of text after which a shard of the document-term matrix is closed.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 16 << 20
+#: Word numbers kept for words that don't get their hash as number.
+RESERVED = 1 << 20
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,29 +53,58 @@ def term_matrix(documents: DataFrame) -> DataFrame:
     document's entries begin, and their end), ``columns`` (numbers of words) and ``counts``.  A word has the
     same number in all shards.  Numbers are unique, not gapless.
 
-    Each shard first numbers its own words, so a frequent word is shuffled once for each shard, never once for each occurrence.
+    Each shard first lists its own words, so a frequent word is shuffled once for each shard, never once for each occurrence.
     """
     rest = F.struct(*[F.col(c) for c in documents.columns if c != "text"])
     given = documents.select(rest.alias("row"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     row_type = given.schema["row"].dataType.simpleString()
-    local = given.mapInArrow(_shards, f"rows array<{row_type}>, words array<binary>, starts array<int>, places array<int>, counts array<int>")
-    local = tables.store(local.withColumn("shard", F.monotonically_increasing_id()), "term-shards")
-    words = local.select("shard", F.posexplode("words").alias("place", "word"))
-    vocabulary = tables.store(words.select("word").distinct().withColumn("column", F.monotonically_increasing_id()), "vocabulary")
-    numbers = (words.join(vocabulary, "word").groupBy("shard")
-               .agg(F.array_sort(F.collect_list(F.struct("place", "column"))).alias("numbers")))
-    return (local.drop("words").join(numbers, "shard", "left")
-            .select("rows", "starts", F.transform("places", lambda p: F.col("numbers.column")[p]).alias("columns"), "counts"))
+    shards = tables.store(given.mapInArrow(_shards, f"rows array<{row_type}>, words array<binary>, starts array<int>, places array<int>, counts array<int>"),
+                          "term-shards")
+    number = word_numbers(shards.select(F.explode("words").alias("word")))
+    return (shards.select("rows", "starts", F.transform("words", number).alias("numbers"), "places", "counts")
+            .mapInArrow(_with_columns, f"rows array<{row_type}>, starts array<int>, columns array<long>, counts array<int>"))
+
+
+def _with_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the places of a shard's words by the words' numbers."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            shard = batch.slice(i, 1)
+            columns = shard.column("numbers")[0].values.take(shard.column("places")[0].values)
+            columns = pa.ListArray.from_arrays(pa.array([0, len(columns)], pa.int32()), columns)
+            yield pa.RecordBatch.from_arrays([shard.column("rows"), shard.column("starts"), columns, shard.column("counts")],
+                                             ["rows", "starts", "columns", "counts"])
+
+
+def word_hash(word: Column) -> Column:
+    return F.xxhash64(word)
+
+
+def word_numbers(words: DataFrame) -> Callable[[Column], Column]:
+    """A dictionary for all of ``words`` (binary, repeats allowed): an expression that gives every word a number of its own.
+
+    Joining words to a stored dictionary would shuffle them all twice more.  So a word's number is its 64-bit hash, after a
+    search through all words for those that share one.  These few, and any whose hash is a reserved number, are listed and
+    numbered from 0.
+    """
+    hashes = words.select(word_hash(F.col("word")).alias("hash"), F.hash("word").alias("other"))
+    unfit = (hashes.groupBy("hash").agg(F.min("other").alias("low"), F.max("other").alias("high"))
+             .where((F.col("low") < F.col("high")) | F.col("hash").between(0, RESERVED - 1)).select("hash").collect())
+    if not unfit:
+        return word_hash
+    apart = words.where(word_hash(F.col("word")).isin([r["hash"] for r in unfit])).distinct().orderBy("word").collect()
+    listed = F.array(*[F.lit(bytes(r["word"])) for r in apart])
+    return lambda word: F.coalesce(F.nullif(F.array_position(listed, word), F.lit(0)) - 1, word_hash(word))
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            rows, starts, columns, counts = (batch.column(c)[i].values for c in ("rows", "starts", "columns", "counts"))
+            rows, starts, counts = (batch.column(c)[i].values for c in ("rows", "starts", "counts"))
             starts = starts.to_numpy()
             before = np.concatenate([[0], np.cumsum(counts.to_numpy(), dtype=np.int64)])
-            filled = np.concatenate([[0], np.cumsum(columns.is_valid().to_numpy(zero_copy_only=False), dtype=np.int64)])
-            yield pa.RecordBatch.from_arrays([rows, *(pa.array(np.diff(x[starts])) for x in (before, filled))], ["row", "n_words", "n_distinct"])
+            yield pa.RecordBatch.from_arrays([rows, pa.array(np.diff(before[starts])), pa.array(np.diff(starts).astype(np.int64))],
+                                             ["row", "n_words", "n_distinct"])
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
