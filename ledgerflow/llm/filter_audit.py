@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 from itertools import permutations
 from math import factorial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import tables
 
 #: Bytes of text after which a shard of the document-term matrix is closed.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 #: Word numbers kept for words that don't get their hash as number.
 RESERVED = 1 << 20
 
@@ -61,19 +60,7 @@ def term_matrix(documents: DataFrame) -> DataFrame:
     shards = tables.store(given.mapInArrow(_shards, f"rows array<{row_type}>, words array<binary>, starts array<int>, places array<int>, counts array<int>"),
                           "term-shards")
     number = word_numbers(shards.select(F.explode("words").alias("word")))
-    return (shards.select("rows", "starts", F.transform("words", number).alias("numbers"), "places", "counts")
-            .mapInArrow(_with_columns, f"rows array<{row_type}>, starts array<int>, columns array<long>, counts array<int>"))
-
-
-def _with_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the places of a shard's words by the words' numbers."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            shard = batch.slice(i, 1)
-            columns = shard.column("numbers")[0].values.take(shard.column("places")[0].values)
-            columns = pa.ListArray.from_arrays(pa.array([0, len(columns)], pa.int32()), columns)
-            yield pa.RecordBatch.from_arrays([shard.column("rows"), shard.column("starts"), columns, shard.column("counts")],
-                                             ["rows", "starts", "columns", "counts"])
+    return shards.select("rows", "starts", F.transform("places", lambda p: number(F.get("words", p))).alias("columns"), "counts")
 
 
 def word_hash(word: Column) -> Column:
@@ -97,21 +84,14 @@ def word_numbers(words: DataFrame) -> Callable[[Column], Column]:
     return lambda word: F.coalesce(F.nullif(F.array_position(listed, word), F.lit(0)) - 1, word_hash(word))
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            rows, starts, counts = (batch.column(c)[i].values for c in ("rows", "starts", "counts"))
-            starts = starts.to_numpy()
-            before = np.concatenate([[0], np.cumsum(counts.to_numpy(), dtype=np.int64)])
-            yield pa.RecordBatch.from_arrays([rows, pa.array(np.diff(before[starts])), pa.array(np.diff(starts).astype(np.int64))],
-                                             ["row", "n_words", "n_distinct"])
-
-
 def row_totals(matrix: DataFrame) -> DataFrame:
     """For every document of a term matrix: its other columns, the sum of its row and how many entries that has."""
-    row_type = matrix.schema["rows"].dataType.elementType.simpleString()
-    return (matrix.mapInArrow(_totals, f"row {row_type}, n_words long, n_distinct long")
-            .select("row.*", "n_words", "n_distinct"))
+    def total(row: Column, i: Column) -> Column:
+        start, filled = F.get("starts", i), F.get("starts", i + 1) - F.get("starts", i)
+        summed = F.aggregate(F.slice("counts", start + 1, filled), F.lit(0).cast("long"), lambda s, n: s + n)
+        return F.struct(row.alias("row"), summed.alias("n_words"), filled.cast("long").alias("n_distinct"))
+
+    return matrix.select(F.explode(F.transform("rows", total)).alias("t")).select("t.row.*", "t.n_words", "t.n_distinct")
 
 
 def interactions(failures: DataFrame, filters: str) -> DataFrame:
