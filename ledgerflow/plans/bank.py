@@ -284,11 +284,8 @@ def lowest_balance(spark: SparkSession, dump_dir: str,
     """Lowest running balance per user (never above the starting 0.0) and where first reached."""
     rows = amounts(spark, dump_dir)
     run = running_total(rows, key="key", order="log_offset", amount="balance",
-                        bucket=offset_bucket(F.col("log_offset"), offset_bucket_size),
-                        exact="_exact")
-    low = run.groupBy(F.col("key").alias("user")).agg(
-        F.min_by(F.struct("running", "log_offset"),
-                 F.struct("running", "_exact", "log_offset")).alias("_m"))
+                        bucket=offset_bucket(F.col("log_offset"), offset_bucket_size))
+    low = run.groupBy(F.col("key").alias("user")).agg(F.min(F.struct("running", "log_offset")).alias("_m"))
     below = F.col("_m.running") < 0
     at_zero = F.col("_m.running") == 0
     return low.select(
@@ -306,7 +303,7 @@ WITH run AS (
   FROM {duck.distinct_records(LOG)}
   WHERE key IS NOT NULL AND {duck.is_number('$.balance')}
 ), m AS (
-  SELECT key, min(r) AS lo, arg_min(log_offset, (r, log_offset)) AS at_off FROM run GROUP BY key
+  SELECT key, min(r) AS lo, arg_min(log_offset, ({duck.to_double('r')}, log_offset)) AS at_off FROM run GROUP BY key
 )
 SELECT key AS user,
        CASE WHEN lo < 0 THEN {duck.to_double('lo')} ELSE 0.0 END AS lowest,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-BATCH_COLUMN = "batch_id"
+BATCH_COLUMN, ATTEMPT_COLUMN = "batch_id", "attempt"
 
 
 # Offsets that share one state entry: a bitmap of 1 KB.
@@ -68,55 +69,64 @@ def drop_replayed(stream: DataFrame, bucket: int = REPLAY_BUCKET) -> DataFrame:
         outputMode="Append", timeMode="None")
 
 
+def keep_late_rows(stream: DataFrame, time: str = "ts") -> DataFrame:
+    """``stream`` whose watermark still moves timers, but no longer makes Spark drop rows behind it.
+
+    Spark drops them where a stateful operator reads the watermarked column itself; a computed copy isn't one.
+    """
+    return stream.withColumn(time, F.timestamp_micros(F.unix_micros(time)))
+
+
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch once to ``path/batch_id=N``.
+    """A ``foreachBatch`` function that stores each batch once, whatever breaks off and is replayed.
 
-    A batch replayed after a crash finds its output complete (Spark's
-    success marker) and writes nothing, so replays leave the output as it
-    was; nothing already written is ever removed.  The replayed batch is
-    still run to the end (into Spark's no-op sink), so the stateful
-    operators before it commit their state for that batch.
+    Every attempt writes a folder of its own, ``path/batch_id=N/attempt=X``.  Only when it is complete does the small file
+    ``path/_commits/N`` name it, and :func:`read_emitted` reads nothing else, so what a broken-off write left is never seen.
+    A replayed batch that is named already writes nothing.  It is still run to the end (into Spark's
+    no-op sink), so the stateful operators before it commit their state for that batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-        if output_complete(batch.sparkSession, target):
+        spark, base = batch.sparkSession, path.rstrip("/")
+        commit = f"{base}/_commits/{batch_id}"
+        if _file_system(spark, commit).exists(_hadoop_path(spark, commit)):
             consume(batch)
             return
-        # The marker tells a replay that the batch is complete, so it doesn't depend on the cluster's settings.
-        batch.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(target)
+        attempt = f"{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}"
+        batch.write.parquet(f"{base}/{attempt}")
+        # Creating the file fails if another attempt was named in the meantime.
+        named = _file_system(spark, commit).create(_hadoop_path(spark, commit), False)
+        named.write(bytearray(attempt, "utf-8"))
+        named.close()
     return write
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def consume(batch: DataFrame) -> None:
     """Run a batch to the end without storing anything."""
     batch.write.format("noop").mode("overwrite").save()
 
 
+def read_emitted(spark: SparkSession, path: str) -> DataFrame:
+    """All batches that :func:`batch_writer` stored completely, each once, with their ``batch_id``."""
+    base = path.rstrip("/")
+    attempts = [r["value"] for r in spark.read.text(f"{base}/_commits").collect()]
+    return spark.read.option("basePath", base).parquet(*[f"{base}/{a}" for a in attempts]).drop(ATTEMPT_COLUMN)
+
+
 def last_emitted(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The last emitted row per ``key`` of a per-batch output folder."""
-    emitted = spark.read.parquet(path)
+    emitted = read_emitted(spark, path)
     latest = emitted.groupBy(key).agg(F.max_by(F.struct(*emitted.columns), BATCH_COLUMN).alias("_l"))
     return latest.select("_l.*")
 
 
-def read_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The state a batch left in ``path/batch_id=N``, or None if it left none."""
-    try:
-        return spark.read.parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
-def output_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return bool(marker.getFileSystem(conf).exists(marker))
-
-
 def run_available(writer) -> StreamingQuery:
     """Start a query that processes what is available now, and wait for it."""
     query = writer.trigger(availableNow=True).start()

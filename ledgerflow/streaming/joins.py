@@ -16,7 +16,7 @@ from ledgerflow.functions.json_codec import ORDER_FIELDS as ORDER_PAYLOAD, PAYME
 from ledgerflow.plans.orders import ORDER_FIELDS, paid_order_records, with_discount
 from ledgerflow.plans.profiles import discount_snapshot
 from ledgerflow.sources.dumps import RECORD_ID, dump_schema, read_dump_stream
-from ledgerflow.streaming.common import batch_writer, drop_replayed, run_available, use_rocksdb_state
+from ledgerflow.streaming.common import batch_writer, drop_replayed, keep_late_rows, run_available, use_rocksdb_state
 
 DEFAULT_LATENESS_SECONDS = 72 * 3600
 DEFAULT_GRACE_SECONDS = 24 * 3600
@@ -89,105 +89,69 @@ _VERSION = T.StructType([
 ])
 
 _HELD = T.StructType([f for f in _ASOF_OUT.fields if f.name not in ("profile", "profile_ts")])
-
-
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
-_HELD_KEY = T.StructType([
-    T.StructField("ts_ms", T.LongType()),
-    T.StructField("log_partition", T.IntegerType()),
-    T.StructField("log_offset", T.LongType()),
-])
-_RELEASE_CHUNK = 10_000
+_HOUR_MS = 3_600_000
+_CHUNK = 1_000
+# Digits between a timestamp's unit and milliseconds.
+_DIGITS = {"ms": 0, "us": 3, "ns": 6}
 
 
 class ProfileAsOf(StatefulProcessor):
     """Per user: holds orders until no applicable profile change can still arrive.
 
-    State: the user's profile versions, the held orders (a map keyed by the
-    order's time and log position) and one pending event-time timer, set at
-    the earliest held order's time.  When the watermark passes it, every
-    change that could apply to the orders it passed has arrived (or is later
-    than the allowed lateness), so those orders are resolved against the
-    latest version at or before their time (greatest time, then offset;
-    deletes included), released in bounded chunks and removed from the map;
-    orders still waiting are not rewritten.  The timer then moves to the
-    earliest order still held.  Versions no future order can use are pruned,
-    keeping the last one at or before the watermark.
+    Held orders lie in the state by the hour they were placed in, in chunks, and every such hour has a timer at
+    its end.  When the watermark passes it, every change that could apply has arrived (or is later than the allowed
+    lateness): the hour's orders get the latest version at or before their time (greatest time, then offset; deletes included),
+    and the hour leaves the state.  Other hours are neither read nor written.  The timer of an hour that is over when an order arrives
+    is due at once, so late orders are resolved in the batch that brings them.  As they may come however late, all of a user's
+    profile versions stay; the state grows with profile changes, not with orders.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.versions = handle.getListState("versions", _VERSION)
-        self.held = handle.getMapState("held", _HELD_KEY, _HELD)
-        self.timer = handle.getValueState("timer", T.StructType([T.StructField("ms", T.LongType())]))
-
-    def _schedule(self, ms: int | None) -> None:
-        current = self.timer.get()[0] if self.timer.exists() else None
-        if current == ms:
-            return
-        if current is not None:
-            self.handle.deleteTimer(current)
-        if ms is None:
-            self.timer.clear()
-        else:
-            self.handle.registerTimer(ms)
-            self.timer.update((ms,))
+        self.hours = handle.getMapState("hours", "hour_ms long", "chunks int")
+        self.held = handle.getMapState("held", "hour_ms long, chunk int", T.StructType([T.StructField("orders", T.ArrayType(_HELD))]))
+
+    def _hold(self, hour: int, orders: list[tuple]) -> None:
+        known = self.hours.containsKey((hour,))
+        chunks = self.hours.getValue((hour,))[0] if known else 0
+        for start in range(0, len(orders), _CHUNK):
+            self.held.updateValue((hour, chunks), (orders[start:start + _CHUNK],))
+            chunks += 1
+        self.hours.updateValue((hour,), (chunks,))
+        if not known:
+            self.handle.registerTimer(hour + _HOUR_MS)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         if key[0] is None:
             return iter([])
-        new_versions, earliest = [], None
         for chunk in rows:
             changes = chunk[chunk["kind"] == 0]
-            for r in changes.itertuples(index=False):
-                new_versions.append((r.ts.to_pydatetime(), int(r.log_offset), r.value,
-                                     bool(r.is_delete)))
+            if len(changes):
+                self.versions.appendList([(r.ts.to_pydatetime(), int(r.log_offset), r.value, bool(r.is_delete))
+                                          for r in changes.itertuples(index=False)])
             placed = chunk[chunk["kind"] == 1]
-            for r in placed.itertuples(index=False):
-                ts = r.ts.to_pydatetime()
-                order = (int(r.log_partition), int(r.log_offset), r.key, r.order_id, r.user_id,
-                         list(r.products) if r.products is not None else None, float(r.amount), ts)
-                self.held.updateValue((_ms(ts), order[0], order[1]), order)
-                earliest = _ms(ts) if earliest is None else min(earliest, _ms(ts))
-        if new_versions:
-            self.versions.appendList(new_versions)
-        if earliest is not None:
-            current = self.timer.get()[0] if self.timer.exists() else None
-            if current is None or earliest < current:
-                self._schedule(earliest)
+            for hour, own in placed.groupby(placed["ts"].astype("int64") // 10 ** _DIGITS[placed["ts"].dt.unit] // _HOUR_MS * _HOUR_MS):
+                self._hold(int(hour), [
+                    (int(r.log_partition), int(r.log_offset), r.key, r.order_id, r.user_id,
+                     list(r.products) if r.products is not None else None, float(r.amount), r.ts.to_pydatetime())
+                    for r in own.itertuples(index=False)])
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.timer.clear()
-        watermark = timerValues.getCurrentWatermarkInMs()
+        hour = expiredTimerInfo.getExpiryTimeInMs() - _HOUR_MS
         versions = sorted(self.versions.get(), key=lambda v: (v[0], v[1])) if self.versions.exists() else []
         times = [v[0] for v in versions]
-        released, waiting_from, out = [], None, []
-        columns = [f.name for f in _ASOF_OUT.fields]
-        for held_key, order in self.held.iterator():
-            if held_key[0] > watermark:
-                waiting_from = held_key[0] if waiting_from is None else min(waiting_from, held_key[0])
-                continue
-            released.append(held_key)
-            i = bisect.bisect_right(times, order[7]) - 1
-            if i >= 0 and not versions[i][3]:
-                out.append(tuple(order) + (versions[i][2], versions[i][0]))
-            if len(out) >= _RELEASE_CHUNK:
-                yield pd.DataFrame(out, columns=columns)
-                out = []
-        for held_key in released:
-            self.held.removeKey(held_key)
-        self._schedule(waiting_from)
-        millis = [_ms(t) for t in times]
-        keep_from = max(bisect.bisect_right(millis, watermark) - 1, 0)
-        kept = versions[keep_from:]
-        if kept:
-            self.versions.put(kept)
-        if out:
-            yield pd.DataFrame(out, columns=columns)
+        for chunk in range(self.hours.getValue((hour,))[0]):
+            out = []
+            for order in self.held.getValue((hour, chunk))[0]:
+                i = bisect.bisect_right(times, order[7]) - 1
+                if i >= 0 and not versions[i][3]:
+                    out.append(tuple(order) + (versions[i][2], versions[i][0]))
+            self.held.removeKey((hour, chunk))
+            if out:
+                yield pd.DataFrame(out, columns=[f.name for f in _ASOF_OUT.fields])
+        self.hours.removeKey((hour,))
 
     def close(self) -> None:
         pass
@@ -202,7 +166,7 @@ def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source
     Orders and profile changes are unioned, a watermark of ``lateness``
     is set on the union (so a quiet profile log cannot stall it), and a
     stateful step per user holds each order until the watermark passes its
-    time.  Released orders are appended to the table at ``out``.
+    hour.  Orders behind the watermark are kept too.  Released orders are appended to the table at ``out``.
     """
     orders = _orders(spark, orders_source, max_files_per_trigger)
     changes = drop_replayed(read_dump_stream(spark, profiles_source, "profile_changes",
@@ -218,8 +182,8 @@ def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source
     # Keyless rows are not filtered out here: the optimizer would push such a
     # filter below the watermark, and keyless end-of-input markers must move
     # it.  The stateful step ignores them instead, spread over many groups.
-    both = (order_rows.unionByName(change_rows)
-            .withWatermark("ts", f"{int(lateness_seconds)} seconds"))
+    both = keep_late_rows(order_rows.unionByName(change_rows)
+                          .withWatermark("ts", f"{int(lateness_seconds)} seconds"))
     use_rocksdb_state(spark)
     spread = F.when(F.col("key").isNull(), F.pmod("log_offset", F.lit(KEYLESS_GROUPS))).otherwise(0)
     released = both.withColumn("_spread", spread).groupBy("key", "_spread").transformWithStateInPandas(
@@ -279,9 +243,7 @@ def discounted_orders(spark: SparkSession, enriched_source: str, discounts_sourc
     A static DataFrame keeps the file listing it was built with, so the
     discount changelog is re-read and reduced to its snapshot in every
     micro-batch; each batch sees every discount change written before it
-    started.  Each batch's rows are written once to ``out/batch_id=N``: a
-    replayed batch whose output is already complete is skipped, so a later
-    stream reading ``out`` never sees a batch twice.
+    started.  Each batch's rows count once (:func:`ledgerflow.streaming.common.read_emitted`).
     """
     reader = spark.readStream.schema(_ASOF_OUT)
     if max_files_per_trigger:
@@ -316,7 +278,8 @@ def paid_orders(spark: SparkSession, discounted_source: str, payments_source: st
     reader = spark.readStream.schema(disc_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    orders = (reader.parquet(f"{discounted_source.rstrip('/')}/*")
+    # A stream sees the files of broken-off attempts as well; each order passes once, from whichever comes first.
+    orders = (drop_replayed(reader.parquet(f"{discounted_source.rstrip('/')}/*/attempt=*"))
               .select(*[F.col(c).alias(f"o_{c}") for c in ["ts", *ORDER_FIELDS]])
               .withWatermark("o_ts", grace))
     pay_stream = drop_replayed(read_dump_stream(spark, payments_source, "payment_log",

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from ledgerflow.sources.dumps import RECORD_ID, read_dump_stream
 from ledgerflow.streaming.common import (
-    batch_writer,
     drop_replayed,
-    read_version,
+    keep_late_rows,
     run_available,
     use_rocksdb_state,
 )
 
 DEFAULT_DEDUPE_DELAY_SECONDS = 600
+SEND_BUCKET = 1 << 10
 
 
 def land_records(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -33,49 +37,61 @@ def land_records(spark: SparkSession, source: str, table: str, checkpoint: str,
     return run_available(writer)
 
 
-def dedupe_sends(spark: SparkSession, source: str, out: str, state: str, checkpoint: str,
-                 delay_seconds: int = DEFAULT_DEDUPE_DELAY_SECONDS,
-                 max_files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Store each producer send once, remembering sends only for ``delay_seconds`` of record time.
+class FirstSends(StatefulProcessor):
+    """Passes on every send of a producer's range of send counters once: of one batch's copies, the earliest-positioned.
 
-    Each micro-batch keeps the earliest-positioned row of every
-    ``(producer_id, producer_seq)``, drops the sends remembered from earlier
-    batches, and writes the rest to ``out/batch_id=N``.  The remembered
-    sends (with the greatest record time read so far) are a small table
-    versioned by batch id; entries older than that time minus the delay are
-    forgotten, which bounds it.  A retry arriving later than the delay may
-    pass again, and a row arriving behind the watermark may be missed.
+    The state is a bitmap of the counters already passed on.  A timer drops it once the watermark has passed
+    the range's last record, so nothing stays of producers that went quiet or moved on.
     """
-    send = ["producer_id", "producer_seq"]
-    stream = read_dump_stream(spark, source, "bank_records", max_files_per_trigger)
-    write_out = batch_writer(out)
-    write_state = batch_writer(f"{state}/sends")
-    write_meta = batch_writer(f"{state}/meta")
-
-    def process(batch, batch_id: int) -> None:
-        cols = batch.columns
-        firsts = (batch.groupBy(*send)
-                  .agg(F.min_by(F.struct(*cols), F.struct(*RECORD_ID)).alias("_r"))
-                  .select("_r.*"))
-        known = read_version(spark, f"{state}/sends", batch_id - 1)
-        meta = read_version(spark, f"{state}/meta", batch_id - 1)
-        prev_max = meta.first()["max_ts"] if meta is not None else None
-        fresh = firsts if known is None else firsts.join(known.select(*send), send, "left_anti")
-        fresh = fresh.cache()
-        write_out(fresh.select(*cols), batch_id)
-        batch_max = batch.agg(F.max("ts").alias("m")).first()["m"]
-        new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-        remembered = fresh.select(*send, "ts")
-        if known is not None:
-            remembered = known.unionByName(remembered)
-        if new_max is not None:
-            remembered = remembered.where(
-                F.col("ts") >= F.lit(new_max) - F.make_dt_interval(secs=F.lit(delay_seconds)))
-        write_state(remembered, batch_id)
-        write_meta(spark.createDataFrame([(new_max,)], "max_ts timestamp"), batch_id)
-        fresh.unpersist()
 
-    use_rocksdb_state(spark)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return run_available(writer)
+    def __init__(self, columns: list[str], bucket: int, delay_seconds: int) -> None:
+        self.columns, self.bucket, self.delay = columns, bucket, delay_seconds * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.passed = handle.getValueState("passed", "bits binary, due_ms long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        bits, due = np.zeros(self.bucket, np.uint8), None
+        if self.passed.exists():
+            packed, due = self.passed.get()
+            bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+        first, latest = None, 0
+        for chunk in rows:
+            latest = max(latest, int(chunk["ts"].max().value // 1_000_000))
+            chunk = chunk[bits[chunk["producer_seq"].to_numpy() % self.bucket] == 0]
+            first = (pd.concat([first, chunk]).sort_values(RECORD_ID).drop_duplicates("producer_seq"))
+        bits[first["producer_seq"].to_numpy() % self.bucket] = 1
+        if due is None or latest + self.delay > due:
+            if due is not None:
+                self.handle.deleteTimer(due)
+            due = latest + self.delay
+            self.handle.registerTimer(due)
+        self.passed.update((np.packbits(bits).tobytes(), due))
+        yield first[self.columns]
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.passed.clear()
+        return iter([])
 
+    def close(self) -> None:
+        pass
+
+
+def dedupe_sends(spark: SparkSession, source: str, table: str, checkpoint: str,
+                 delay_seconds: int = DEFAULT_DEDUPE_DELAY_SECONDS, max_files_per_trigger: int | None = 1,
+                 bucket: int = SEND_BUCKET) -> StreamingQuery:
+    """Append each producer send to a table once, remembering sends only for ``delay_seconds`` of record time.
+
+    Retries come at later offsets with the same producer and send counter.  One that comes after the delay may pass again.
+    ``bucket``, a multiple of 8, is how many send counters share one state entry.
+    """
+    stream = read_dump_stream(spark, source, "bank_records", max_files_per_trigger)
+    stream = keep_late_rows(stream.withWatermark("ts", f"{int(delay_seconds)} seconds"))
+    use_rocksdb_state(spark)
+    width = F.lit(int(bucket))
+    group = ((F.col("producer_seq") - F.pmod("producer_seq", width)) / width).cast("long")
+    sends = stream.withColumn("_bucket", group).groupBy("producer_id", "_bucket").transformWithStateInPandas(
+        statefulProcessor=FirstSends(stream.columns, int(bucket), int(delay_seconds)), outputStructType=stream.schema,
+        outputMode="Append", timeMode="EventTime")
+    return run_available(sends.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint))

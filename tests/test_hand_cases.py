@@ -82,3 +82,12 @@ def test_expensive_orders_threshold(spark):
     write_dump(spark, folder, "user_orders", rows)
     got = [r["order_id"] for r in orders.expensive_orders(spark, folder).collect()]
     assert got == ["o3"]
+
+
+def test_lowest_balance_is_reached_first_where_later_ones_equal_it(spark):
+    folder = new_folder()
+    # Made-up amounts: two exact halves around zero, then the same lowest balance again in smaller steps.
+    amounts = [-2e10, 2e10, *[-1e9] * 20]
+    write_dump(spark, folder, "bank_records", [
+        (0, i, at(1), "a", f'{{"user":"a","balance":{x},"timestamp":"2026-02-01T10:00:00"}}', 1, i) for i, x in enumerate(amounts)])
+    assert tuple(bank.lowest_balance(spark, folder).first()) == ("a", -2e10, 0, True)

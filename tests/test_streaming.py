@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import bank, colours, orders
 from ledgerflow.sources.dumps import dump_schema
 from ledgerflow.streaming import balances, joins, landing, tables
+from ledgerflow.streaming.common import batch_writer, read_emitted
 from tests.dumps import at, new_folder, write_dump
 
 
@@ -193,4 +194,71 @@ def test_discounts_apply_once_without_success_markers(spark):
             _forget_last_commit(f"{base}/ck")
     finally:
         settings.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
-    assert [(r["order_id"], r["amount"]) for r in spark.read.parquet(f"{base}/out").collect()] == [("o1", 90.0)]
+    assert [(r["order_id"], r["amount"]) for r in read_emitted(spark, f"{base}/out").collect()] == [("o1", 90.0)]
+
+
+def test_half_written_batch_is_never_read(spark):
+    base = new_folder()
+    batch = spark.range(10)
+    write = batch_writer(base)
+    # What an attempt leaves that broke off after some of its files: a folder that no commit names.
+    batch.limit(5).write.parquet(f"{base}/batch_id=0/attempt=broken")
+    for _ in range(2):
+        write(batch, 0)
+    write(batch.limit(3), 1)
+    emitted = read_emitted(spark, base)
+    assert {r["batch_id"]: r["count"] for r in emitted.groupBy("batch_id").count().collect()} == {0: 10, 1: 3}
+
+
+def test_paid_orders_count_orders_of_broken_attempts_once(spark):
+    base = new_folder()
+    # Made-up discounted order, left by a broken-off attempt and again by the complete one.
+    order = (0, 0, "u1", "o1", "u1", ["p"], 100.0, at(10), "gold", at(9))
+    discounted = spark.createDataFrame([order], joins._ASOF_OUT).selectExpr("*", "10.0D AS discount")
+    discounted.write.parquet(f"{base}/discounted/batch_id=0/attempt=broken")
+    batch_writer(f"{base}/discounted")(discounted, 0)
+    _append(spark, f"{base}/payments", "payment_log", [(0, 0, at(10, 1), "o1", '{"orderId":"o1","status":"PAID"}')], "s0")
+    joins.paid_orders(spark, f"{base}/discounted", f"{base}/payments/*", f"{base}/paid", f"{base}/ck")
+    assert [r["order_id"] for r in joins.read_paid_orders(spark, f"{base}/paid").collect()] == ["o1"]
+
+
+def test_very_late_order_gets_the_profile_of_its_time(spark):
+    base = new_folder()
+
+    def run():
+        joins.orders_with_profile(spark, f"{base}/o/*", f"{base}/p/*", f"{base}/out", f"{base}/ck", lateness_seconds=3600)
+
+    def order(i, ts):
+        return (0, i, ts, "u1", f'{{"orderId":"o{i}","userId":"u1","products":["a"],"amount":{i}}}')
+    # Made-up log: the last order arrives 17 days late, long after the watermark has passed it.
+    changes = [(0, 0, at(8), "u1", "gold"), (0, 1, at(9, day=3), "u1", "silver"), (0, 2, at(9, day=19), "u1", "basic")]
+    _append(spark, f"{base}/p", "profile_changes", changes, "s0")
+    _append(spark, f"{base}/o", "user_orders", [order(0, at(10)), order(1, at(10, day=20))], "s0")
+    run()
+    _append(spark, f"{base}/o", "user_orders", [order(2, at(11, day=20))], "s1")
+    run()
+    _append(spark, f"{base}/o", "user_orders", [order(3, at(10, day=3)), order(4, at(7))], "s2")
+    run()
+    got = {r["order_id"]: r["profile"] for r in spark.read.parquet(f"{base}/out").collect()}
+    assert got == {"o0": "gold", "o3": "silver"}
+    joins.finish_input(spark, f"{base}/p", "profile_changes", run)
+    got = sorted((r["order_id"], r["profile"]) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == [("o0", "gold"), ("o1", "basic"), ("o2", "basic"), ("o3", "silver")]
+
+
+def test_streamed_sends_are_stored_once_and_forgotten(spark):
+    base = new_folder()
+
+    def send(offset, ts, producer, seq):
+        return (0, offset, ts, "a", "{}", producer, seq)
+    # Made-up sends: retries in the same batch, in the next one, and long after the delay.
+    slices = [[send(1, at(10, 1), 7, 0), send(0, at(10), 7, 0), send(2, at(10, 2), 7, 1), send(3, at(10, 2), 8, 5000)],
+              [send(4, at(10, 2), 7, 1), send(5, at(10, 3), 7, 2)], [send(6, at(15), 9, 0)], [send(7, at(15, 1), 9, 1)],
+              [send(8, at(15, 2), 7, 0), send(9, at(15, 2), 9, 0)]]
+    for i, rows in enumerate(slices):
+        _append(spark, f"{base}/src", "bank_records", rows, f"s{i}")
+        landing.dedupe_sends(spark, f"{base}/src/*", f"{base}/out", f"{base}/ck")
+        if i == 1:
+            _forget_last_commit(f"{base}/ck")
+    # The retry at offset 8 passes: its first send was forgotten after ten minutes.
+    assert sorted(r["log_offset"] for r in spark.read.parquet(f"{base}/out").collect()) == [0, 2, 3, 5, 6, 7, 8]
