@@ -155,3 +155,19 @@ def running_total(df: DataFrame, *, key: str, order: str, amount: str, bucket: C
     if exact:
         cols.append(F.coalesce(F.col("_rx"), F.lit(0).cast(EXACT)).alias(exact))
     return out.select(*cols)
+
+
+def exact_median(df: DataFrame, *, key: str, value: str, out: str = "median", width: float = 10.0) -> DataFrame:
+    """Each key's exact median of ``value``: the middle value, or the mean of the two middle ones.
+
+    Equal values are counted first.  The running count that finds the middle is split by ranges of ``width``, so
+    neither a key's rows nor its distinct values gather in one task.  Rows with a null value don't count.
+    """
+    counts = (df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key, value)
+              .agg(F.count("*").cast("double").alias("_n")))
+    upto = running_total(counts, key=key, order=value, amount="_n", bucket=F.floor(F.col(value) / width), total="_upto")
+    totals = counts.groupBy(key).agg(F.sum("_n").alias("_all"))
+    middle = (F.col("_all") + 1) / 2
+    hit = (F.col("_upto") >= F.floor(middle)) & (F.col("_upto") - F.col("_n") < F.ceil(middle))
+    return (upto.join(totals, key).where(hit).groupBy(key)
+            .agg(((F.min(value) + F.max(value)) / 2).alias(out)))

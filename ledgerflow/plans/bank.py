@@ -7,7 +7,7 @@ record key, never by the JSON ``user``; keys are exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from ledgerflow.functions.json_codec import (
 from ledgerflow.functions.money import combine, exact_part, exact_sum, spill_part
 from ledgerflow.functions.text import audit_line, double_text, utc_date
 from ledgerflow.operators.fold import ordered_fold
-from ledgerflow.operators.sequence import DEFAULT_OFFSET_BUCKET, offset_bucket, running_total
+from ledgerflow.operators.sequence import DEFAULT_OFFSET_BUCKET, exact_median, offset_bucket, running_total
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources.dumps import RECORD_ID, distinct_records, read_dump
@@ -159,25 +159,17 @@ def bank_balances(spark: SparkSession, dump_dir: str, out_dir: str | None = None
     """Balances as text per user, after strict validation of every record.
 
     Any record that does not decode (null keys included) stops the job with
-    an error quoting its value, and nothing is written.  The check rides on
-    the balance aggregation: each key's group, the null key's included,
-    counts its failures and keeps one failing value, so validating costs no
-    extra pass over the log.  Only after the (small) per-key result is
-    checked are the balances and the audit lines written.
+    an error quoting its value, and no balances are written.  The log is decoded once, into
+    a staged table; Spark counts the failures while it writes that.  Balances and audit lines then come from the table.
     """
     base = out_dir or fresh_dir(spark, "bank-balances")
-    rows = decoded(spark, dump_dir, with_value=True)
-    per_key = (rows.groupBy("key")
-               .agg(exact_sum(F.col("balance")).alias("balance"),
-                    F.count_if(~F.col("ok")).alias("n_bad"),
-                    F.min_by(F.coalesce(F.col("value"), F.lit("null")),
-                             F.when(~F.col("ok"), F.struct(*RECORD_ID))).alias("bad_value"))
-               .checkpoint())
-    failed = per_key.where(F.col("n_bad") > 0).select("bad_value").limit(1).collect()
-    if failed:
-        raise InvalidRecordError(f"bank record does not decode: {failed[0]['bad_value']}")
-    balances = per_key.where(F.col("key").isNotNull()).select(
-        F.col("key").alias("user"), "balance", double_text(F.col("balance")).alias("balance_text"))
+    seen = Observation("validity")
+    checked = decoded(spark, dump_dir, with_value=True).observe(seen, F.count_if(~F.col("ok")).alias("invalid"))
+    rows = spark.read.parquet(write_table(checked, f"{base}/_decoded"))
+    if seen.get["invalid"]:
+        raise InvalidRecordError(f"bank record does not decode: {rows.where('not ok').first()['value'] or 'null'}")
+    balances = (rows.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("user")).agg(exact_sum(F.col("balance")).alias("balance"))
+                .withColumn("balance_text", double_text(F.col("balance"))))
     write_table(balances, f"{base}/balances")
     write_table(_audit(rows), f"{base}/audit")
     return spark.read.parquet(f"{base}/balances")
@@ -376,21 +368,27 @@ def _book(account: tuple[float, bool], amount: float) -> tuple[float, bool]:
     return (balance, True) if balance >= 0 else (account[0], False)
 
 
-def book_transactions(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """Each user's valid sends booked in log order; withdrawals beyond the balance are refused.
+def transactions(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Valid records of every user with their ``amount``, each send once.
 
-    A refusal changes what can be booked later, so a user's amounts can't be summed in parts: they
-    pass one after another through a fold that remembers only the balance.  Payloads are decoded
-    before retried sends collapse, so no payload text is shuffled.
+    Payloads are decoded before retried sends collapse, so no payload text is shuffled.
     """
     raw = _raw(spark, dump_dir).select(*RECORD_ID, "producer_id", "producer_seq", "key", "value")
     rows = with_decoded(raw, BANK_FIELDS).select(
         *RECORD_ID, "producer_id", "producer_seq", F.col("key").alias("user"), F.col("_d.balance").alias("amount"),
         F.col("_d").isNotNull().alias("ok"))
-    sends = (rows.groupBy("producer_id", "producer_seq")
-             .agg(F.min_by(F.struct(*RECORD_ID, "user", "amount", "ok"), F.struct(*RECORD_ID)).alias("_r"))
-             .select("_r.*").where("ok").drop("ok"))
-    booked = ordered_fold(sends, key="user", order=RECORD_ID, value="amount", init=(0.0, True), step=_book,
+    return (rows.groupBy("producer_id", "producer_seq")
+            .agg(F.min_by(F.struct(*RECORD_ID, "user", "amount", "ok"), F.struct(*RECORD_ID)).alias("_r"))
+            .select("_r.*").where("ok").drop("ok"))
+
+
+def book_transactions(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Each user's valid sends booked in log order; withdrawals beyond the balance are refused.
+
+    A refusal changes what can be booked later, so a user's amounts can't be summed in parts: they
+    pass one after another through a fold that remembers only the balance.
+    """
+    booked = ordered_fold(transactions(spark, dump_dir), key="user", order=RECORD_ID, value="amount", init=(0.0, True), step=_book,
                           out="account", out_type=T.DataType.fromDDL("balance double, booked boolean"))
     return booked.select(*RECORD_ID, "user", "amount", "account.booked", "account.balance")
 
@@ -410,3 +408,24 @@ WITH RECURSIVE t AS MATERIALIZED (
 )
 SELECT log_partition, log_offset, user, amount, booked, balance FROM b
 """
+
+
+# ---------------------------------------------------------------- fraud review
+
+def unusual_transactions(spark: SparkSession, dump_dir: str, factor: float = 10.0) -> DataFrame:
+    """Transactions whose distance from the user's median amount exceeds ``factor`` times the median of such distances."""
+    rows = transactions(spark, dump_dir).where(F.col("user").isNotNull())
+    rows = rows.join(exact_median(rows, key="user", value="amount", out="usual"), "user")
+    rows = rows.withColumn("distance", F.abs(F.col("amount") - F.col("usual")))
+    rows = rows.join(exact_median(rows, key="user", value="distance", out="spread"), "user")
+    return rows.where(F.col("distance") > factor * F.col("spread")).select(*RECORD_ID, "user", "amount", "usual", "spread")
+
+
+UNUSUAL_TRANSACTIONS_SQL = f"""
+WITH t AS (
+  SELECT log_partition, log_offset, key AS user, {duck.number('$.balance')} AS amount
+  FROM ({DEDUPE_RETRIES_SQL}) WHERE key IS NOT NULL AND {duck.BANK_OK}
+), u AS (SELECT *, median(amount) OVER (PARTITION BY user) AS usual FROM t),
+s AS (SELECT *, median(abs(amount - usual)) OVER (PARTITION BY user) AS spread FROM u)
+SELECT log_partition, log_offset, user, amount, usual, spread FROM s WHERE abs(amount - usual) > 10 * spread
+"""

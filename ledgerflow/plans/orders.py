@@ -22,7 +22,14 @@ from ledgerflow.operators.interval import interval_join
 from ledgerflow.operators.lookup import sized_broadcast
 from ledgerflow.operators.sequence import DEFAULT_TIME_BUCKET, asof_lookup
 from ledgerflow.plans import duck
-from ledgerflow.plans.profiles import CURRENT_DISCOUNTS_SQL, DISCOUNTS, PROFILES, discount_snapshot
+from ledgerflow.plans.profiles import (
+    CURRENT_DISCOUNTS_SQL,
+    DISCOUNT_OK,
+    DISCOUNTS,
+    PROFILES,
+    discount_snapshot,
+    valid_discount_changes,
+)
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources.dumps import RECORD_ID, distinct_records, read_dump
 from ledgerflow.sources.sinks import write_table
@@ -373,6 +380,91 @@ FROM o FULL JOIN p ON order_id = key
 """
 
 
+# ---------------------------------------------------------------- audits of the paid-orders job
+
+def discount_audit(spark: SparkSession, dump_dir: str, bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
+    """Orders with a profile: the newest discount, which they get, beside the one in force when they were placed.
+
+    ``finding`` is ``order_lost`` where only the old one exists (the order is then dropped), ``not_due`` where only
+    the newest does, ``different`` or ``same``.
+    """
+    placed = with_profile(orders(spark, dump_dir, ["order_id"]), read_dump(spark, dump_dir, PROFILES), bucket_seconds)
+    changes = read_dump(spark, dump_dir, DISCOUNTS)
+    updates = valid_discount_changes(changes).select(F.col("key").alias("_dkey"), F.col("ts").alias("_dts"), F.col("log_offset").alias("_doff"),
+                                                     F.col("_d.amount").alias("in_force"))
+    then = asof_lookup(placed, updates, left_key="profile", right_key="_dkey", left_time="ts", right_time="_dts",
+                       right_order="_doff", payload=["in_force"], bucket_seconds=bucket_seconds)
+    newest = sized_broadcast(discount_snapshot(changes).select("profile_key", F.col("amount").alias("applied")))
+    both = (then.withColumn("in_force", F.col("match.in_force"))
+            .join(newest, F.col("profile") == F.col("profile_key"), "left"))
+    finding = (F.when(F.col("applied").eqNullSafe(F.col("in_force")), "same").when(F.col("applied").isNull(), "order_lost")
+               .when(F.col("in_force").isNull(), "not_due").otherwise("different"))
+    return both.select(*RECORD_ID, "key", "order_id", "profile", "applied", "in_force", finding.alias("finding"))
+
+
+DISCOUNT_AUDIT_SQL = f"""
+WITH wp AS ({ORDERS_WITH_PROFILE_SQL}), d AS ({CURRENT_DISCOUNTS_SQL}), t AS (
+  SELECT log_partition, log_offset, ts FROM ({ORDERS_SQL})
+), u AS (
+  SELECT key, ts, log_offset, CASE WHEN value IS NOT NULL THEN {duck.number('$.amount')} END AS amount
+  FROM discount_changes WHERE key IS NOT NULL AND (value IS NULL OR {DISCOUNT_OK})
+), f AS (
+  SELECT wp.log_partition, wp.log_offset, arg_max({{'amount': u.amount}}, (u.ts, u.log_offset)) AS m
+  FROM wp JOIN t USING (log_partition, log_offset) JOIN u ON u.key = wp.profile AND u.ts <= t.ts
+  GROUP BY ALL
+)
+SELECT wp.log_partition, wp.log_offset, wp.key, wp.order_id, wp.profile, d.amount AS applied, f.m.amount AS in_force,
+       CASE WHEN d.amount IS NOT DISTINCT FROM f.m.amount THEN 'same' WHEN d.amount IS NULL THEN 'order_lost'
+            WHEN f.m.amount IS NULL THEN 'not_due' ELSE 'different' END AS finding
+FROM wp LEFT JOIN d ON wp.profile = d.profile_key LEFT JOIN f USING (log_partition, log_offset)
+"""
+
+
+def order_outcomes(spark: SparkSession, dump_dir: str, status: str = "PAID", window_seconds: int = MATCH_WINDOW_SECONDS,
+                   bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
+    """Why every order record did or did not become a paid order: the first step at which it fell out.
+
+    ``outcome`` is ``undecodable``, ``no_user``, ``no_profile``, ``no_discount``, ``no_payment`` (none names the order),
+    ``outside_window``, ``not_paid`` or ``paid``; ``payments`` counts the paid orders that it gave.
+    """
+    rows = decoded_orders(spark, dump_dir, ["order_id"])
+    changes = read_dump(spark, dump_dir, PROFILES).select(F.col("key").alias("_pkey"), F.col("ts").alias("_pts"),
+                                                          F.col("log_offset").alias("_poff"), F.col("value").alias("profile"))
+    rows = asof_lookup(rows, changes, left_key="key", right_key="_pkey", left_time="ts", right_time="_pts",
+                       right_order="_poff", payload=["profile"], bucket_seconds=bucket_seconds).withColumn("profile", F.col("match.profile"))
+    newest = sized_broadcast(discount_snapshot(read_dump(spark, dump_dir, DISCOUNTS)).select("profile_key", F.col("amount").alias("discount")))
+    paying = payments(spark, dump_dir)
+    near = (match_payments(rows.select(*RECORD_ID, "ts", "order_id"), paying, window_seconds)
+            .groupBy(*[F.col(f"o_{c}").alias(c) for c in RECORD_ID])
+            .agg(F.count("*").alias("near"), F.count_if(F.col("p_status") == status).alias("paid")))
+    named = paying.select(F.col("key").alias("order_id"), F.lit(True).alias("named")).distinct()
+    all_ = (rows.join(newest, F.col("profile") == F.col("profile_key"), "left")
+            .join(named, "order_id", "left").join(near, RECORD_ID, "left"))
+    outcome = (F.when(~F.col("_ok"), "undecodable").when(F.col("key").isNull(), "no_user").when(F.col("profile").isNull(), "no_profile")
+               .when(F.col("discount").isNull(), "no_discount").when(F.col("named").isNull(), "no_payment")
+               .when(F.col("near").isNull(), "outside_window").when(F.col("paid") == 0, "not_paid").otherwise("paid"))
+    count = F.when(outcome == "paid", F.col("paid")).otherwise(F.lit(0).cast("long"))
+    return all_.select(*RECORD_ID, "key", "order_id", outcome.alias("outcome"), count.alias("payments"))
+
+
+ORDER_OUTCOMES_SQL = f"""
+WITH r AS ({DECODE_ORDERS_SQL}), wp AS ({ORDERS_WITH_PROFILE_SQL}), dc AS ({DISCOUNTED_ORDERS_SQL}), p AS ({PAYMENTS_SQL}),
+n AS (
+  SELECT r.log_partition, r.log_offset, count(*) AS named,
+         count(*) FILTER (p.ts BETWEEN r.ts - INTERVAL 5 MINUTE AND r.ts + INTERVAL 5 MINUTE) AS near,
+         count(*) FILTER (p.ts BETWEEN r.ts - INTERVAL 5 MINUTE AND r.ts + INTERVAL 5 MINUTE AND status = 'PAID') AS paid
+  FROM r JOIN p ON p.key = r.order_id GROUP BY ALL
+), o AS (
+  SELECT r.*, CASE WHEN r.order_id IS NULL THEN 'undecodable' WHEN r.key IS NULL THEN 'no_user' WHEN wp.profile IS NULL THEN 'no_profile'
+                   WHEN dc.profile IS NULL THEN 'no_discount' WHEN named IS NULL THEN 'no_payment' WHEN near = 0 THEN 'outside_window'
+                   WHEN paid = 0 THEN 'not_paid' ELSE 'paid' END AS outcome, paid
+  FROM r LEFT JOIN wp USING (log_partition, log_offset) LEFT JOIN dc USING (log_partition, log_offset)
+  LEFT JOIN n USING (log_partition, log_offset)
+)
+SELECT log_partition, log_offset, key, order_id, outcome, CASE WHEN outcome = 'paid' THEN paid ELSE 0 END AS payments FROM o
+"""
+
+
 # ---------------------------------------------------------------- reports
 
 def daily_sales_by_profile(spark: SparkSession, dump_dir: str) -> DataFrame:

@@ -142,15 +142,18 @@ WHERE rn = 1 AND value IS NOT NULL
 
 # ---------------------------------------------------------------- discounts
 
-def discount_snapshot(changes: DataFrame) -> DataFrame:
-    """Current discount per profile key of a discount changelog.
+def valid_discount_changes(changes: DataFrame) -> DataFrame:
+    """Changes that count, with their content ``_d``: a null value (delete) or a decodable ``{profile, amount}``.
 
-    Only valid updates count: a null value (delete) or a decodable
-    ``{profile, amount}``; anything else neither updates nor deletes.
+    Anything else neither updates nor deletes.
     """
-    valid = (with_decoded(changes, DISCOUNT_FIELDS)
-             .where(F.col("value").isNull() | F.col("_d").isNotNull()))
-    latest = latest_per_key(valid, "key", ["log_offset"])
+    return (with_decoded(changes, DISCOUNT_FIELDS)
+            .where(F.col("value").isNull() | F.col("_d").isNotNull()))
+
+
+def discount_snapshot(changes: DataFrame) -> DataFrame:
+    """Current discount per profile key of a discount changelog."""
+    latest = latest_per_key(valid_discount_changes(changes), "key", ["log_offset"])
     return latest.where(F.col("_d").isNotNull()).select(
         F.col("key").alias("profile_key"), F.col("_d.profile").alias("profile"),
         F.col("_d.amount").alias("amount"))
@@ -161,13 +164,13 @@ def current_discounts(spark: SparkSession, dump_dir: str) -> DataFrame:
     return discount_snapshot(read_dump(spark, dump_dir, DISCOUNTS))
 
 
-_DISCOUNT_OK = f"({duck.is_string('$.profile')} AND {duck.is_number('$.amount')})"
+DISCOUNT_OK = f"({duck.is_string('$.profile')} AND {duck.is_number('$.amount')})"
 
 CURRENT_DISCOUNTS_SQL = f"""
 SELECT key AS profile_key, {duck.string('$.profile')} AS profile, {duck.number('$.amount')} AS amount
 FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY log_offset DESC) AS rn
       FROM discount_changes
-      WHERE key IS NOT NULL AND (value IS NULL OR {_DISCOUNT_OK}))
+      WHERE key IS NOT NULL AND (value IS NULL OR {DISCOUNT_OK}))
 WHERE rn = 1 AND value IS NOT NULL
 """
 

@@ -42,6 +42,9 @@ JOBS = [
     (orders.order_reconciliation, orders.ORDER_RECONCILIATION_SQL),
     (orders.daily_sales_by_profile, orders.DAILY_SALES_BY_PROFILE_SQL),
     (orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (orders.discount_audit, orders.DISCOUNT_AUDIT_SQL),
+    (orders.order_outcomes, orders.ORDER_OUTCOMES_SQL),
+    (bank.unusual_transactions, bank.UNUSUAL_TRANSACTIONS_SQL),
 ]
 
 
