@@ -71,7 +71,8 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
 
     ``documents`` has ``doc_id`` and ``text``; ``trusted`` has the ids of trusted texts.  The corpus multinomial counts every text, the
     target's a random ``TRUSTED`` of the trusted ones, or all if fewer; their ids are few enough to be broadcast, so no text is shuffled.
-    Both are smoothed by one.  Without trusted texts all ratios are zero.
+    The corpus counts are smoothed by one; the target is drawn towards the corpus, so that few trusted texts say little.  Without
+    any, all ratios are zero.
     """
     def counts(rows: DataFrame) -> dict[int, int]:
         # The outer form keeps the optimizer from cutting n-grams a second time to skip empty texts.
@@ -82,8 +83,9 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     target, raw = counts(documents.join(F.broadcast(drawn), "doc_id", "left_semi")), counts(documents)
     if not target:
         return [0.0] * BUCKETS
-    sums = [sum(c.values()) + BUCKETS for c in (target, raw)]
-    return [log((target.get(i, 0) + 1) / sums[0]) - log((raw.get(i, 0) + 1) / sums[1]) for i in range(BUCKETS)]
+    seen, total = sum(target.values()), sum(raw.values())
+    chances = [(raw.get(i, 0) + 1) / (total + BUCKETS) for i in range(BUCKETS)]
+    return [log((target.get(i, 0) + BUCKETS * chance) / (seen + BUCKETS) / chance) for i, chance in enumerate(chances)]
 
 
 def judge(documents: DataFrame, trusted: DataFrame, least: float = LEAST) -> DataFrame:
