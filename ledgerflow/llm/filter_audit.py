@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from itertools import permutations
 from math import factorial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,14 +85,20 @@ def word_numbers(words: DataFrame) -> Callable[[Column], Column]:
     return lambda word: F.coalesce(F.nullif(F.array_position(listed, word), F.lit(0)) - 1, word_hash(word))
 
 
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            rows, starts, counts = (batch.column(c)[i].values for c in ("rows", "starts", "counts"))
+            starts, before = starts.to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(counts.to_numpy(), dtype=np.int64)])
+            yield pa.RecordBatch.from_arrays([rows, pa.array(np.diff(before[starts])), pa.array(np.diff(starts))],
+                                             ["row", "n_words", "n_distinct"])
+
+
 def row_totals(matrix: DataFrame) -> DataFrame:
     """For every document of a term matrix: its other columns, the sum of its row and how many entries that has."""
-    def total(row: Column, i: Column) -> Column:
-        start, filled = F.get("starts", i), F.get("starts", i + 1) - F.get("starts", i)
-        summed = F.aggregate(F.slice("counts", start + 1, filled), F.lit(0).cast("long"), lambda s, n: s + n)
-        return F.struct(row.alias("row"), summed.alias("n_words"), filled.cast("long").alias("n_distinct"))
-
-    return matrix.select(F.explode(F.transform("rows", total)).alias("t")).select("t.row.*", "t.n_words", "t.n_distinct")
+    row_type = matrix.schema["rows"].dataType.elementType.simpleString()
+    return (matrix.select("rows", "starts", "counts").mapInArrow(_totals, f"row {row_type}, n_words long, n_distinct long")
+            .select("row.*", "n_words", "n_distinct"))
 
 
 def interactions(failures: DataFrame, filters: str) -> DataFrame:
