@@ -21,6 +21,8 @@ from ledgerflow.llm import tables
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Labelled URLs that the trees learn from, at most.
 LEARNED_FROM = 20_000
+#: Parts of the labelled URLs whose statistics are kept from each other.
+FOLDS = 5
 TREES, DEPTH = 12, 4
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "host_parts", "host_length", "path_length", "suffix_blocked", "folder_blocked"]
 
@@ -61,14 +63,22 @@ def _spelling(urls: DataFrame) -> DataFrame:
             .withColumn("folder", F.regexp_extract("path", "^/[^/]*", 0)))
 
 
-def _with_statistics(urls: DataFrame, labelled: DataFrame) -> DataFrame:
+def _with_statistics(urls: DataFrame, labelled: DataFrame, from_others: bool = False) -> DataFrame:
     """Add how often labelled URLs with the same host ending or first folder are blocked.
 
-    Endings and folders that no labelled URL has get the middle value.
+    Endings and folders that no labelled URL has get the middle value.  ``from_others`` is for URLs to learn from: each
+    gets its shares from labelled URLs of other folds only.  Else a folder that occurs once would give its URL's label away.
     """
+    fold = F.pmod(F.xxhash64("url"), F.lit(FOLDS))
     for name in ("suffix", "folder"):
-        blocked = labelled.groupBy(name).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias(f"{name}_blocked"))
-        urls = urls.join(blocked, name, "left").na.fill(0.5, [f"{name}_blocked"])
+        known = labelled.groupBy(name).agg(F.sum("label").alias("_sum"), F.count("*").alias("_n"))
+        urls = urls.join(known, name, "left")
+        if from_others:
+            own = labelled.groupBy(name, fold.alias("_fold")).agg(F.sum("label").alias("_own_sum"), F.count("*").alias("_own_n"))
+            urls = (urls.withColumn("_fold", fold).join(own, [name, "_fold"], "left")
+                    .withColumn("_sum", F.col("_sum") - F.col("_own_sum")).withColumn("_n", F.col("_n") - F.col("_own_n")))
+        share = F.coalesce((F.col("_sum") + 1) / (F.col("_n") + 2), F.lit(0.5))
+        urls = urls.withColumn(f"{name}_blocked", share).drop("_sum", "_n", "_fold", "_own_sum", "_own_n")
     return urls
 
 
@@ -87,13 +97,15 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
         other = F.lit(1.0 if 1.0 in counts else 0.0)
         scored = urls.withColumn("score", other)
     else:
-        share = min(1.0, LEARNED_FROM / sum(counts.values()))
+        # Both verdicts fill half the sample if they can; weights restore how frequent they are.
+        shares = {label: min(1.0, LEARNED_FROM / 2 / n) for label, n in counts.items()}
+        weight = F.when(F.col("label") == 1, 1 / shares[1.0]).otherwise(1 / shares[0.0])
         features = VectorAssembler(inputCols=FEATURES, outputCol="features")
         described = features.transform(_with_statistics(urls, labelled))
         # Drawn before the joins and sorted after them, so that the same table gives the same trees.
-        sample = features.transform(_with_statistics(labelled.sample(share, seed=5), labelled))
-        sample = tables.keep(sample.orderBy("url", "page_id").select("features", "label"))
-        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=5).fit(sample)
+        sample = features.transform(_with_statistics(labelled.sampleBy("label", shares, seed=5), labelled, from_others=True))
+        sample = tables.keep(sample.orderBy("url", "page_id").select("features", "label", weight.alias("weight")))
+        model = GBTClassifier(weightCol="weight", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=5).fit(sample)
         scored = model.transform(described).withColumn("score", vector_to_array("probability")[1])
     by_rule = F.when(F.col("label") == 1, "block").when(F.col("label") == 0, "allow")
     return scored.select("page_id", "host", "path", "rule", F.coalesce(by_rule, F.when(F.col("score") >= 0.5, "block").otherwise("allow")).alias("verdict"), "score")

@@ -83,3 +83,17 @@ def test_urls_follow_rules_or_learned_verdicts(spark):
     learned = [rows[8 + i]["verdict"] for i, u in enumerate(made) if ".net/de/" in u]
     assert learned.count("block") > len(learned) / 2
     assert {r["verdict"] for r in urls.judge(pages.where("page_id < 4")).collect()} == {"allow"} and urls.judge(pages.limit(0)).count() == 0
+
+
+def test_urls_do_not_learn_from_their_own_label(spark):
+    # Made-up URLs, each in a folder of its own. Digits in its name go with the verdict of nine in ten.
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(4000):
+        host = "xyzz"[i % 4]
+        digits = rng.random() < {"x": 0.1, "y": 0.9}.get(host, 0.5)
+        name = "".join(rng.choice(list("0123456789" if digits else "abcdefghij"), 8))
+        rows.append((i, f"http://{host}.example/{name}/page", bool(digits)))
+    pages = spark.createDataFrame(rows, "page_id long, url string, digits boolean")
+    judged = urls.judge(pages, {"x.example/": "allow", "y.example/": "block"}).where("rule is null").join(pages, "page_id")
+    assert judged.where("(verdict = 'block') = digits").count() >= 0.85 * judged.count() > 0
