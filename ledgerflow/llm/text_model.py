@@ -26,9 +26,9 @@ FREQUENT = 200_000
 OWN_CLASS, CLASSES = 150, 256
 END = CLASSES - 1
 SMOOTHING = 0.1
-STATES, ROUNDS, SHARES = 8, 10, 4
-#: Training cuts long texts into stretches of this many tokens; scoring doesn't.
-STRETCH = 256
+STATES, ROUNDS = 8, 6
+#: Tokens whose chances a training task holds in memory at a time.
+POSITIONS = 4_000_000
 
 
 def _ending(word: bytes) -> int:
@@ -64,10 +64,13 @@ class Words:
                 break
             least = r["band"]
         top = [] if least is None else sorted(counts.where(band >= least).collect(), key=lambda r: (-r["n"], r["word"]))
-        self.rows = {r["word"].encode(): i for i, r in enumerate(top)}
+        # Words with a class of their own come first, however many words are as frequent as they.
+        first = counts.orderBy(F.desc("n"), "word").limit(OWN_CLASS).collect()
+        known = {r["word"].encode(): r["n"] for r in [*first, *top]}
+        self.rows = {w: i for i, w in enumerate(known)}
         own = list(self.rows)[:OWN_CLASS]
         self.classes = np.array([i if i < OWN_CLASS else _ending(w) for w, i in self.rows.items()], np.uint8)
-        self.counts = np.array([r["n"] for r in top], np.float64)
+        self.counts = np.array(list(known.values()), np.float64)
         rest = (counts.where(~F.col("word").isin([w.decode() for w in own])).groupBy(_ending_column().alias("class"))
                 .agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect())
         self.total, self.distinct = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -92,34 +95,57 @@ class LatentStates:
         self.move = np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES)
         self.emit = rng.dirichlet(np.full(CLASSES, 5.0), STATES)
 
-    def expected(self, stretches: list[np.ndarray]) -> np.ndarray:
-        """Expected start, transition and emission counts over the sequences, in one vector."""
-        stretches = sorted(stretches, key=len, reverse=True)
-        sizes = np.array([len(s) for s in stretches])
-        live = (np.arange(sizes[0])[:, None] < sizes).sum(1)
-        seen = np.zeros((sizes[0], len(sizes)), np.uint8)
-        for i, s in enumerate(stretches):
-            seen[:len(s), i] = s
+    def expected(self, texts: list[np.ndarray], positions: int = POSITIONS) -> np.ndarray:
+        """Expected start, transition and emission counts over whole class sequences, none of them empty, in one vector.
+
+        At most about ``positions`` chances are held at a time: longer ones are handled in blocks, last block first.  Of
+        each block only the chances just before it are kept; the others are then computed again.
+        """
+        texts = sorted(texts, key=len, reverse=True)
+        sizes = np.array([len(t) for t in texts])
+        begin, flat = np.cumsum(sizes) - sizes, np.concatenate(texts)
+        live = np.searchsorted(-sizes, -np.arange(sizes[0]))
+        edges = [*np.flatnonzero(np.diff(np.cumsum(live) // positions, prepend=-1)), len(live)]
         move, emit = self.move.astype(np.float32), np.ascontiguousarray(self.emit.T, np.float32)
-        ahead, scale = np.zeros((*seen.shape, STATES), np.float32), np.ones(seen.shape, np.float32)
-        for t, n in enumerate(live):
-            now = (ahead[t - 1, :n] @ move if t else self.start.astype(np.float32)) * emit[seen[t, :n]]
-            scale[t, :n] = now.sum(1)
-            ahead[t, :n] = now / scale[t, :n, None]
-        behind = np.ones((len(sizes), STATES), np.float32)
-        moves, emits = np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES))
-        for t in range(len(live) - 1, -1, -1):
-            n = live[t]
-            share = ahead[t, :n] * behind[:n]
-            if t:
-                follows = emit[seen[t, :n]] * behind[:n] / scale[t, :n, None]
-                moves += ahead[t - 1, :n].T @ follows
-                behind[:n] = follows @ move.T
-            ahead[t, :n] = share
-        inside = np.arange(sizes[0])[:, None] < sizes
-        for k in range(STATES):
-            emits[k] = np.bincount(seen[inside], ahead[..., k][inside], CLASSES)
-        return np.concatenate([ahead[0].sum(0), (moves * self.move).ravel(), emits.ravel()])
+
+        def forward(now: np.ndarray, a: int, b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Chances of the states at positions ``a`` to ``b``, their scales and the classes there."""
+            size, at = live[a:b].sum(), 0
+            chances, scale, seen = np.empty((size, STATES), np.float32), np.empty(size, np.float32), np.empty(size, np.uint8)
+            for t in range(a, b):
+                here = slice(at, at := at + live[t])
+                seen[here] = flat[begin[:live[t]] + t]
+                now = (now[:live[t]] @ move if t else now) * emit[seen[here]]
+                scale[here] = now.sum(1)
+                now /= scale[here, None]
+                chances[here] = now
+            return chances, scale, seen
+
+        before = [np.tile(self.start.astype(np.float32), (len(texts), 1))]
+        for a, b in zip(edges, edges[1:], strict=False):
+            block = forward(before[-1], a, b)
+            before.append(block[0][-live[b - 1]:].copy())
+        behind = np.ones((len(texts), STATES), np.float32)
+        starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES))
+        for i in range(len(edges) - 2, -1, -1):
+            a, b = edges[i], edges[i + 1]
+            chances, scale, seen = block if b == len(live) else forward(before[i], a, b)
+            at = len(chances)
+            for t in range(b - 1, a - 1, -1):
+                n, end = live[t], at
+                at -= n
+                share = chances[at:end] * behind[:n]
+                if t:
+                    last = chances[at - live[t - 1]:at] if t > a else before[i]
+                    follows = emit[seen[at:end]] * behind[:n] / scale[at:end, None]
+                    moves += last[:n].T @ follows
+                    behind[:n] = follows @ move.T
+                else:
+                    starts = share.sum(0)
+                chances[at:end] = share
+            for k in range(STATES):
+                emits[k] += np.bincount(seen, chances[:, k], CLASSES)
+        return np.concatenate([starts, (moves * self.move).ravel(), emits.ravel()])
 
     def learn(self, counts: np.ndarray) -> None:
         """Take over expected counts, each with a little added."""
@@ -173,32 +199,27 @@ def _classified(docs: DataFrame, held_out: Column, words) -> DataFrame:
 
 
 def _train(texts: DataFrame) -> LatentStates:
-    """Baum-Welch; each round sees another quarter of the training texts, and the last one sees them all."""
+    """Baum-Welch; every round counts all training texts, each from its start to its end."""
     states = LatentStates()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: np.ndarray | None = None
-        waiting: list[np.ndarray] = []
+        total, waiting, size = np.zeros(STATES + STATES ** 2 + STATES * CLASSES), [], 0
         for batch in batches:
             for data in batch["classes"]:
-                symbols = np.frombuffer(data, np.uint8)
-                waiting += [symbols[i:i + STRETCH] for i in range(0, len(symbols), STRETCH)]
-                if len(waiting) >= 4000:
-                    total, waiting = states.expected(waiting) + (0 if total is None else total), []
+                waiting.append(np.frombuffer(data, np.uint8))
+                size += len(data)
+                if size >= POSITIONS // 2:
+                    total, waiting, size = total + states.expected(waiting), [], 0
         if waiting:
-            total = states.expected(waiting) + (0 if total is None else total)
-        if total is not None:
+            total += states.expected(waiting)
+        if total.any():
             yield pd.DataFrame({"slot": np.arange(len(total)), "value": total})
 
-    for turn in range(ROUNDS):
-        own = texts.where(~F.col("held_out"))
-        if turn < ROUNDS - 1:
-            own = own.where(F.pmod(F.xxhash64("row"), F.lit(SHARES)) == turn % SHARES)
-        sums = own.select("classes").mapInPandas(count, "slot int, value double").groupBy("slot").agg(F.sum("value").alias("value")).collect()
+    for _ in range(ROUNDS):
+        sums = (texts.where(~F.col("held_out")).select("classes").mapInPandas(count, "slot int, value double")
+                .groupBy("slot").agg(F.sum("value").alias("value")).orderBy("slot").collect())
         if sums:
-            totals = np.zeros(STATES + STATES ** 2 + STATES * CLASSES)
-            totals[[r["slot"] for r in sums]] = [r["value"] for r in sums]
-            states.learn(totals)
+            states.learn(np.array([r["value"] for r in sums]))
     return states
 
 

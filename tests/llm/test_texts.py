@@ -135,6 +135,56 @@ def test_training_lowers_the_loss():
     assert loss() < before
 
 
+def test_slopes_match_numerical_ones():
+    words, targets = [b"stone", b"lamp", b"at"], np.array([0, 1, 1])
+    model = language.ByteTagger(["x", "y"], hidden=3)
+    rng = np.random.default_rng(0)
+    model.weights = {k: v + rng.normal(0, 0.5, v.shape) for k, v in model.weights.items()}
+
+    def loss() -> float:
+        *_, inside, _, _, _, _, odds = model._tag(words)
+        return -np.log(odds[:, np.arange(3), targets][inside]).sum() / inside.sum()
+
+    codes, turned, mirror, inside, live, ahead, behind, both, odds = model._tag(words)
+    odds[:, np.arange(3), targets] -= 1
+    at_states, slopes = (odds * (inside / inside.sum())[:, :, None]) @ model.weights["out"].T, {}
+    model._back("f", codes, live, *ahead, at_states[:, :, :3], slopes)
+    model._back("b", turned, live, *behind, at_states[:, :, 3:][mirror, np.arange(3)], slopes)
+    for name, spot in [("in_f", (ord("t"), 4)), ("in_b", (ord("a"), 7)), ("state_f", (1, 2)), ("state_b", (2, 8))]:
+        values = []
+        for step in (1e-2, -2e-2):
+            model.weights[name][spot] += step
+            values.append(loss())
+        model.weights[name][spot] += 1e-2
+        assert slopes[name][spot] == pytest.approx((values[0] - values[1]) / 2e-2, rel=0.02, abs=1e-5)
+
+
+def test_long_words_are_read_whole(monkeypatch):
+    monkeypatch.setattr(language, "POSITIONS", 64)
+    model = language.ByteTagger(["x", "y"])
+    model.weights["out"] += np.random.default_rng(0).normal(0, 1, model.weights["out"].shape).astype(np.float32)
+    words = ["日本語の文章です".encode() * 40, b"a", b"stone" * 9]
+    for word, total in zip(words, model.tag(words), strict=True):
+        assert total == pytest.approx(model._tag([word])[-1].sum((0, 1)), rel=1e-4)
+
+
+def test_decoder_finds_the_best_of_all_spellings():
+    triples = collections.Counter(f"  {w} "[i:i + 3] for w in ["idiot", "list", "boot", "tile", "it"] for i in range(len(w) + 1))
+    decoder = toxicity.Decoder(triples)
+    for word in ["1d10t", "b00t", "l1i$t", "t-i-l3", "iddi0t"]:
+        options = []
+        for before, mark in zip(" " + word, word, strict=False):
+            dropped = 9.0 if mark in toxicity.STAND_INS else 1.5 if mark == before else 0.5
+            options.append([(x, 1.0) for x in toxicity.STAND_INS.get(mark, "")] + [(mark, 0.0)] * mark.isalpha()
+                           + [("", dropped)] * (not mark.isalpha() or mark == before))
+        costs = {}
+        for path in itertools.product(*options):
+            text = "".join(x for x, _ in path)
+            cost = sum(c for _, c in path) + sum(decoder._cost(f"  {text} "[i:i + 2], f"{text} "[i]) for i in range(len(text) + 1))
+            costs[text] = min(cost, costs.get(text, math.inf))
+        assert costs[decoder.restore(word)] == pytest.approx(min(costs.values()))
+
+
 def test_disguised_insults_are_found(spark, odd, empty):
     # Made-up documents; every fourth holds one of two insults.
     rng = np.random.default_rng(5)
@@ -183,6 +233,32 @@ def test_forward_recursion_sums_over_all_state_paths():
     assert states.log10([seen, seen[:1]])[0] == pytest.approx(math.log10(chance))
 
 
+def test_expected_counts_match_all_state_paths():
+    states, texts = text_model.LatentStates(), [np.array(t, np.uint8) for t in ([3, 200, 3, 255], [7, 255], [255])]
+    n = text_model.STATES
+    starts, moves, emits = np.zeros(n), np.zeros((n, n)), np.zeros((n, text_model.CLASSES))
+    for seen in texts:
+        paths = list(itertools.product(range(n), repeat=len(seen)))
+        odds = np.array([states.start[p[0]] * math.prod(states.emit[a, s] for a, s in zip(p, seen, strict=True))
+                         * math.prod(states.move[a, b] for a, b in itertools.pairwise(p)) for p in paths])
+        for p, share in zip(paths, odds / odds.sum(), strict=True):
+            starts[p[0]] += share
+            for a, b in itertools.pairwise(p):
+                moves[a, b] += share
+            for a, s in zip(p, seen, strict=True):
+                emits[a, s] += share
+    for positions in (1, 3, 100):
+        assert states.expected(texts, positions) == pytest.approx(np.concatenate([starts, moves.ravel(), emits.ravel()]), rel=1e-3, abs=1e-5)
+
+
+def test_frequent_words_have_classes_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(text_model, "FREQUENT", 10)
+    counts = spark.createDataFrame([(f"w{i:03}", 5) for i in range(200)], "word string, n long")
+    words = text_model.Words(counts, 4)
+    assert list(words.rows) == [f"w{i:03}".encode() for i in range(text_model.OWN_CLASS)]
+    assert words.total.sum() == 1004 and words.distinct.sum() == 201
+
+
 def test_licences_need_their_sentences_in_order(spark, odd):
     bsd = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
