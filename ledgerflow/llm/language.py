@@ -8,6 +8,7 @@ per worker and then looked up, whichever documents it occurs in.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +18,17 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import tables
 
-#: Labelled documents sampled per language for training, and words drawn from each.
-SAMPLED_DOCS, SAMPLED_WORDS = 600, 150
+#: Labelled documents sampled per language for training.
+SAMPLED_DOCS = 600
 #: With more languages than this, fewer documents of each are sampled, and training takes more steps.
 MANY_LANGUAGES = 100
 UNDETERMINED = "und"
-#: A long word is read in windows of this many bytes.
-WINDOW = 48
-#: Remembered words per Python worker.
-CACHE_SIZE = 600_000
+#: Training follows the states through at most so many letters at a time; prediction reads words of any length whole.
+LETTERS = 48
+#: Bytes whose states are computed together.
+POSITIONS = 200_000
+#: What a Python worker remembers at most: words, bytes of their results, and letters.
+CACHE_WORDS, CACHE_BYTES, CACHE_LETTERS = 600_000, 48_000_000, 20_000_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -44,8 +47,8 @@ class ByteTagger:
             self.weights[f"in_{side}"] = rng.normal(0, 0.3, (256, 3 * k)).astype(np.float32)
             self.weights[f"state_{side}"] = rng.normal(0, k ** -0.5, (k, 3 * k)).astype(np.float32)
 
-    def _read(self, side: str, codes: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each byte; ``codes`` is (position, word), longest words first."""
+    def _read(self, side: str, codes: np.ndarray, live: np.ndarray, learning: bool = True) -> tuple[np.ndarray, list]:
+        """States after each byte; ``codes`` is (position, word), longest words first.  Gates are kept only for learning."""
         k, table, matrix = self.hidden, self.weights[f"in_{side}"], self.weights[f"state_{side}"]
         states, saved = np.zeros((len(live) + 1, codes.shape[1], k), np.float32), []
         for t, n in enumerate(live):
@@ -55,7 +58,8 @@ class ByteTagger:
             update, reset = gates[:, :k], gates[:, k:]
             new = np.tanh(x[:, 2 * k:] + reset * h[:, 2 * k:])
             states[t + 1, :n] = new + update * (old - new)
-            saved.append((update, reset, new, h[:, 2 * k:]))
+            if learning:
+                saved.append((update, reset, new, h[:, 2 * k:]))
         return states, saved
 
     def _back(self, side: str, codes: np.ndarray, live: np.ndarray, states: np.ndarray, saved: list,
@@ -92,19 +96,31 @@ class ByteTagger:
         turned = codes[mirror, column]
         ahead, behind = self._read("f", codes, live), self._read("b", turned, live)
         both = np.concatenate([ahead[0][1:], behind[0][1:][mirror, column]], 2)
+        return codes, turned, mirror, inside, live, ahead, behind, both, self._odds(both)
+
+    def _odds(self, both: np.ndarray) -> np.ndarray:
+        """Distributions over languages, from the states of both directions."""
         logits = both @ self.weights["out"] + self.weights["bias"]
         odds = np.exp(logits - logits.max(2, keepdims=True))
-        return codes, turned, mirror, inside, live, ahead, behind, both, odds / odds.sum(2, keepdims=True)
+        return odds / odds.sum(2, keepdims=True)
 
     def tag(self, words: list[bytes]) -> np.ndarray:
-        """For each word (1 to ``WINDOW`` bytes) its positions' distributions, summed."""
+        """For each word, of any length but 0, its positions' distributions, summed."""
         out = np.zeros((len(words), len(self.labels)), np.float32)
         order = sorted(range(len(words)), key=lambda i: -len(words[i]))
-        size = max(1, 4096 * MANY_LANGUAGES // max(MANY_LANGUAGES, len(self.labels)))
-        for i in range(0, len(order), size):
-            part = order[i:i + size]
-            *_, inside, _, _, _, _, odds = self._tag([words[j] for j in part])
-            out[part] = (odds * inside[:, :, None]).sum(0)
+        room, i = POSITIONS * MANY_LANGUAGES // max(MANY_LANGUAGES, len(self.labels)), 0
+        while i < len(order):
+            part = order[i:i + min(4096, max(1, room // len(words[order[i]])))]
+            codes, mirror, inside, live = self._layout([words[j] for j in part])
+            column = np.arange(len(part))
+            ahead = self._read("f", codes, live, learning=False)[0][1:]
+            behind = self._read("b", codes[mirror, column], live, learning=False)[0][1:]
+            rows = max(1, room // len(part))
+            for t in range(0, len(live), rows):
+                here = slice(t, t + rows)
+                odds = self._odds(np.concatenate([ahead[here], behind[mirror[here], column]], 2))
+                out[part] += (odds * inside[here, :, None]).sum(0)
+            i += len(part)
         return out
 
     def train(self, words: list[bytes], targets: np.ndarray, steps: int = 400, batch: int = 512, rate: float = 0.01) -> None:
@@ -128,16 +144,11 @@ class ByteTagger:
                 self.weights[name] -= size * mean[name] / (np.sqrt(spread[name]) + 1e-8)
 
 
-def _windows(word: str) -> list[bytes]:
-    data = word.encode("utf-8", "replace")
-    return [data[i:i + WINDOW] for i in range(0, len(data), WINDOW)]
-
-
-def train(docs: DataFrame, sampled_docs: int = SAMPLED_DOCS, sampled_words: int = SAMPLED_WORDS, steps: int = 400) -> ByteTagger | None:
+def train(docs: DataFrame, sampled_docs: int = SAMPLED_DOCS, steps: int = 400) -> ByteTagger | None:
     """Learn the languages in ``docs.lang`` from a bounded sample; None if no text has a language.
 
-    Every language is learned, from about ``sampled_docs`` documents of each (fewer if there are many languages)
-    and ``sampled_words`` words drawn at random from anywhere in each document.
+    Every language is learned, from about ``sampled_docs`` whole documents of each (fewer if there are many languages).
+    Their words are counted in Spark, and only as many as training uses are drawn, each as often as its count asks for.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = known.groupBy("lang").count().collect()
@@ -147,27 +158,27 @@ def train(docs: DataFrame, sampled_docs: int = SAMPLED_DOCS, sampled_words: int
     # At least so many that chance leaves no language out.
     wanted = max(min(sampled_docs, 20), sampled_docs / crowd)
 
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                words = [w for w in words_of(text) if any(map(str.isalpha, w))]
-                picked = np.random.default_rng(len(text)).permutation(len(words))[:sampled_words]
-                rows.append((lang, [words[i] for i in picked]))
-            yield pd.DataFrame(rows, columns=["lang", "words"])
+            seen = Counter((lang, word[i:i + LETTERS]) for lang, text in zip(batch["lang"], batch["text"], strict=True)
+                           for word in words_of(text) if any(map(str.isalpha, word)) for i in range(0, len(word), LETTERS))
+            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["lang", "word", "n"])
 
     shares = {r["lang"]: min(1.0, wanted / r["count"]) for r in counts}
-    sample = known.sampleBy("lang", shares, seed=3).mapInPandas(draw, "lang string, words array<string>").collect()
+    words = tables.keep(known.sampleBy("lang", shares, seed=3).mapInPandas(count, "lang string, word string, n long")
+                        .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    each = 200_000 * crowd / len(counts)
+    chance = F.pmod(F.xxhash64("lang", "word"), F.lit(1_000_000)) / 1_000_000
+    drawn = (words.join(words.groupBy("lang").agg(F.sum("n").alias("total")), "lang")
+             .select("lang", "word", F.floor(F.col("n") * each / F.col("total") + chance).cast("int").alias("times"))
+             .where("times > 0").orderBy("lang", "word").collect())
+    if not drawn:
+        return None
     labels = sorted(shares)
     place = {lang: i for i, lang in enumerate(labels)}
-    pairs = [(w, place[r["lang"]]) for r in sample for word in r["words"] for w in _windows(word)]
-    if not pairs:
-        return None
-    by_label = np.bincount([t for _, t in pairs], minlength=len(labels))
-    rng, model = np.random.default_rng(5), ByteTagger(labels)
-    targets = np.array([t for _, t in pairs])
-    even = rng.choice(len(pairs), int(200_000 * crowd), p=1 / by_label[targets] / (by_label > 0).sum())
-    model.train([pairs[i][0] for i in even], targets[even], int(steps * crowd))
+    model, times = ByteTagger(labels), [r["times"] for r in drawn]
+    model.train([w for r in drawn for w in [r["word"].encode("utf-8", "replace")] * r["times"]],
+                np.repeat([place[r["lang"]] for r in drawn], times), int(steps * crowd))
     return model
 
 
@@ -182,19 +193,16 @@ def languages(text: Column, model) -> Column:
         tagger = model.value
         size = len(tagger.labels) if tagger else 1
         crowd = max(1.0, size / MANY_LANGUAGES)
-        rows, sums = {}, np.zeros((int(CACHE_SIZE / crowd), size + 1), np.float32)
+        rows, sums, letters = {}, np.zeros((min(CACHE_WORDS, CACHE_BYTES // 4 // (size + 1)), size + 1), np.float32), 0
         together = max(1, int(400 / crowd))
 
         def learn(words: list[str]) -> None:
-            nonlocal sums
+            nonlocal sums, letters
             if len(words) > len(sums):
                 sums = np.zeros((len(words), size + 1), np.float32)
-            parts = [_windows(w) for w in words]
-            owner = np.repeat(np.arange(len(words)), [len(p) for p in parts])
-            tagged = np.zeros((len(words), size + 1), np.float32)
-            if len(owner):
-                np.add.at(tagged[:, :size], owner, tagger.tag([w for p in parts for w in p]))
-                np.add.at(tagged[:, size], owner, [len(w) for p in parts for w in p])
+            data = [w.encode("utf-8", "replace") for w in words]
+            tagged = np.column_stack([tagger.tag(data), np.array([len(w) for w in data], np.float32)])
+            letters += sum(map(len, words))
             start = len(rows)
             sums[start:start + len(words)] = tagged
             rows.update(zip(words, range(start, start + len(words)), strict=True))
@@ -209,8 +217,9 @@ def languages(text: Column, model) -> Column:
                 if tagger is None:
                     out += [(UNDETERMINED, 0.0)] * len(docs)
                     continue
-                if len(rows) + len(new - rows.keys()) > len(sums):
+                if len(rows) + len(new - rows.keys()) > len(sums) or letters > CACHE_LETTERS:
                     rows.clear()
+                    letters = 0
                 learn(list(new - rows.keys()))
                 for words in docs:
                     found = [rows[w] for w in words if w not in silent] if silent else list(map(rows.__getitem__, words))
