@@ -22,6 +22,7 @@ from ledgerflow.functions.json_codec import (
 from ledgerflow.functions.money import combine, exact_part, exact_sum, spill_part
 from ledgerflow.functions.text import audit_line, double_text, utc_date
 from ledgerflow.operators.fold import ordered_fold
+from ledgerflow.operators.groups import linked_groups
 from ledgerflow.operators.sequence import DEFAULT_OFFSET_BUCKET, exact_median, offset_bucket, running_total
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
@@ -429,3 +430,33 @@ WITH t AS (
 s AS (SELECT *, median(abs(amount - usual)) OVER (PARTITION BY user) AS spread FROM u)
 SELECT log_partition, log_offset, user, amount, usual, spread FROM s WHERE abs(amount - usual) > 10 * spread
 """
+
+
+def linked_accounts(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Groups of accounts tied together by valid records filed under one user but naming another.
+
+    Such records hint at split or shared accounts.  Every record key and every named user is an account; one that is tied to no
+    other is a group of its own.  A group is named after its smallest account and has the balance of all its keys' records.
+    Sums per pair of accounts come first, so neither a busy account nor a large group is one task's work.
+    """
+    valid = decoded(spark, dump_dir).where("ok and key is not null")
+    pairs = (valid.groupBy("key", "user").agg(F.sum(exact_part(F.col("balance"))).alias("exact"), F.sum(spill_part(F.col("balance"))).alias("spill"))
+             .transform(lambda df: spark.read.parquet(write_table(df, fresh_dir(spark, "account-pairs")))))
+    members = linked_groups(pairs.select(F.col("key").alias("a"), F.col("user").alias("b"))).withColumnRenamed("first", "group_name")
+    sums = (pairs.join(members, pairs["key"] == members["member"]).groupBy("group_name")
+            .agg(combine(F.sum("exact"), F.sum("spill")).alias("group_balance")))
+    sizes = members.groupBy("group_name").agg(F.count("*").alias("members"))
+    return (members.join(sizes, "group_name").join(sums, "group_name", "left")
+            .select(F.col("member").alias("account"), "group_name", "members", F.coalesce("group_balance", F.lit(0.0)).alias("group_balance")))
+
+
+LINKED_ACCOUNTS_SQL = f"""
+WITH RECURSIVE valid AS (
+    SELECT key, {duck.string('$.user')} AS named, {duck.number('$.balance')} AS balance
+    FROM {duck.distinct_records(LOG)} WHERE key IS NOT NULL AND {duck.BANK_OK}),
+links AS (SELECT key AS a, named AS b FROM valid UNION SELECT named, key FROM valid),
+reach AS (SELECT a, a AS b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+groups AS (SELECT a AS account, min(b) AS group_name, count(*) AS members FROM reach GROUP BY a),
+sums AS (SELECT group_name, {duck.exact_sum('balance')} AS group_balance FROM valid JOIN groups ON key = account GROUP BY group_name)
+SELECT account, group_name, members, group_balance FROM groups JOIN sums USING (group_name)
+"""

@@ -18,6 +18,7 @@ from ledgerflow.functions.json_codec import DISCOUNT_FIELDS, with_decoded
 from ledgerflow.functions.text import utc_instant
 from ledgerflow.operators.latest import latest_per_key, table_snapshot
 from ledgerflow.operators.sequence import DEFAULT_TIME_BUCKET, previous_value, time_bucket
+from ledgerflow.operators.snapshot import create_snapshot, merge_snapshot, read_snapshot
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources.dumps import read_dump
@@ -93,21 +94,14 @@ WHERE rn = 1 AND value IS NOT NULL
 
 # ---------------------------------------------------------------- snapshot merge
 
-def merge_profile_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one batch of profile changes into a stored snapshot.
+def merge_profiles(spark: SparkSession, path: str, changes: DataFrame) -> list[int]:
+    """Merge profile changes into the stored snapshot at ``path``; returns the rewritten parts.
 
-    ``stored`` has ``(user, profile, log_offset)``; a null profile marks a
-    deleted user whose offset is kept.  Per user, the batch's latest record
-    replaces the stored row only if its offset is greater, so merging the
-    same batch twice changes nothing.  Expressed as a union and a partial
-    ``max_by`` per user instead of a join.
+    A null profile marks a deleted user, whose offset is kept.  A user's latest change counts only
+    if its offset is greater than the stored one.
     """
-    latest = (latest_per_key(batch, "key", ["log_offset"])
-              .select(F.col("key").alias("user"), F.col("value").alias("profile"), "log_offset"))
-    both = stored.select("user", "profile", "log_offset").unionByName(latest)
-    return (both.groupBy("user")
-            .agg(F.max_by(F.struct("profile", "log_offset"), "log_offset").alias("_s"))
-            .select("user", "_s.profile", "_s.log_offset"))
+    return merge_snapshot(spark, path, changes.select(F.col("key").alias("user"), F.col("value").alias("profile"), "log_offset"),
+                          key="user", order="log_offset")
 
 
 def profile_snapshot_upsert(spark: SparkSession, dump_dir: str, out_dir: str | None = None,
@@ -115,21 +109,16 @@ def profile_snapshot_upsert(spark: SparkSession, dump_dir: str, out_dir: str | N
     """Keep a stored snapshot up to date by merging two batches of changes.
 
     The first batch holds the changes timed before ``split``, the second all
-    others.  Each merge writes a new version of the stored table; the second
-    batch is merged twice to show that a repeated merge is a no-op.
-    Returns the live rows (non-null profile) of the last version.
+    others; it is merged twice to show that a repeated merge is a no-op.
+    Returns the live rows (non-null profile) after the last merge.
     """
     base = out_dir or fresh_dir(spark, "profile-snapshot")
     changes = read_dump(spark, dump_dir, PROFILES)
-    at = utc_instant(split)
-    batches = [changes.where(F.col("ts") < at), changes.where(~(F.col("ts") < at)),
-               changes.where(~(F.col("ts") < at))]
-    stored = spark.createDataFrame([], "user string, profile string, log_offset bigint")
-    for version, batch in enumerate(batches, start=1):
-        path = f"{base}/v{version}"
-        write_table(merge_profile_batch(stored, batch), path)
-        stored = spark.read.parquet(path)
-    return stored.where(F.col("profile").isNotNull())
+    early = F.col("ts") < utc_instant(split)
+    create_snapshot(spark, base)
+    for batch in (changes.where(early), changes.where(~early), changes.where(~early)):
+        merge_profiles(spark, base, batch)
+    return read_snapshot(spark, base, "user string, profile string, log_offset bigint").where(F.col("profile").isNotNull())
 
 
 PROFILE_SNAPSHOT_UPSERT_SQL = """

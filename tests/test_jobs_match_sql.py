@@ -45,6 +45,7 @@ JOBS = [
     (orders.discount_audit, orders.DISCOUNT_AUDIT_SQL),
     (orders.order_outcomes, orders.ORDER_OUTCOMES_SQL),
     (bank.unusual_transactions, bank.UNUSUAL_TRANSACTIONS_SQL),
+    (bank.linked_accounts, bank.LINKED_ACCOUNTS_SQL),
 ]
 
 
