@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,34 +16,39 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 BATCH_COLUMN, ATTEMPT_COLUMN = "batch_id", "attempt"
 
 
-# Offsets that share one state entry: a bitmap of 1 KB.
-REPLAY_BUCKET = 1 << 13
+# Runs of so many offsets are dealt in turn to so many state entries per log partition.
+REPLAY_BUCKET, REPLAY_LANES = 1 << 13, 32
 
 
 class ReplayFilter(StatefulProcessor):
     """Passes every log position on once, whatever order files and records arrive in.
 
-    The state of a log partition's bucket of offsets is a bitmap of those already passed
-    on.  Buckets are small, so a busy partition spreads over many groups; rows are streamed through, never gathered.
+    A log partition's offsets are dealt over a fixed number of lanes, so a busy partition spreads over many groups.  A
+    lane's state is the sorted edges of the ranges already passed on: it grows with the gaps in the log, not with
+    its length.  Rows are streamed through, never gathered.
     """
 
-    def __init__(self, columns: list[str], bucket: int) -> None:
-        self.columns, self.bucket = columns, bucket
+    def __init__(self, columns: list[str], bucket: int, lanes: int) -> None:
+        self.columns, self.bucket, self.lanes = columns, bucket, lanes
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.passed = handle.getValueState("passed", T.StructType([T.StructField("bits", T.BinaryType())]))
+        self.passed = handle.getValueState("ranges", T.StructType([T.StructField("edges", T.BinaryType())]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        bits = (np.unpackbits(np.frombuffer(self.passed.get()[0], np.uint8)) if self.passed.exists()
-                else np.zeros(self.bucket, np.uint8))
+        edges = np.frombuffer(self.passed.get()[0], np.int64) if self.passed.exists() else np.zeros(0, np.int64)
         for chunk in rows:
             chunk = chunk.drop_duplicates(subset=["log_offset"])
-            places = chunk["log_offset"].to_numpy(dtype="int64") % self.bucket
-            chunk = chunk[bits[places] == 0]
-            bits[places] = 1
-            if len(chunk):
-                yield chunk[self.columns]
-        self.passed.update((np.packbits(bits).tobytes(),))
+            offsets = chunk["log_offset"].to_numpy(dtype="int64")
+            # Places within the lane: its runs of offsets follow each other without a gap.
+            places = offsets // (self.bucket * self.lanes) * self.bucket + offsets % self.bucket
+            # A place lies in a range if an odd number of edges is at or before it.
+            new = np.searchsorted(edges, places, side="right") % 2 == 0
+            # Where one range ends and the next begins, the edge occurs twice and goes.
+            values, times = np.unique(np.concatenate([edges, places[new], places[new] + 1]), return_counts=True)
+            edges = values[times % 2 == 1]
+            if new.any():
+                yield chunk.loc[new, self.columns]
+        self.passed.update((edges.tobytes(),))
 
     def close(self) -> None:
         pass
@@ -58,14 +64,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def drop_replayed(stream: DataFrame, bucket: int = REPLAY_BUCKET) -> DataFrame:
-    """``stream`` without records whose log position was already delivered; ``bucket`` is a multiple of 8."""
+def drop_replayed(stream: DataFrame, bucket: int = REPLAY_BUCKET, lanes: int = REPLAY_LANES) -> DataFrame:
+    """``stream`` without records whose log position was already delivered.
+
+    ``bucket`` and ``lanes`` stay as they are for the life of a checkpoint.
+    """
     use_rocksdb_state(stream.sparkSession)
-    width = F.lit(int(bucket))
-    keyed = stream.withColumn(
-        "_bucket", ((F.col("log_offset") - F.pmod(F.col("log_offset"), width)) / width).cast("long"))
-    return keyed.groupBy("log_partition", "_bucket").transformWithStateInPandas(
-        statefulProcessor=ReplayFilter(list(stream.columns), int(bucket)), outputStructType=stream.schema,
+    lane = F.pmod(F.floor(F.col("log_offset") / F.lit(int(bucket))), F.lit(int(lanes))).cast("int")
+    return stream.withColumn("_lane", lane).groupBy("log_partition", "_lane").transformWithStateInPandas(
+        statefulProcessor=ReplayFilter(list(stream.columns), int(bucket), int(lanes)), outputStructType=stream.schema,
         outputMode="Append", timeMode="None")
 
 
@@ -100,6 +107,23 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def fan_out(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that computes each batch once and stores a selection of it at every path.
+
+    Each path is written like :func:`batch_writer` does, so a replay after a crash between two of them stores only what is missing.
+    """
+    writers = [(select, batch_writer(path)) for path, select in outputs.items()]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for select, writer in writers:
+                writer(select(batch), batch_id)
+        finally:
+            batch.unpersist()
+    return write
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 

@@ -2,12 +2,14 @@
 
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import bank, colours, orders
 from ledgerflow.sources.dumps import dump_schema
 from ledgerflow.streaming import balances, joins, landing, tables
-from ledgerflow.streaming.common import batch_writer, read_emitted
+from ledgerflow.streaming.common import ReplayFilter, batch_writer, read_emitted
 from tests.dumps import at, new_folder, write_dump
 
 
@@ -133,6 +135,46 @@ def test_replay_filter_with_small_buckets(spark):
     assert stored.count() == stored.select("log_partition", "log_offset").distinct().count() == 8
 
 
+def test_replay_filter_keeps_only_the_edges_of_ranges():
+    class Passed:
+        """Stands in for Spark's value state."""
+        value = None
+        def exists(self): return self.value is not None
+        def get(self): return self.value
+        def update(self, value): self.value = value
+
+    rng, lanes, bucket = np.random.default_rng(0), 3, 4
+    filters = [ReplayFilter(["log_offset"], bucket, lanes) for _ in range(lanes)]
+    for f in filters:
+        f.passed = Passed()
+    passed = []
+    for offsets in [*np.array_split(rng.permutation(600), 20), rng.integers(0, 600, 300), np.arange(590, 630)]:
+        for lane, f in enumerate(filters):
+            own = pd.DataFrame({"log_offset": offsets[offsets // bucket % lanes == lane]})
+            passed += [x for part in f.handleInputRows(None, iter([own[:5], own[5:]]), None) for x in part["log_offset"]]
+    assert sorted(passed) == list(range(630))
+    assert all(len(f.passed.value[0]) == 2 * 8 for f in filters)
+
+
+def test_bank_feeds_come_from_one_stream(spark):
+    base = new_folder()
+    first, second = _bank_rows()
+
+    def run():
+        balances.bank_feeds(spark, f"{base}/src/*", f"{base}/q", f"{base}/audit", f"{base}/ck")
+    _append(spark, f"{base}/src", "bank_records", first, "s0")
+    run()
+    _forget_last_commit(f"{base}/ck")
+    # As if the job had stopped between the two outputs: the second isn't named yet.
+    for name in ("0", ".0.crc"):
+        os.remove(f"{base}/audit/_commits/{name}")
+    _append(spark, f"{base}/src", "bank_records", second, "s1")
+    run()
+    assert sorted(r["reason"] for r in read_emitted(spark, f"{base}/q").collect()) == ["record key is null", "value is not a JSON object"]
+    lines = read_emitted(spark, f"{base}/audit")
+    assert lines.count() == lines.select("log_partition", "log_offset").distinct().count() == 7
+
+
 def test_audit_stream_writes_each_line_once(spark):
     base = new_folder()
     src, table, ck = f"{base}/src", f"{base}/audit", f"{base}/ck"
