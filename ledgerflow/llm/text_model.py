@@ -9,6 +9,7 @@ recursion then gives the exact likelihood of each whole text.
 
 from __future__ import annotations
 
+import itertools
 import string
 import zlib
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ END = CLASSES - 1
 SMOOTHING = 0.1
 STATES, ROUNDS = 8, 6
 #: Tokens whose chances a training task holds in memory at a time.
-POSITIONS = 4_000_000
+POSITIONS = 2_000_000
 
 
 def _ending(word: bytes) -> int:
@@ -110,41 +111,43 @@ class LatentStates:
 
         def forward(now: np.ndarray, a: int, b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             """Chances of the states at positions ``a`` to ``b``, their scales and the classes there."""
-            size, at = live[a:b].sum(), 0
-            chances, scale, seen = np.empty((size, STATES), np.float32), np.empty(size, np.float32), np.empty(size, np.uint8)
-            for t in range(a, b):
-                here = slice(at, at := at + live[t])
-                seen[here] = flat[begin[:live[t]] + t]
-                now = (now[:live[t]] @ move if t else now) * emit[seen[here]]
-                scale[here] = now.sum(1)
-                now /= scale[here, None]
-                chances[here] = now
+            sizes, at = live[a:b], 0
+            text = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            seen = flat[begin[text] + np.repeat(np.arange(a, b), sizes)]
+            chances, scale = emit[seen], np.empty((len(seen), 1), np.float32)
+            for t, n in enumerate(sizes.tolist(), a):
+                here = chances[at:at + n]
+                here *= now[:n] @ move if t else now
+                scale[at:at + n] = total = here.sum(1, keepdims=True)
+                here /= total
+                now, at = here, at + n
             return chances, scale, seen
 
         before = [np.tile(self.start.astype(np.float32), (len(texts), 1))]
-        for a, b in zip(edges, edges[1:], strict=False):
+        for a, b in itertools.pairwise(edges):
             block = forward(before[-1], a, b)
             before.append(block[0][-live[b - 1]:].copy())
-        behind = np.ones((len(texts), STATES), np.float32)
+        behind, back = np.ones((len(texts), STATES), np.float32), np.ascontiguousarray(move.T)
         starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((STATES, CLASSES))
         for i in range(len(edges) - 2, -1, -1):
             a, b = edges[i], edges[i + 1]
             chances, scale, seen = block if b == len(live) else forward(before[i], a, b)
-            at = len(chances)
-            for t in range(b - 1, a - 1, -1):
-                n, end = live[t], at
+            follows, at = emit[seen] / scale, len(seen)
+            for n in live[a:b][::-1].tolist():
+                here = follows[at - n:at]
+                here *= behind[:n]
+                behind[:n] = here @ back
                 at -= n
-                share = chances[at:end] * behind[:n]
-                if t:
-                    last = chances[at - live[t - 1]:at] if t > a else before[i]
-                    follows = emit[seen[at:end]] * behind[:n] / scale[at:end, None]
-                    moves += last[:n].T @ follows
-                    behind[:n] = follows @ move.T
-                else:
-                    starts = share.sum(0)
-                chances[at:end] = share
+            first = live[a]
+            if a:
+                moves += before[i][:first].T @ follows[:first]
+            last = np.arange(first, len(seen)) - np.repeat(live[a:b - 1], live[a + 1:b])
+            moves += chances[last].T @ follows[first:]
+            follows *= chances * scale / emit[seen]
+            if not a:
+                starts = follows[:first].sum(0)
             for k in range(STATES):
-                emits[k] += np.bincount(seen, chances[:, k], CLASSES)
+                emits[k] += np.bincount(seen, follows[:, k], CLASSES)
         return np.concatenate([starts, (moves * self.move).ravel(), emits.ravel()])
 
     def learn(self, counts: np.ndarray) -> None:
