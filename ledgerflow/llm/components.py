@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import tables
 
+#: Places over which the links of one node are dealt.
+SHARES = 64
+
 
 def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace the links seen by one task by links to the smallest node of each group they form."""
@@ -38,11 +41,13 @@ def _to_smallest(links: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours, and the node itself, on its smallest neighbour.
 
     ``links`` are (a, b) with a < b; so are the results.  A node's smallest neighbour
-    comes from a partial aggregate, so a node with very many links is no single task's work.
+    comes from a partial aggregate and meets the node's links in up to ``SHARES`` places, so a node with very many links
+    is no single task's work.  Each node goes only where it has links, so this never adds more rows than there are links.
     """
-    both = links.union(links.select("b", "a")).toDF("node", "other")
-    smallest = both.groupBy("node").agg(F.min("other").alias("low")).withColumn("low", F.least("node", "low"))
-    hung = both.join(smallest, "node").select(F.col("low").alias("a"), F.explode(F.array("other", "node")).alias("b"))
+    both = links.union(links.select("b", "a")).toDF("node", "other").withColumn("share", F.pmod(F.xxhash64("other"), F.lit(SHARES)))
+    smallest = (both.groupBy("node").agg(F.min("other").alias("low"), F.collect_set("share").alias("shares"))
+                .select("node", F.least("node", "low").alias("low"), F.explode("shares").alias("share")))
+    hung = both.join(smallest, ["node", "share"]).select(F.col("low").alias("a"), F.explode(F.array("other", "node")).alias("b"))
     return hung.where("a < b").distinct()
 
 

@@ -35,6 +35,31 @@ def test_search_matches_all_products(spark, data):
     assert vectors.search(whole.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_over_many_blocks_of_uneven_length(spark, monkeypatch):
+    # Small blocks on the driver's side give many buckets of lengths, and several parts and chunks in each.
+    monkeypatch.setattr(vectors, "BLOCK", 500)
+    monkeypatch.setattr(vectors, "QUERIES", 30)
+    sent = []
+    whole = vectors._search_blocks
+    monkeypatch.setattr(vectors, "_search_blocks", lambda queries, rows, k: sent.append((queries.count(), rows.count())) or whole(queries, rows, k))
+    rng = np.random.default_rng(4)
+    data = np.round(rng.normal(0, 1, (12_000, 16)) * rng.lognormal(4, 1.2, (12_000, 1))).astype(np.int64)
+    data[:3], data[50:60] = 0, data[100]
+    rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(20_000, None), (20_100, [None, 1]), (None, [1, 2])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = {}
+    for r in vectors.search(df, F.col("vec_id") % 100 == 0).orderBy("rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    scores = data[::100] @ data.T
+    for q, own in zip(range(0, 12_000, 100), scores, strict=True):
+        own[q] = -2 ** 62
+        best = np.lexsort((np.arange(len(own)), -own))[:10]
+        assert got[q] == [(int(i), int(own[i])) for i in best]
+    assert len(got) == 120
+    # All queries with all 24 blocks would be 2,880.
+    assert sum(queries for queries, _ in sent) < 1500
+
+
 def test_search_counts_repeated_rows_once(spark):
     rows = [(i, [i, 1]) for i in range(20)]
     df = spark.createDataFrame(rows + rows[:3], "vec_id long, vector array<long>")
@@ -60,6 +85,22 @@ def test_groups_match_all_cosines(spark, data, monkeypatch):
     assert vectors.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_groups_of_many_dimensions_in_divided_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE", 40)
+    rng = np.random.default_rng(6)
+    centres = rng.normal(0, 1, (60, 24)) * np.linspace(3, 0.3, 24)
+    data = centres[rng.integers(0, 60, 1500)] + rng.normal(0, 0.25, (1500, 24))
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
+    unit = data / np.linalg.norm(data, axis=1)[:, None]
+    near = unit @ unit.T >= 0.93
+    top = np.arange(1500)
+    while (new := np.where(near, top, 1500).min(1)).tolist() != top.tolist():
+        top = new
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_duplicates(df).collect()}
+    assert got == {i: (int(near[i].sum()) - 1, int(top[i])) for i in range(1500)}
+    assert near.sum() > 10_000
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (59, 58)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long").repartition(5)).collect()))
