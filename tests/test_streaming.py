@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans import bank, colours, orders
 from ledgerflow.sources.dumps import dump_schema
-from ledgerflow.streaming import balances, joins, landing, tables
+from ledgerflow.streaming import balances, joins, landing, reminders, tables
 from ledgerflow.streaming.common import ReplayFilter, batch_writer, read_emitted
 from tests.dumps import at, new_folder, write_dump
 
@@ -304,3 +304,39 @@ def test_streamed_sends_are_stored_once_and_forgotten(spark):
             _forget_last_commit(f"{base}/ck")
     # The retry at offset 8 passes: its first send was forgotten after ten minutes.
     assert sorted(r["log_offset"] for r in spark.read.parquet(f"{base}/out").collect()) == [0, 2, 3, 5, 6, 7, 8]
+
+
+def test_unpaid_orders_get_one_reminder_each(spark):
+    base = new_folder()
+
+    def run():
+        reminders.payment_reminders(spark, f"{base}/o/*", f"{base}/p/*", f"{base}/out", f"{base}/ck")
+
+    def order(offset, name, ts):
+        return (0, offset, ts, "u1", f'{{"orderId":"{name}","userId":"u1","products":["a"],"amount":1}}')
+
+    def payment(offset, name, ts, status="PAID"):
+        return (0, offset, ts, name, f'{{"orderId":"{name}","status":"{status}"}}')
+    # Made-up logs. "early" is paid before it is placed, "edge" exactly a day later, "over" a microsecond after that; "again" is
+    # repeated after its reminder, "moved" turns out to be older than first seen, and the payment of "late" comes two days late.
+    orders_ = [[order(0, "early", at(10)), order(1, "edge", at(10)), order(2, "over", at(10)), order(3, "again", at(10)),
+                order(4, "failed", at(10)), order(5, "late", at(10)), order(6, "moved", at(12)), (0, 7, at(10), "u1", "{oops")],
+               [order(8, "moved", at(9)), order(8, "moved", at(9)), order(9, "new", at(10, day=4))],
+               [order(10, "again", at(11, day=3))], [order(11, "last", at(12, day=5))]]
+    payments_ = [[payment(0, "early", at(8)), payment(1, "failed", at(11), "REJECTED")],
+                 [payment(2, "edge", at(10, day=2)), payment(3, "over", at(10, us=1, day=2)), payment(4, "moved", at(11, day=2))],
+                 [payment(5, "late", at(12)), payment(6, "nobody", at(10, day=5, ss=1))], [payment(7, "last", at(13, day=5))]]
+    reminded = []
+    for i, (o, p) in enumerate(zip(orders_, payments_, strict=True)):
+        _append(spark, f"{base}/o", "user_orders", o, f"s{i}")
+        _append(spark, f"{base}/p", "payment_log", p, f"s{i}")
+        run()
+        if i == 1:
+            _forget_last_commit(f"{base}/ck")
+        reminded.append(spark.read.schema("order_id string").parquet(f"{base}/out").count())
+    assert reminded == [0, 0, 4, 4]
+    joins.finish_input(spark, f"{base}/p", "payment_log", run)
+    got = {tuple(r) for r in spark.read.parquet(f"{base}/out").collect()}
+    assert got == {("over", at(10), at(10, day=2)), ("again", at(10), at(10, day=2)), ("failed", at(10), at(10, day=2)),
+                   ("moved", at(9), at(9, day=2)), ("new", at(10, day=4), at(10, day=5))}
+    assert spark.read.parquet(f"{base}/out").count() == 5
