@@ -22,9 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     if learned is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     model = spark.sparkContext.broadcast(learned)
-    known = docs.columns
-    return (docs.withColumn("_language", language.languages(F.col("text"), model))
-            .where((F.col("_language.lang") != language.UNDETERMINED)).select(*known))
+    return docs.where(language.languages(F.col("text"), model)["lang"] != language.UNDETERMINED)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,12 +36,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
     Rows are told apart by numbers of their own, as ids may be missing or repeated.
     """
-    rows = tables.store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = (fingerprints.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words=3, max_bits=2)
-              .select(F.col("doc_id").alias("_row"), "component_id"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = tables.store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    groups = (fingerprints.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), words=3, max_bits=2)
+              .select(F.col("doc_id").alias("row"), "component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
