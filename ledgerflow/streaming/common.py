@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,24 @@ class ReplayFilter(StatefulProcessor):
         pass
 
 
+# Keys are dealt over so many groups where a state entry for each key would cost more than the work on it.
+KEY_GROUPS = 256
+
+
+def pack(rows: pd.DataFrame) -> bytes:
+    """Rows as one binary state value."""
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(value: bytes) -> pd.DataFrame:
+    """The rows that :func:`pack` stored."""
+    return pa.ipc.open_stream(value).read_pandas()
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import bisect
 import datetime as dt
 from collections.abc import Iterator
 
@@ -16,12 +15,11 @@ from ledgerflow.functions.json_codec import ORDER_FIELDS as ORDER_PAYLOAD, PAYME
 from ledgerflow.plans.orders import ORDER_FIELDS, paid_order_records, with_discount
 from ledgerflow.plans.profiles import discount_snapshot
 from ledgerflow.sources.dumps import RECORD_ID, dump_schema, read_dump_stream
-from ledgerflow.streaming.common import batch_writer, drop_replayed, keep_late_rows, run_available, use_rocksdb_state
+from ledgerflow.streaming.common import KEY_GROUPS, batch_writer, drop_replayed, pack, run_available, unpack, use_rocksdb_state
 
 DEFAULT_LATENESS_SECONDS = 72 * 3600
 DEFAULT_GRACE_SECONDS = 24 * 3600
 MATCH_WINDOW_SECONDS = 300
-KEYLESS_GROUPS = 1024
 
 # Record time of the end-of-input marker: far enough ahead that the
 # watermark passes every real record, releasing all held state, and still
@@ -81,77 +79,85 @@ _ASOF_OUT = T.StructType([
     T.StructField("profile_ts", T.TimestampType()),
 ])
 
-_VERSION = T.StructType([
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("log_offset", T.LongType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("is_delete", T.BooleanType()),
-])
-
-_HELD = T.StructType([f for f in _ASOF_OUT.fields if f.name not in ("profile", "profile_ts")])
-_HOUR_MS = 3_600_000
-_CHUNK = 1_000
-# Digits between a timestamp's unit and milliseconds.
-_DIGITS = {"ms": 0, "us": 3, "ns": 6}
+_HELD = ["log_partition", "log_offset", "key", "order_id", "user_id", "products", "amount", "at"]
+_CHUNK = 10_000
 
 
 class ProfileAsOf(StatefulProcessor):
-    """Per user: holds orders until no applicable profile change can still arrive.
-
-    Held orders lie in the state by the hour they were placed in, in chunks, and every such hour has a timer at
-    its end.  When the watermark passes it, every change that could apply has arrived (or is later than the allowed
-    lateness): the hour's orders get the latest version at or before their time (greatest time, then offset; deletes included),
-    and the hour leaves the state.  Other hours are neither read nor written.  The timer of an hour that is over when an order arrives
-    is due at once, so late orders are resolved in the batch that brings them.  As they may come however late, all of a user's
-    profile versions stay; the state grows with profile changes, not with orders.
+    """Per group of users: holds orders until no applicable profile change can still arrive.
+
+    Held orders lie in the state in chunks sorted by time, and a small index tells which times a chunk spans.  The group has one
+    timer, for its earliest order.  When the watermark passes it, every change that could apply to the orders before the
+    watermark has arrived (or is later than the allowed lateness): they get the latest version of their key at or before their time
+    (greatest time, then offset; deletes included).  Chunks of later orders are neither read nor written.  A late order's timer
+    is due at once, so it is resolved in the batch that brings it.  As orders may come however late, all
+    profile versions stay; the state grows with profile changes, not with orders.  All times are microseconds; timers take milliseconds.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.versions = handle.getListState("versions", _VERSION)
-        self.hours = handle.getMapState("hours", "hour_ms long", "chunks int")
-        self.held = handle.getMapState("held", "hour_ms long, chunk int", T.StructType([T.StructField("orders", T.ArrayType(_HELD))]))
+        self.versions = handle.getListState("versions", "changes binary")
+        self.held = handle.getMapState("held", "chunk long", "orders binary")
+        self.index = handle.getValueState("index", "timer_ms long, chunks array<struct<chunk: long, first: long, last: long>>")
 
-    def _hold(self, hour: int, orders: list[tuple]) -> None:
-        known = self.hours.containsKey((hour,))
-        chunks = self.hours.getValue((hour,))[0] if known else 0
+    def _hold(self, orders: pd.DataFrame, chunks: list[tuple]) -> None:
+        orders = orders.sort_values("at")
         for start in range(0, len(orders), _CHUNK):
-            self.held.updateValue((hour, chunks), (orders[start:start + _CHUNK],))
-            chunks += 1
-        self.hours.updateValue((hour,), (chunks,))
-        if not known:
-            self.handle.registerTimer(hour + _HOUR_MS)
+            part = orders.iloc[start:start + _CHUNK]
+            number = max((c[0] for c in chunks), default=-1) + 1
+            self.held.updateValue((number,), (pack(part),))
+            chunks.append((number, int(part["at"].iloc[0]), int(part["at"].iloc[-1])))
+
+    def _remember(self, timer: int | None, chunks: list[tuple]) -> None:
+        """Store the index and move the group's timer to just after its earliest order."""
+        due = min(c[1] for c in chunks) // 1000 + 1 if chunks else None
+        if due != timer:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            if due is not None:
+                self.handle.registerTimer(due)
+        self.index.update((due, chunks))
+
+    def _known(self) -> tuple[int | None, list[tuple]]:
+        timer, chunks = self.index.get() if self.index.exists() else (None, [])
+        return timer, [tuple(c) for c in chunks]
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] is None:
-            return iter([])
-        for chunk in rows:
-            changes = chunk[chunk["kind"] == 0]
+        timer, chunks = self._known()
+        for batch in rows:
+            batch = batch[batch["key"].notna()]
+            changes = batch.loc[batch["kind"] == 0, ["key", "at", "log_offset", "value"]]
             if len(changes):
-                self.versions.appendList([(r.ts.to_pydatetime(), int(r.log_offset), r.value, bool(r.is_delete))
-                                          for r in changes.itertuples(index=False)])
-            placed = chunk[chunk["kind"] == 1]
-            for hour, own in placed.groupby(placed["ts"].astype("int64") // 10 ** _DIGITS[placed["ts"].dt.unit] // _HOUR_MS * _HOUR_MS):
-                self._hold(int(hour), [
-                    (int(r.log_partition), int(r.log_offset), r.key, r.order_id, r.user_id,
-                     list(r.products) if r.products is not None else None, float(r.amount), r.ts.to_pydatetime())
-                    for r in own.itertuples(index=False)])
+                self.versions.appendValue((pack(changes),))
+            placed = batch.loc[batch["kind"] == 1, _HELD]
+            if len(placed):
+                self._hold(placed, chunks)
+        self._remember(timer, chunks)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        hour = expiredTimerInfo.getExpiryTimeInMs() - _HOUR_MS
-        versions = sorted(self.versions.get(), key=lambda v: (v[0], v[1])) if self.versions.exists() else []
-        times = [v[0] for v in versions]
-        for chunk in range(self.hours.getValue((hour,))[0]):
-            out = []
-            for order in self.held.getValue((hour, chunk))[0]:
-                i = bisect.bisect_right(times, order[7]) - 1
-                if i >= 0 and not versions[i][3]:
-                    out.append(tuple(order) + (versions[i][2], versions[i][0]))
-            self.held.removeKey((hour, chunk))
-            if out:
-                yield pd.DataFrame(out, columns=[f.name for f in _ASOF_OUT.fields])
-        self.hours.removeKey((hour,))
+        _, chunks = self._known()
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        stored = [unpack(v[0]) for v in self.versions.get()] if self.versions.exists() else []
+        versions = pd.concat(stored).sort_values(["at", "log_offset"]).drop(columns="log_offset") if stored else None
+        kept = [c for c in chunks if c[1] >= passed]
+        for number, first, last in chunks:
+            if first >= passed:
+                continue
+            orders = unpack(self.held.getValue((number,))[0])
+            due = orders[orders["at"] < passed]
+            if last >= passed:
+                rest = orders[orders["at"] >= passed]
+                self.held.updateValue((number,), (pack(rest),))
+                kept.append((number, int(rest["at"].iloc[0]), last))
+            else:
+                self.held.removeKey((number,))
+            if versions is not None:
+                found = pd.merge_asof(due, versions.assign(profile_at=versions["at"]), on="at", by="key")
+                found = found[found["value"].notna()]
+                if len(found):
+                    yield found.astype({"profile_at": "int64"})[[*_HELD, "value", "profile_at"]]
+        self._remember(None, kept)
 
     def close(self) -> None:
         pass
@@ -160,13 +166,14 @@ class ProfileAsOf(StatefulProcessor):
 def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source: str,
                         out: str, checkpoint: str,
                         lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, user_groups: int = KEY_GROUPS) -> StreamingQuery:
     """As-of profile lookup over two streams, released when late changes can no longer arrive.
 
     Orders and profile changes are unioned, a watermark of ``lateness``
     is set on the union (so a quiet profile log cannot stall it), and a
-    stateful step per user holds each order until the watermark passes its
-    hour.  Orders behind the watermark are kept too.  Released orders are appended to the table at ``out``.
+    stateful step holds each order until the watermark passes its time.
+    Orders behind the watermark are kept too.  Released orders are appended to the table at ``out``.
+    Users are dealt over ``user_groups`` groups, fixed for a checkpoint's life, that each keep their state in a few large entries.
     """
     orders = _orders(spark, orders_source, max_files_per_trigger)
     changes = drop_replayed(read_dump_stream(spark, profiles_source, "profile_changes",
@@ -174,21 +181,25 @@ def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source
     none = F.lit(None)
     order_rows = orders.where(F.col("_ok")).select(
         F.lit(1).alias("kind"), *RECORD_ID, "ts", "key", "order_id", "user_id", "products", "amount",
-        none.cast("string").alias("value"), F.lit(False).alias("is_delete"))
+        none.cast("string").alias("value"))
     change_rows = changes.select(
         F.lit(0).alias("kind"), *RECORD_ID, "ts", "key", none.cast("string").alias("order_id"),
         none.cast("string").alias("user_id"), none.cast("array<string>").alias("products"),
-        none.cast("double").alias("amount"), "value", F.col("value").isNull().alias("is_delete"))
+        none.cast("double").alias("amount"), "value")
     # Keyless rows are not filtered out here: the optimizer would push such a
     # filter below the watermark, and keyless end-of-input markers must move
-    # it.  The stateful step ignores them instead, spread over many groups.
-    both = keep_late_rows(order_rows.unionByName(change_rows)
-                          .withWatermark("ts", f"{int(lateness_seconds)} seconds"))
+    # it.  The stateful step ignores them instead, spread over the groups.
+    # The time goes on as a number: Spark would drop late rows by the watermarked column itself.
+    both = order_rows.unionByName(change_rows).withWatermark("ts", f"{int(lateness_seconds)} seconds")
+    both = both.withColumn("at", F.unix_micros("ts")).drop("ts")
     use_rocksdb_state(spark)
-    spread = F.when(F.col("key").isNull(), F.pmod("log_offset", F.lit(KEYLESS_GROUPS))).otherwise(0)
-    released = both.withColumn("_spread", spread).groupBy("key", "_spread").transformWithStateInPandas(
-        statefulProcessor=ProfileAsOf(), outputStructType=_ASOF_OUT, outputMode="Append",
-        timeMode="EventTime")
+    group = F.pmod(F.xxhash64(F.coalesce("key", F.col("log_offset").cast("string"))), F.lit(int(user_groups))).cast("int")
+    released = both.withColumn("_group", group).groupBy("_group").transformWithStateInPandas(
+        statefulProcessor=ProfileAsOf(), outputMode="Append", timeMode="EventTime",
+        outputStructType="log_partition int, log_offset long, key string, order_id string, user_id string, "
+                         "products array<string>, amount double, at long, value string, profile_at long")
+    released = (released.withColumn("ts", F.timestamp_micros("at")).withColumn("profile", F.col("value"))
+                .withColumn("profile_ts", F.timestamp_micros("profile_at")).select(*_ASOF_OUT.names))
     writer = (released.writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint))
     return run_available(writer)

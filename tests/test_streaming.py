@@ -340,3 +340,13 @@ def test_unpaid_orders_get_one_reminder_each(spark):
     assert got == {("over", at(10), at(10, day=2)), ("again", at(10), at(10, day=2)), ("failed", at(10), at(10, day=2)),
                    ("moved", at(9), at(9, day=2)), ("new", at(10, day=4), at(10, day=5))}
     assert spark.read.parquet(f"{base}/out").count() == 5
+
+def test_users_share_the_state_that_holds_their_orders(spark):
+    base = new_folder()
+    users = [f"user{i}" for i in range(60)]
+    _append(spark, f"{base}/changes", "profile_changes", [(0, i, at(1), u, "gold") for i, u in enumerate(users)], "s0")
+    _append(spark, f"{base}/orders", "user_orders", [
+        (0, i, at(2), u, f'{{"orderId":"o{i}","userId":"{u}","products":["p"],"amount":5.0}}') for i, u in enumerate(users)], "s0")
+    query = joins.orders_with_profile(spark, f"{base}/orders/*", f"{base}/changes/*", f"{base}/out", f"{base}/ck", user_groups=2)
+    held = next(o for o in query.recentProgress[0].stateOperators if o.customMetrics.get("numRegisteredTimers"))
+    assert held.customMetrics["numRegisteredTimers"] == 2
