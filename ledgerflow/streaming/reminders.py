@@ -12,17 +12,17 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from ledgerflow.functions.json_codec import ORDER_FIELDS, PAYMENT_FIELDS, with_decoded
 from ledgerflow.plans.orders import ORDERS_SQL, PAYMENTS_SQL
 from ledgerflow.sources.dumps import read_dump_stream
-from ledgerflow.streaming.common import drop_replayed, run_available, use_rocksdb_state
+from ledgerflow.streaming.common import KEY_GROUPS, drop_replayed, pack, run_available, unpack, use_rocksdb_state
 
 DEFAULT_DUE_SECONDS = 24 * 3600
 DEFAULT_LATENESS_SECONDS = 72 * 3600
 
 
 class UnpaidOrders(StatefulProcessor):
-    """Per order id: waits until the order is due and no payment in time can still arrive, then judges it once.
+    """Per group of order ids: waits until an order is due and no payment in time can still arrive, then judges it once.
 
-    The state is a single row: the order's earliest time, its earliest payment, the latest time of any of its records
-    and whether it was judged.  One timer per id leads first to the judgement and then to the row's removal.
+    The state is a table with one row for each order id: the order's earliest time, its earliest payment, the latest time of any
+    of its records and whether it was judged.  One timer per group is set for the row that must next be judged or, once judged, removed.
     All times are microseconds; timers take milliseconds.
     """
 
@@ -31,44 +31,48 @@ class UnpaidOrders(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.seen = handle.getValueState("seen", "placed long, paid long, latest long, judged boolean, timer_ms long")
+        self.seen = handle.getValueState("seen", "orders binary, timer_ms long")
 
-    def _next_timer(self, placed: int | None, latest: int, judged: bool) -> int:
-        """First millisecond after the order is due or, once judged, after its records can have no more company."""
-        forget = latest + self.lateness
-        if placed is not None:
-            forget = placed + self.due if not judged else max(forget, placed + self.due)
-        return forget // 1000 + 1
+    def _next_timers(self, seen: pd.DataFrame) -> pd.Series:
+        """First millisecond after each order is due or, once judged, after its records can have no more company."""
+        due, forget = seen["placed"] + self.due, seen["latest"] + self.lateness
+        waits = seen["placed"].notna() & ~seen["judged"]
+        # An id without an order has no due time, so only its latest record counts.
+        return due.where(waits, pd.concat([forget, due], axis=1).max(axis=1)).astype("int64") // 1000 + 1
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        placed, paid, latest, judged, timer = self.seen.get() if self.seen.exists() else (None, None, None, False, None)
-        for chunk in rows:
-            at, is_order = chunk["at"], chunk["is_order"].astype(bool)
-            latest = max(int(at.max()), at.min() if latest is None else latest)
-            if is_order.any():
-                first = int(at[is_order].min())
-                placed = first if placed is None else min(placed, first)
-            if not is_order.all():
-                first = int(at[~is_order].min())
-                paid = first if paid is None else min(paid, first)
-        due = self._next_timer(placed, latest, judged)
+    def _remember(self, seen: pd.DataFrame, timer: int | None) -> None:
+        due = int(self._next_timers(seen).min()) if len(seen) else None
         if due != timer:
             if timer is not None:
                 self.handle.deleteTimer(timer)
-            self.handle.registerTimer(due)
-        self.seen.update((placed, paid, int(latest), judged, due))
+            if due is not None:
+                self.handle.registerTimer(due)
+        if due is None:
+            self.seen.clear()
+        else:
+            self.seen.update((pack(seen), due))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        known, timer = self.seen.get() if self.seen.exists() else (None, None)
+        seen = None if known is None else unpack(known)
+        for chunk in rows:
+            at, is_order = chunk["at"].astype("Int64"), chunk["is_order"].astype(bool)
+            new = pd.DataFrame({"order_id": chunk["order_id"], "placed": at.where(is_order), "paid": at.where(~is_order),
+                                "latest": at, "judged": False})
+            seen = (new if seen is None else pd.concat([seen, new])).groupby("order_id", as_index=False).agg(
+                {"placed": "min", "paid": "min", "latest": "max", "judged": "max"})
+        self._remember(seen, timer)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        placed, paid, latest, judged, _ = self.seen.get()
-        if placed is not None and not judged and (paid is None or paid > placed + self.due):
-            yield pd.DataFrame({"order_id": [key[0]], "placed": [placed]})
-        forget = self._next_timer(placed, latest, True)
-        if forget <= timerValues.getCurrentWatermarkInMs():
-            self.seen.clear()
-        else:
-            self.handle.registerTimer(forget)
-            self.seen.update((placed, paid, latest, True, forget))
+        seen, passed = unpack(self.seen.get()[0]), timerValues.getCurrentWatermarkInMs()
+        over = (self._next_timers(seen) <= passed) & ~seen["judged"]
+        in_time = (seen["paid"] <= seen["placed"] + self.due).fillna(False).astype(bool)
+        unpaid = seen[over & seen["placed"].notna() & ~in_time]
+        if len(unpaid):
+            yield unpaid[["order_id", "placed"]].astype({"placed": "int64"})
+        seen["judged"] |= over
+        self._remember(seen[self._next_timers(seen) > passed], None)
 
     def close(self) -> None:
         pass
@@ -84,12 +88,13 @@ def _events(spark: SparkSession, orders_source: str, payments_source: str, max_f
 
 def payment_reminders(spark: SparkSession, orders_source: str, payments_source: str, out: str, checkpoint: str,
                       due_seconds: int = DEFAULT_DUE_SECONDS, lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, order_groups: int = KEY_GROUPS) -> StreamingQuery:
     """One reminder for every order without a PAID payment ``due_seconds`` after it was placed.
 
     Records that share an order id are one order, placed at the earliest of their times; a payment may also come before
     its order.  A reminder can't be taken back, so it waits until both logs together are ``lateness_seconds`` past the time it is due.
     Reminders (``order_id``, ``placed_at``, ``due_at``) are appended to the table at ``out``, each once across restarts.
+    Order ids are dealt over ``order_groups`` groups, fixed for a checkpoint's life, that each keep their state in one entry.
     When the logs end, :func:`ledgerflow.streaming.joins.finish_input` on the payments has the waiting orders judged.
     """
     use_rocksdb_state(spark)
@@ -99,7 +104,8 @@ def payment_reminders(spark: SparkSession, orders_source: str, payments_source:
     # The time goes on as a number: Spark would drop late rows by the watermarked column itself.
     known = (events.where(F.when(F.col("order_id").isNotNull(), F.col("ts")).isNotNull())
              .select("order_id", "is_order", F.unix_micros("ts").alias("at")))
-    unpaid = known.groupBy("order_id").transformWithStateInPandas(
+    group = F.pmod(F.xxhash64("order_id"), F.lit(int(order_groups))).cast("int")
+    unpaid = known.withColumn("_group", group).groupBy("_group").transformWithStateInPandas(
         statefulProcessor=UnpaidOrders(int(due_seconds), int(lateness_seconds)),
         outputStructType="order_id string, placed long", outputMode="Append", timeMode="EventTime")
     reminders = unpaid.select("order_id", F.timestamp_micros("placed").alias("placed_at"),

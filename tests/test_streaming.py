@@ -350,3 +350,12 @@ def test_users_share_the_state_that_holds_their_orders(spark):
     query = joins.orders_with_profile(spark, f"{base}/orders/*", f"{base}/changes/*", f"{base}/out", f"{base}/ck", user_groups=2)
     held = next(o for o in query.recentProgress[0].stateOperators if o.customMetrics.get("numRegisteredTimers"))
     assert held.customMetrics["numRegisteredTimers"] == 2
+
+def test_order_ids_share_the_state_of_reminders(spark):
+    base = new_folder()
+    _append(spark, f"{base}/payments", "payment_log", [(0, 0, at(1), "o0", '{"orderId":"o0","status":"PAID"}')], "s0")
+    _append(spark, f"{base}/orders", "user_orders", [
+        (0, i, at(2), "u", f'{{"orderId":"o{i}","userId":"u","products":["p"],"amount":5.0}}') for i in range(60)], "s0")
+    query = reminders.payment_reminders(spark, f"{base}/orders/*", f"{base}/payments/*", f"{base}/out", f"{base}/ck", order_groups=2)
+    waiting = next(o for o in query.recentProgress[0].stateOperators if o.customMetrics.get("numRegisteredTimers"))
+    assert waiting.customMetrics["numRegisteredTimers"] == 2
