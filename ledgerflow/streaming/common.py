@@ -170,9 +170,22 @@ def last_emitted(spark: SparkSession, path: str, key: str) -> DataFrame:
     return latest.select("_l.*")
 
 
+# State partitions for each core, at most.
+PARTITIONS_PER_CORE = 2
+
+
 def run_available(writer) -> StreamingQuery:
-    """Start a query that processes what is available now, and wait for it."""
-    query = writer.trigger(availableNow=True).start()
+    """Start a query that processes what is available now, and wait for it.
+
+    Every batch opens and uploads every state partition, empty or not, so a query that starts anew gets no more
+    of them than keep the cluster's cores busy.  A checkpoint keeps the number it began with.
+    """
+    spark, name = SparkSession.active(), "spark.sql.shuffle.partitions"
+    wanted = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(wanted), PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(name, wanted)
     query.awaitTermination()
     return query
-

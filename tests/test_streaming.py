@@ -341,6 +341,20 @@ def test_unpaid_orders_get_one_reminder_each(spark):
                    ("moved", at(9), at(9, day=2)), ("new", at(10, day=4), at(10, day=5))}
     assert spark.read.parquet(f"{base}/out").count() == 5
 
+
+def test_state_has_no_more_partitions_than_cores_need(spark):
+    base = new_folder()
+    _append(spark, f"{base}/src", "bank_records", _bank_rows()[0], "s0")
+    wanted = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        query = landing.land_records(spark, f"{base}/src/*", f"{base}/table", f"{base}/ck")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_users_share_the_state_that_holds_their_orders(spark):
     base = new_folder()
     users = [f"user{i}" for i in range(60)]
@@ -351,6 +365,7 @@ def test_users_share_the_state_that_holds_their_orders(spark):
     held = next(o for o in query.recentProgress[0].stateOperators if o.customMetrics.get("numRegisteredTimers"))
     assert held.customMetrics["numRegisteredTimers"] == 2
 
+
 def test_order_ids_share_the_state_of_reminders(spark):
     base = new_folder()
     _append(spark, f"{base}/payments", "payment_log", [(0, 0, at(1), "o0", '{"orderId":"o0","status":"PAID"}')], "s0")
