@@ -12,7 +12,16 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from ledgerflow.functions.text import colour_fields
 from ledgerflow.sources.dumps import RECORD_ID, read_dump_stream
-from ledgerflow.streaming.common import batch_writer, drop_replayed, last_emitted, run_available, use_rocksdb_state
+from ledgerflow.streaming.common import (
+    KEY_GROUPS,
+    batch_writer,
+    drop_replayed,
+    last_emitted,
+    pack,
+    run_available,
+    unpack,
+    use_rocksdb_state,
+)
 
 
 def current_profiles(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -50,42 +59,45 @@ _PLACE = ["ts", "log_partition", "log_offset"]
 
 
 class ColourMoves(StatefulProcessor):
-    """Per user: turns colour lines into signed count changes.
+    """Per group of users: turns colour lines into signed count changes.
 
-    The state is the user's current colour.  Of one batch's lines the last in ``(ts, log_partition,
+    The state is a table of the users' current colours.  Of one batch's lines a user's last in ``(ts, log_partition,
     log_offset)`` order decides; copies of lines are removed before.  The user leaves the
     old colour (-1) and joins the new one (+1); colours held only in between are
     emitted with 0, as they are counted too.  Lines are read chunk by chunk, so a busy user's are never gathered.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState("current", T.StructType([T.StructField("colour", T.StringType())]))
+        self.current = handle.getValueState("current", "users binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        place, colour = None, None
+        last, met = None, set()
         for lines in rows:
-            last = lines.sort_values(_PLACE).iloc[-1]
-            if place is None or tuple(last[_PLACE]) > place:
-                place, colour = tuple(last[_PLACE]), last["colour"]
-            yield pd.DataFrame({"colour": lines["colour"].unique(), "delta": 0})
+            met.update(lines["colour"])
+            last = pd.concat([last, lines]).sort_values(_PLACE).drop_duplicates("user", keep="last")
+        now, moves = last[["user", "colour"]], [pd.Series(0, sorted(met)), last["colour"].value_counts()]
         if self.current.exists():
-            yield pd.DataFrame({"colour": [self.current.get()[0]], "delta": [-1]})
-        yield pd.DataFrame({"colour": [colour], "delta": [1]})
-        self.current.update((colour,))
+            before = unpack(self.current.get()[0])
+            moved = before["user"].isin(now["user"])
+            moves.append(-before.loc[moved, "colour"].value_counts())
+            now = pd.concat([before[~moved], now])
+        self.current.update((pack(now),))
+        delta = pd.concat(moves).groupby(level=0).sum()
+        yield pd.DataFrame({"colour": delta.index.astype(object), "delta": delta.to_numpy("int64")})
 
     def close(self) -> None:
         pass
 
 
 def colour_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                  max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                  max_files_per_trigger: int | None = 1, user_groups: int = KEY_GROUPS) -> StreamingQuery:
     """Users per colour, retracting a user from the old colour when it changes.
 
     Spark does not count over a latest-per-key table in one streaming
-    query, so the moves are made explicit: a stateful step per user emits
+    query, so the moves are made explicit: a stateful step over groups of users emits
     signed deltas (append), and a streaming sum per colour in update mode
     turns them into counts.  Each batch emits the colours it changed, zeros
-    included.
+    included.  Users are dealt over ``user_groups`` groups, fixed for a checkpoint's life.
     """
     lines = drop_replayed(read_dump_stream(spark, source, "colour_lines", max_files_per_trigger)
                           .select(*RECORD_ID, "ts", "value"))
@@ -93,7 +105,8 @@ def colour_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
     parsed = (lines.select(*RECORD_ID, "ts", user.alias("user"), colour.alias("colour"))
               .where(F.col("colour").isNotNull()))
     use_rocksdb_state(spark)
-    moves = parsed.groupBy("user").transformWithStateInPandas(
+    group = F.pmod(F.xxhash64("user"), F.lit(int(user_groups))).cast("int")
+    moves = parsed.withColumn("_group", group).groupBy("_group").transformWithStateInPandas(
         statefulProcessor=ColourMoves(), outputStructType=_DELTA_SCHEMA,
         outputMode="Append", timeMode="None")
     counts = moves.groupBy("colour").agg(F.sum("delta").alias("users"))

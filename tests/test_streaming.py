@@ -88,6 +88,17 @@ def test_colour_counts_stream_matches_batch(spark):
     assert got == want == {"red": 2, "green": 1, "blueg": 0}
 
 
+def test_colour_counts_share_state_between_users(spark):
+    base = new_folder()
+    # Made-up lines: forty users, half of whom change colour later.
+    rows = [(0, i, at(10, i), None, f"user{i},red") for i in range(40)] + [(0, 40 + i, at(11, i), None, f"user{i},blue") for i in range(20)]
+    for i, chunk in enumerate((rows[:40], rows[40:])):
+        _append(spark, f"{base}/src", "colour_lines", chunk, f"s{i}")
+        query = tables.colour_counts(spark, f"{base}/src/*", f"{base}/out", f"{base}/ck", user_groups=4)
+        assert query.lastProgress.stateOperators[1].numRowsTotal <= 4
+    assert {r["colour"]: r["users"] for r in tables.final_counts(spark, f"{base}/out").collect()} == {"red": 20, "blue": 20}
+
+
 def test_profile_as_of_stream_releases_held_orders(spark):
     base = new_folder()
     osrc, psrc, out, ck = f"{base}/o", f"{base}/p", f"{base}/out", f"{base}/ck"
