@@ -57,8 +57,7 @@ def finish_input(spark: SparkSession, folder: str, log: str, run) -> None:
         run()
 
 
-def _orders(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    stream = drop_replayed(read_dump_stream(spark, source, "user_orders", max_files))
+def _orders(stream: DataFrame) -> DataFrame:
     rows = with_decoded(stream, ORDER_PAYLOAD)
     return rows.select(*RECORD_ID, "ts", "key", *[F.col(f"_d.{c}").alias(c) for c in ORDER_FIELDS],
                        F.col("_d").isNotNull().alias("_ok"))
@@ -175,7 +174,7 @@ def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source
     Orders behind the watermark are kept too.  Released orders are appended to the table at ``out``.
     Users are dealt over ``user_groups`` groups, fixed for a checkpoint's life, that each keep their state in a few large entries.
     """
-    orders = _orders(spark, orders_source, max_files_per_trigger)
+    orders = _orders(drop_replayed(read_dump_stream(spark, orders_source, "user_orders", max_files_per_trigger)))
     changes = drop_replayed(read_dump_stream(spark, profiles_source, "profile_changes",
                                              max_files_per_trigger))
     none = F.lit(None)
@@ -207,38 +206,115 @@ def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source
 
 # ---------------------------------------------------------------- interval join
 
+_RECORD = ["kind", *RECORD_ID]
+
+
+class WindowMatches(StatefulProcessor):
+    """Per group of order ids: pairs every order with the payments of its id within the window, each pair once.
+
+    The state is a table of the records that a coming one can still match.  Records behind the watermark are dropped on
+    arrival.  All others of the same time are still held, so a copy of one is known by its log position.
+    One timer per group clears the state once the watermark has passed all of it.  All times are microseconds; timers take milliseconds.
+    """
+
+    def __init__(self, window_seconds: int) -> None:
+        self.window = window_seconds * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.held = handle.getValueState("held", "records binary, timer_ms long")
+
+    def _pairs(self, records: pd.DataFrame) -> pd.DataFrame:
+        """Pairs with a new record.  Slots of time keep an id with many records from being paired with itself throughout."""
+        slot = 2 * self.window + 1
+        orders, payments = records[records["kind"] == 1], records[records["kind"] == 0]
+        first, last = (payments["at"] - self.window) // slot, (payments["at"] + self.window) // slot
+        payments = pd.concat([payments.assign(slot=first), payments.assign(slot=last)[last > first]])
+        pairs = orders.drop(columns="status").assign(slot=orders["at"] // slot).merge(
+            payments[[*RECORD_ID, "order_id", "status", "at", "new", "slot"]], on=["order_id", "slot"], suffixes=("", "_paid"))
+        return pairs[(pairs["new"] | pairs["new_paid"]) & ((pairs["at"] - pairs["at_paid"]).abs() <= self.window)]
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        records = pd.concat([chunk[chunk["at"] >= passed] for chunk in rows]).assign(new=True)
+        timer = None
+        if self.held.exists():
+            held, timer = self.held.get()
+            records = pd.concat([unpack(held).assign(new=False), records])
+        records = records.drop_duplicates(_RECORD)
+        pairs = self._pairs(records)
+        if len(pairs):
+            yield pairs.rename(columns=_PAIR)[[*_PAIR.values(), *ORDER_FIELDS, "status"]]
+        kept = records[records["at"] + self.window >= passed].drop(columns="new")
+        due = int(kept["at"].max() + self.window) // 1000 + 1 if len(kept) else None
+        if due != timer:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            if due is not None:
+                self.handle.registerTimer(due)
+        if due is None:
+            self.held.clear()
+        else:
+            self.held.update((pack(kept), due))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.held.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+_PAIR = {"log_partition": "order_partition", "log_offset": "order_offset", "log_partition_paid": "payment_partition",
+         "log_offset_paid": "payment_offset", "at": "order_at", "at_paid": "payment_at"}
+_PAIR_TYPE = ("order_partition int, order_offset long, payment_partition int, payment_offset long, order_at long, payment_at long, "
+              "order_id string, user_id string, products array<string>, amount double, status string")
+
+
+def _window_matches(orders: DataFrame, payments: DataFrame, grace_seconds: int, window_seconds: int, id_groups: int) -> DataFrame:
+    """Pairs of orders and payments (``key``, ``status``) with times at most ``window`` apart, over two streams.
+
+    Each side has a watermark of ``grace``; the one further behind counts, so a stream that lags as a whole loses nothing.
+    """
+    grace = f"{int(grace_seconds)} seconds"
+    none = {c: F.lit(None) for c in ("user_id", "products", "amount", "status")}
+    orders = orders.withWatermark("ts", grace).select(
+        F.lit(1).alias("kind"), *RECORD_ID, F.unix_micros("ts").alias("at"), *ORDER_FIELDS, none["status"].cast("string").alias("status"))
+    payments = payments.withWatermark("ts", grace).select(
+        F.lit(0).alias("kind"), *RECORD_ID, F.unix_micros("ts").alias("at"), F.col("key").alias("order_id"),
+        none["user_id"].cast("string").alias("user_id"), none["products"].cast("array<string>").alias("products"),
+        none["amount"].cast("double").alias("amount"), "status")
+    use_rocksdb_state(orders.sparkSession)
+    group = F.pmod(F.xxhash64("order_id"), F.lit(int(id_groups))).cast("int")
+    pairs = orders.unionByName(payments).withColumn("_group", group).groupBy("_group").transformWithStateInPandas(
+        statefulProcessor=WindowMatches(int(window_seconds)), outputStructType=_PAIR_TYPE, outputMode="Append", timeMode="EventTime")
+    return (pairs.withColumn("order_ts", F.timestamp_micros("order_at")).withColumn("payment_ts", F.timestamp_micros("payment_at"))
+            .withColumn("ts", F.greatest("order_ts", "payment_ts")))
+
+
+def _payments(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    stream = read_dump_stream(spark, source, "payment_log", max_files)
+    return (with_decoded(stream.where(F.col("key").isNotNull()), PAYMENT_FIELDS).where(F.col("_d").isNotNull())
+            .select(*RECORD_ID, "ts", "key", F.col("_d.status").alias("status")))
+
+
 def order_payment_matches(spark: SparkSession, orders_source: str, payments_source: str,
                           out: str, checkpoint: str, grace_seconds: int = DEFAULT_GRACE_SECONDS,
                           window_seconds: int = MATCH_WINDOW_SECONDS,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None, id_groups: int = KEY_GROUPS) -> StreamingQuery:
     """Order-payment pairs within the window, over two streams, state bounded by the grace.
 
-    A built-in stream-stream inner join with a watermark of ``grace`` on
-    both sides and the time-range condition, so Spark drops join state
-    once the watermark has passed it.  Pairs are appended to the table at
-    ``out`` through the file sink, which commits each batch once.
+    Records more than ``grace`` behind are dropped, and so is state that none of the others can match.
+    Pairs are appended to the table at ``out`` through the file sink, which commits each batch once.
+    Order ids are dealt over ``id_groups`` groups, fixed for a checkpoint's life, that each keep their state in one entry.
     """
-    grace = f"{int(grace_seconds)} seconds"
-    orders = (_orders(spark, orders_source, max_files_per_trigger).where("_ok")
-              .select(F.col("log_partition").alias("order_partition"),
-                      F.col("log_offset").alias("order_offset"), "order_id",
-                      F.col("ts").alias("order_ts"))
-              .withWatermark("order_ts", grace))
-    pay_stream = drop_replayed(read_dump_stream(spark, payments_source, "payment_log",
-                                                max_files_per_trigger))
-    pays = (with_decoded(pay_stream.where(F.col("key").isNotNull()), PAYMENT_FIELDS)
-            .where(F.col("_d").isNotNull())
-            .select(F.col("log_partition").alias("payment_partition"),
-                    F.col("log_offset").alias("payment_offset"), F.col("key").alias("payment_key"),
-                    F.col("_d.status").alias("status"), F.col("ts").alias("payment_ts"))
-            .withWatermark("payment_ts", grace))
-    window = F.make_dt_interval(secs=F.lit(window_seconds))
-    pairs = orders.join(pays, (F.col("payment_key") == F.col("order_id"))
-                        & (F.col("payment_ts") >= F.col("order_ts") - window)
-                        & (F.col("payment_ts") <= F.col("order_ts") + window), "inner")
+    orders = _orders(read_dump_stream(spark, orders_source, "user_orders", max_files_per_trigger)).where("_ok")
+    # Pairs name the order only, so nothing else of it is kept.
+    orders = orders.select(*RECORD_ID, "ts", "order_id", F.lit(None).cast("string").alias("user_id"),
+                           F.lit(None).cast("array<string>").alias("products"), F.lit(None).cast("double").alias("amount"))
+    pairs = _window_matches(orders, _payments(spark, payments_source, max_files_per_trigger), grace_seconds, window_seconds, id_groups)
     result = pairs.select("order_partition", "order_offset", "payment_partition", "payment_offset",
-                          "order_id", "status", "order_ts", "payment_ts",
-                          F.greatest("order_ts", "payment_ts").alias("ts"))
+                          "order_id", "status", "order_ts", "payment_ts", "ts")
     writer = (result.writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint))
     return run_available(writer)
@@ -275,36 +351,22 @@ def discounted_orders(spark: SparkSession, enriched_source: str, discounts_sourc
 def paid_orders(spark: SparkSession, discounted_source: str, payments_source: str,
                 out: str, checkpoint: str, grace_seconds: int = DEFAULT_GRACE_SECONDS,
                 window_seconds: int = MATCH_WINDOW_SECONDS, status: str = "PAID",
-                max_files_per_trigger: int | None = None) -> StreamingQuery:
+                max_files_per_trigger: int | None = None, id_groups: int = KEY_GROUPS) -> StreamingQuery:
     """Match discounted orders to payments with ``status`` within the window; store keyed JSON.
 
     The last stage of the continuous paid-orders job: discounted orders
     (written per batch by :func:`discounted_orders`) and payments are
-    joined as two streams with a watermark of ``grace`` on both sides, and
-    each pair is appended as ``(key = order id, value = order JSON, ts)``
+    joined like in :func:`order_payment_matches`, and each pair is appended as ``(key = order id, value = order JSON, ts)``
     through the file sink.
     """
-    grace = f"{int(grace_seconds)} seconds"
     disc_schema = T.StructType(_ASOF_OUT.fields + [T.StructField("discount", T.DoubleType())])
     reader = spark.readStream.schema(disc_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # A stream sees the files of broken-off attempts as well; each order passes once, from whichever comes first.
-    orders = (drop_replayed(reader.parquet(f"{discounted_source.rstrip('/')}/*/attempt=*"))
-              .select(*[F.col(c).alias(f"o_{c}") for c in ["ts", *ORDER_FIELDS]])
-              .withWatermark("o_ts", grace))
-    pay_stream = drop_replayed(read_dump_stream(spark, payments_source, "payment_log",
-                                                max_files_per_trigger))
-    pays = (with_decoded(pay_stream.where(F.col("key").isNotNull()), PAYMENT_FIELDS)
-            .where(F.col("_d.status") == status)
-            .select(F.col("key").alias("p_key"), F.col("ts").alias("p_ts"))
-            .withWatermark("p_ts", grace))
-    window = F.make_dt_interval(secs=F.lit(window_seconds))
-    pairs = orders.join(pays, (F.col("p_key") == F.col("o_order_id"))
-                        & (F.col("p_ts") >= F.col("o_ts") - window)
-                        & (F.col("p_ts") <= F.col("o_ts") + window), "inner")
-    paid = pairs.select(*[F.col(f"o_{c}").alias(c) for c in ORDER_FIELDS],
-                        F.greatest("o_ts", "p_ts").alias("ts"))
+    # A stream sees the files of broken-off attempts as well; each order counts once, from whichever comes first.
+    orders = reader.parquet(f"{discounted_source.rstrip('/')}/*/attempt=*").select(*RECORD_ID, "ts", *ORDER_FIELDS)
+    payments = _payments(spark, payments_source, max_files_per_trigger).where(F.col("status") == status)
+    paid = _window_matches(orders, payments, grace_seconds, window_seconds, id_groups).select(*ORDER_FIELDS, "ts")
     writer = (paid_order_records(paid).writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint))
     return run_available(writer)

@@ -99,6 +99,29 @@ def test_colour_counts_share_state_between_users(spark):
     assert {r["colour"]: r["users"] for r in tables.final_counts(spark, f"{base}/out").collect()} == {"red": 20, "blue": 20}
 
 
+def test_order_payment_pairs_come_once_across_batches(spark):
+    base = new_folder()
+
+    def order(offset, name, time):
+        return 0, offset, time, "u", f'{{"orderId":"{name}","userId":"u","products":["p"],"amount":1.5}}'
+
+    def payment(offset, name, time):
+        return 0, offset, time, name, f'{{"orderId":"{name}","status":"PAID"}}'
+    # Made-up logs: copies in one batch and across batches, both ends of the window, and records a day and more behind.
+    batches = [([order(0, "a", at(10)), order(0, "a", at(10)), order(1, "b", at(10))], [payment(0, "a", at(10, 5)), payment(1, "b", at(10, 5, 1))]),
+               ([order(0, "a", at(10)), order(2, "c", at(9, day=3))], [payment(0, "a", at(10, 5)), payment(2, "a", at(9, 55)), payment(3, "z", at(9, day=3))]),
+               ([order(0, "a", at(10)), order(3, "d", at(9, day=3))], [payment(2, "a", at(9, 55)), payment(4, "c", at(8, 55, day=3)), payment(5, "d", at(9, day=3))])]
+    for i, (placed, paid) in enumerate(batches):
+        _append(spark, f"{base}/orders", "user_orders", placed, f"s{i}")
+        _append(spark, f"{base}/payments", "payment_log", paid, f"s{i}")
+        query = joins.order_payment_matches(spark, f"{base}/orders/*", f"{base}/payments/*", f"{base}/out", f"{base}/ck", id_groups=2)
+        assert [s.numRowsTotal <= 2 for s in query.lastProgress.stateOperators] == [True]
+        if i == 1:
+            _forget_last_commit(f"{base}/ck")
+    got = sorted((r["order_offset"], r["payment_offset"]) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == [(0, 0), (0, 2), (2, 4), (3, 5)]
+
+
 def test_profile_as_of_stream_releases_held_orders(spark):
     base = new_folder()
     osrc, psrc, out, ck = f"{base}/o", f"{base}/p", f"{base}/out", f"{base}/ck"
