@@ -175,8 +175,8 @@ def orders_with_profile(spark: SparkSession, orders_source: str, profiles_source
     Users are dealt over ``user_groups`` groups, fixed for a checkpoint's life, that each keep their state in a few large entries.
     """
     orders = _orders(drop_replayed(read_dump_stream(spark, orders_source, "user_orders", max_files_per_trigger)))
-    changes = drop_replayed(read_dump_stream(spark, profiles_source, "profile_changes",
-                                             max_files_per_trigger))
+    # Copies of a profile change may stay: a lookup takes one version, whichever copy it is.
+    changes = read_dump_stream(spark, profiles_source, "profile_changes", max_files_per_trigger)
     none = F.lit(None)
     order_rows = orders.where(F.col("_ok")).select(
         F.lit(1).alias("kind"), *RECORD_ID, "ts", "key", "order_id", "user_id", "products", "amount",

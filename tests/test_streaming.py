@@ -298,6 +298,22 @@ def test_paid_orders_count_orders_of_broken_attempts_once(spark):
     assert [r["order_id"] for r in joins.read_paid_orders(spark, f"{base}/paid").collect()] == ["o1"]
 
 
+def test_copies_of_a_profile_change_need_no_step_of_their_own(spark):
+    base = new_folder()
+    # Made-up logs: a profile change and an order, both stored twice.
+    change, order = (0, 0, at(9), "u", "gold"), (0, 0, at(10), "u", '{"orderId":"a","userId":"u","products":["p"],"amount":1.5}')
+    _append(spark, f"{base}/profiles", "profile_changes", [change, change], "s0")
+    _append(spark, f"{base}/orders", "user_orders", [order, order], "s0")
+    steps = []
+
+    def run():
+        query = joins.orders_with_profile(spark, f"{base}/orders/*", f"{base}/profiles/*", f"{base}/out", f"{base}/ck")
+        steps.append(len(query.lastProgress.stateOperators))
+    joins.finish_input(spark, f"{base}/profiles", "profile_changes", run)
+    assert steps == [2, 2]
+    assert [(r["order_id"], r["profile"]) for r in spark.read.parquet(f"{base}/out").collect()] == [("a", "gold")]
+
+
 def test_very_late_order_gets_the_profile_of_its_time(spark):
     base = new_folder()
 
