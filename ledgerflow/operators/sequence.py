@@ -157,17 +157,33 @@ def running_total(df: DataFrame, *, key: str, order: str, amount: str, bucket: C
     return out.select(*cols)
 
 
+def join_by_place(df: DataFrame, values: DataFrame, *, key: str, place: Sequence[str], bucket: Column) -> DataFrame:
+    """``df`` with the columns of ``values``, which has one row per key.
+
+    A key's rows are dealt by ``place`` and ``bucket``, and only its places are joined by the key alone, so a key
+    that holds much of ``df`` spreads over tasks.
+    """
+    placed = df.withColumn("_b", bucket)
+    at = [key, *place, "_b"]
+    return placed.join(placed.select(*at).distinct().join(values, key), at).drop("_b")
+
+
 def exact_median(df: DataFrame, *, key: str, value: str, out: str = "median", width: float = 10.0) -> DataFrame:
     """Each key's exact median of ``value``: the middle value, or the mean of the two middle ones.
 
-    Equal values are counted first.  The running count that finds the middle is split by ranges of ``width``, so
-    neither a key's rows nor its distinct values gather in one task.  Rows with a null value don't count.
+    Equal values are counted first.  Counts for ranges of ``width`` tell the one or two ranges that hold the middle, and only
+    their values are put in order, so neither a key's rows nor its distinct values gather in one task.  Rows with a null value don't count.
     """
-    counts = (df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key, value)
-              .agg(F.count("*").cast("double").alias("_n")))
-    upto = running_total(counts, key=key, order=value, amount="_n", bucket=F.floor(F.col(value) / width), total="_upto")
-    totals = counts.groupBy(key).agg(F.sum("_n").alias("_all"))
-    middle = (F.col("_all") + 1) / 2
-    hit = (F.col("_upto") >= F.floor(middle)) & (F.col("_upto") - F.col("_n") < F.ceil(middle))
-    return (upto.join(totals, key).where(hit).groupBy(key)
+    counts = (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+              .groupBy(key, F.floor(F.col(value) / width).alias("_b"), value).agg(F.count("*").alias("_n")))
+    by_key, in_range = Window.partitionBy(key), Window.partitionBy(key, "_b")
+    first, last = F.floor((F.col("_all") + 1) / 2), F.ceil((F.col("_all") + 1) / 2)
+    ranges = (counts.groupBy(key, "_b").agg(F.sum("_n").alias("_in"))
+              .withColumn("_upto", F.sum("_in").over(by_key.orderBy("_b").rowsBetween(*_ROWS_TO_HERE)))
+              .withColumn("_all", F.sum("_in").over(by_key))
+              .where((F.col("_upto") >= first) & (F.col("_upto") - F.col("_in") < last))
+              .select(key, "_b", (F.col("_upto") - F.col("_in")).alias("_before"), "_all"))
+    upto = F.col("_before") + F.sum("_n").over(in_range.orderBy(value).rowsBetween(*_ROWS_TO_HERE))
+    return (counts.join(ranges, [key, "_b"]).withColumn("_upto", upto)
+            .where((F.col("_upto") >= first) & (F.col("_upto") - F.col("_n") < last)).groupBy(key)
             .agg(((F.min(value) + F.max(value)) / 2).alias(out)))

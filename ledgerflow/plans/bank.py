@@ -23,7 +23,7 @@ from ledgerflow.functions.money import combine, exact_part, exact_sum, spill_par
 from ledgerflow.functions.text import audit_line, double_text, utc_date
 from ledgerflow.operators.fold import ordered_fold
 from ledgerflow.operators.groups import linked_groups
-from ledgerflow.operators.sequence import DEFAULT_OFFSET_BUCKET, exact_median, offset_bucket, running_total
+from ledgerflow.operators.sequence import DEFAULT_OFFSET_BUCKET, exact_median, join_by_place, offset_bucket, running_total
 from ledgerflow.plans import duck
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources.dumps import RECORD_ID, distinct_records, read_dump
@@ -414,11 +414,19 @@ SELECT log_partition, log_offset, user, amount, booked, balance FROM b
 # ---------------------------------------------------------------- fraud review
 
 def unusual_transactions(spark: SparkSession, dump_dir: str, factor: float = 10.0) -> DataFrame:
-    """Transactions whose distance from the user's median amount exceeds ``factor`` times the median of such distances."""
-    rows = transactions(spark, dump_dir).where(F.col("user").isNotNull())
-    rows = rows.join(exact_median(rows, key="user", value="amount", out="usual"), "user")
-    rows = rows.withColumn("distance", F.abs(F.col("amount") - F.col("usual")))
-    rows = rows.join(exact_median(rows, key="user", value="distance", out="spread"), "user")
+    """Transactions whose distance from the user's median amount exceeds ``factor`` times the median of such distances.
+
+    The log is parsed once, into a staged table.  A busy user's transactions are dealt by their offsets to meet the medians.
+    """
+    def stored(df: DataFrame) -> DataFrame:
+        return spark.read.parquet(write_table(df, fresh_dir(spark, "unusual-transactions")))
+
+    def with_median(df: DataFrame, value: str, out: str) -> DataFrame:
+        return join_by_place(df, exact_median(df, key="user", value=value, out=out), key="user", place=["log_partition"],
+                             bucket=offset_bucket(F.col("log_offset")))
+
+    rows = with_median(stored(transactions(spark, dump_dir).where(F.col("user").isNotNull())), "amount", "usual")
+    rows = with_median(stored(rows.withColumn("distance", F.abs(F.col("amount") - F.col("usual")))), "distance", "spread")
     return rows.where(F.col("distance") > factor * F.col("spread")).select(*RECORD_ID, "user", "amount", "usual", "spread")
 
 

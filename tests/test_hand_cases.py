@@ -91,3 +91,24 @@ def test_lowest_balance_is_reached_first_where_later_ones_equal_it(spark):
     write_dump(spark, folder, "bank_records", [
         (0, i, at(1), "a", f'{{"user":"a","balance":{x},"timestamp":"2026-02-01T10:00:00"}}', 1, i) for i, x in enumerate(amounts)])
     assert tuple(bank.lowest_balance(spark, folder).first()) == ("a", -2e10, 0, True)
+
+
+def test_a_busy_users_unusual_transactions_come_from_many_tasks(spark):
+    base = new_folder()
+    # Made-up records of one user, far apart in the log; every fourth amount is unusual.
+    amounts = [1000 + i if i % 4 == 0 else i % 4 for i in range(40)]
+    rows = [(0, i << 17, at(1), "busy", f'{{"user":"busy","balance":{amount},"timestamp":"2026-02-01T10:00:00"}}', 1, i)
+            for i, amount in enumerate(amounts)]
+    write_dump(spark, base, "bank_records", rows)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = bank.unusual_transactions(spark, base).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sorted(r["amount"] for r in found) == [1000.0 + i for i in range(0, 40, 4)]
+    assert {(r["usual"], r["spread"]) for r in found} == {(2.5, 1.0)}
+    assert len({r["task"] for r in found}) > 1
