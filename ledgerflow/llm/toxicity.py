@@ -8,7 +8,8 @@ are then matched with terms learned from labelled documents.
 
 from __future__ import annotations
 
-import heapq
+import functools
+import itertools
 import math
 import re
 from collections import Counter
@@ -23,14 +24,14 @@ from ledgerflow.llm import tables
 #: Letters that digits and marks are written for.
 STAND_INS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
-#: Labelled documents sampled for training, at most so many of each kind.
-SAMPLED_TOXIC, SAMPLED_CLEAN = 1500, 2500
-#: Terms wanted for each document, and the risk of learning any term by accident.
+#: Terms named by each toxic document, and the risk of learning any term by accident.
 EXPLAINED, RISK = 4, 0.01
 TERM_SIZES = (4, 5, 6, 7, 8)
 #: A term may occur in one clean document for so many toxic ones, and each such document counts against it so often.
 TOXIC_PER_CLEAN, CLEAN_COST = 10, 3
 SEEN_SIZE = 1_000_000
+#: Size of the bitmap that tells which documents may have a label.
+ID_BITS = 1 << 24
 
 _SPELLED_OUT = re.compile(r"(?<!\w)\w(?:[ ._*-]\w){3,}(?!\w)")
 _STRETCHED = re.compile(r"([^\W\d_])\1\1")
@@ -107,67 +108,93 @@ class Lexicon:
         return max((self.terms.get(t, 0.0) for t in _terms(word)), default=0.0) if word else 0.0
 
 
-def _sampled(docs: DataFrame, labels: DataFrame, toxic: int, clean: int) -> DataFrame:
-    """Texts of a bounded sample of labelled documents, drawn by a hash of their ids; only the sample's ids are broadcast.
+@functools.lru_cache(maxsize=100_000)
+def _token_terms(token: str) -> tuple[str, ...]:
+    """Terms of a token as it is written; a disguised one has none."""
+    word = plain(token, None)
+    return tuple(_terms(word)) if word else ()
 
-    Labels of documents that are not in ``docs`` have no influence.
+
+def _document_terms(text: str | None) -> set[str]:
+    return set(itertools.chain.from_iterable(map(_token_terms, set(tokens_of(text)))))
+
+
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many toxic and clean documents hold each term; every document holds the empty one."""
+    def rows(kind: int) -> pd.DataFrame:
+        return pd.DataFrame({"term": list(held[kind]), "toxic": kind, "n": list(held[kind].values())})
+
+    held = {0: Counter(), 1: Counter()}
+    for batch in batches:
+        for kind, text in zip(batch["toxic"], batch["text"], strict=True):
+            held[kind].update(_document_terms(text) | {""})
+            if len(held[kind]) > SEEN_SIZE:
+                yield rows(kind)
+                held[kind].clear()
+    yield from (rows(kind) for kind in held if held[kind])
+
+
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every term of every document."""
+    for batch in batches:
+        for i in range(0, len(batch), 400):
+            part = batch.iloc[i:i + 400]
+            rows = [(doc, term) for doc, text in zip(part["doc_id"], part["text"], strict=True) for term in _document_terms(text)]
+            yield pd.DataFrame(rows, columns=["doc_id", "term"])
+
+
+def _best_terms(terms: list[str]) -> list[str]:
+    """The first few of a document's terms, none of them the beginning of another."""
+    picked = []
+    for term in terms:
+        if len(picked) < EXPLAINED and not any(t.startswith(term) or term.startswith(t) for t in picked):
+            picked.append(term)
+    return picked
+
+
+def _labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Texts of the documents in ``known`` with their labels.
+
+    Both tables may be large, so they are joined by a shuffle.  Before it, a bitmap of hashed ids, which has the same size
+    for any corpus, keeps most texts without a label out.
     """
-    known = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("_id"), "toxic").distinct()
-    known = tables.keep(known.join(docs.select("doc_id"), F.col("_id") == F.col("doc_id"), "left_semi"))
-    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, toxic / max(counts.get(1, 0), 1)).otherwise(clean / max(counts.get(0, 0), 1))
-    drawn = known.where(F.pmod(F.xxhash64("_id", F.lit(11)), F.lit(1_000_000)) < share * 1_000_000)
-    return (docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
-            .select("doc_id", "toxic", "text"))
-
-
-def train(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLED_TOXIC, clean: int = SAMPLED_CLEAN) -> Lexicon:
-    """Learn terms and the character model from the labelled documents among ``docs``.
-
-    Terms are chosen greedily: always the one that explains most toxic documents which few terms
-    explain so far, if clean documents seldom have it.  So copies of one document, which share all
-    their words, add few terms.  A term must explain so many that, among all terms of the
-    sample, hardly one would be in as many toxic documents only by accident.  Without toxic examples no term is learned.
+    place, bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BITS)), F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    marks = (known.select(place.alias("_place")).groupBy(F.floor(F.col("_place") / 64).alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    placed = docs.select("doc_id", "text", place.alias("_place")).withColumn("_word", F.floor(F.col("_place") / 64))
+    likely = placed.join(F.broadcast(marks), "_word").where(F.col("_bits").bitwiseAND(bit) != 0)
+    return likely.select("doc_id", "text").join(known.hint("merge"), "doc_id")
+
+
+def train(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """Learn terms and the character model from all labelled documents among ``docs``.
+
+    Every toxic document names the few terms that set toxic documents apart best, and a term is learned if enough
+    documents name it.  So copies of one document, which share all their words, add few terms.  Enough are so many that,
+    among all terms of the corpus, hardly one would be in as many toxic documents only by accident.
+    Without toxic examples no term is learned.  Labels of documents that are not in ``docs`` have no influence.
     """
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, kind, text in zip(batch["doc_id"], batch["toxic"], batch["text"], strict=True):
-                words = {plain(token, None) for token in tokens_of(text)} - {""}
-                rows += [(doc, kind, term) for term in {t for word in words for t in _terms(word)}]
-            yield pd.DataFrame(rows, columns=["doc_id", "toxic", "term"])
-
-    sample = tables.keep(_sampled(docs, labels, toxic, clean))
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    terms = tables.keep(sample.mapInPandas(found, "doc_id long, toxic int, term string"))
-    counts = tables.keep(terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
-    share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
-    support = math.log((counts.count() + 1) / RISK) / -math.log(share)
-    best = counts.where((F.col("bad") - CLEAN_COST * F.col("good") >= support) & (F.col("good") * TOXIC_PER_CLEAN <= F.col("bad")))
-    held = terms.where("toxic = 1").join(best, "term").groupBy("term", "good").agg(F.collect_set("doc_id").alias("docs")).collect()
-    documents, cost = {r["term"]: r["docs"] for r in held}, {r["term"]: CLEAN_COST * r["good"] for r in held}
-    chosen, explained = {}, Counter()
-    # What a term gains only falls while others are chosen, so it is computed anew only when the term comes first.
-    queue = [(cost[t] - len(docs), -len(t), t) for t, docs in documents.items()]
-    heapq.heapify(queue)
-    while queue:
-        _, size, term = heapq.heappop(queue)
-        gain = sum(explained[d] < EXPLAINED for d in documents[term]) - cost[term]
-        if gain < support or any(t.startswith(term) or term.startswith(t) for t in chosen):
-            continue
-        if queue and (-gain, size, term) > queue[0]:
-            heapq.heappush(queue, (-gain, size, term))
-            continue
-        chosen[term] = len(documents[term]) / (len(documents[term]) + cost[term] / CLEAN_COST + 1)
-        explained.update(documents[term])
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    counts = tables.store(_labelled(docs, known).select("toxic", "text").mapInPandas(_counted, "term string, toxic int, n long").groupBy("term")
+                          .agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good")), "toxic-terms")
+    toxic, harmless = next(((r["bad"], r["good"]) for r in counts.where("term = ''").collect()), (0, 0))
+    support = math.log((counts.count() + 1) / RISK) / -math.log((toxic + 1) / (toxic + harmless + 2))
+    gain = F.col("bad") - CLEAN_COST * F.col("good")
+    best = counts.where((F.col("term") != "") & (gain >= support) & (F.col("good") * TOXIC_PER_CLEAN <= F.col("bad")))
+    found = tables.store(_labelled(docs, known.where("toxic = 1")).select("doc_id", "text").mapInPandas(_listed, "doc_id long, term string").join(best, "term"), "toxic-finds")
+    order = F.struct((-gain).alias("gain"), (-F.length("term")).alias("size"), "term")
+    named = (found.groupBy("doc_id").agg(F.array_sort(F.collect_set(order)).alias("terms"))
+             .select(F.explode(F.udf(_best_terms, "array<string>")(F.col("terms.term"))).alias("term")).groupBy("term").agg(F.count("*").alias("named")))
+    chosen = best.join(named, "term").where(F.col("named") - CLEAN_COST * F.col("good") >= support)
+    learned = {r["term"]: r["bad"] / (r["bad"] + r["good"] + 1) for r in chosen.collect()}
+    explained = found.join(chosen.select("term"), "term", "left_semi").select("doc_id").distinct().count()
     # Whole words end in a blank.
-    padded = F.concat(F.lit("  "), "term")
-    triples = (terms.where("term like '% '").groupBy("term").count().where("count > 1")
-               .select("count", F.explode(F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3))).alias("triple"))
-               .groupBy("triple").agg(F.sum("count").alias("n")).collect())
+    padded, held = F.concat(F.lit("  "), "term"), F.col("bad") + F.col("good")
+    triples = (counts.where(F.col("term").endswith(" ") & (held > 1))
+               .select(held.alias("n"), F.explode(F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3))).alias("triple"))
+               .groupBy("triple").agg(F.sum("n").alias("n")).collect())
     decoder = Decoder({r["triple"]: r["n"] for r in triples})
-    missed, harmless = sizes.get(1, 0) - len(explained), sizes.get(0, 0)
-    return Lexicon(chosen, min(0.25, (missed + 0.1) / (missed + harmless + 1)), decoder)
+    missed = toxic - explained
+    return Lexicon(learned, min(0.25, (missed + 0.1) / (missed + harmless + 1)), decoder)
 
 
 def toxicity(text: Column, lexicon) -> Column:

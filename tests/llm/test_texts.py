@@ -200,6 +200,16 @@ def test_disguised_insults_are_found(spark, odd, empty):
     assert toxicity.assess(empty, labels, F.lit(False)).count() == 0
 
 
+def test_rare_insults_are_learned_from_a_large_corpus(spark):
+    # Made-up documents; half hold an insult, and only twenty of them the rarer one.
+    texts = [(i, "green hills and old walls" if i % 2 else "you moron" if i >= 40 else "you idiot", i % 2) for i in range(9000)]
+    docs = spark.createDataFrame([(i, text) for i, text, _ in texts], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - clean) for i, _, clean in texts], "doc_id long, toxic int")
+    learned = toxicity.train(docs, labels).terms
+    assert learned["idiot "] == pytest.approx(20 / 21)
+    assert learned["moron "] == pytest.approx(4480 / 4481)
+
+
 def test_text_scores_match_counting(spark, odd, empty):
     def tokens(text):
         return (text or "").encode().lower().split()
